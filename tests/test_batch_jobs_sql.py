@@ -31,6 +31,12 @@ CASES = {
     "position_based_attribution": (jobs.position_based_attribution, sql.POSITION_BASED_ATTRIBUTION),
     "time_decay_attribution": (jobs.time_decay_attribution, sql.TIME_DECAY_ATTRIBUTION),
     "lookback_interval_attribution": (jobs.lookback_interval_attribution, sql.LOOKBACK_INTERVAL_ATTRIBUTION),
+    "ingest_click_feed": (jobs.ingest_click_feed, sql.INGEST_CLICK_FEED),
+    "ingest_checkout_feed": (jobs.ingest_checkout_feed, sql.INGEST_CHECKOUT_FEED),
+    "upsert_user_dimension": (jobs.upsert_user_dimension, sql.UPSERT_USER_DIMENSION),
+    "upsert_product_dimension": (jobs.upsert_product_dimension, sql.UPSERT_PRODUCT_DIMENSION),
+    "user_name_history": (jobs.user_name_history, sql.USER_NAME_HISTORY),
+    "attribution_user_name_as_of": (jobs.attribution_user_name_as_of, sql.ATTRIBUTION_USER_NAME_AS_OF),
 }
 
 

@@ -27,7 +27,10 @@ def stamp(time_col: str = "datetime_occured", id_col: str = "event_id") -> Colum
 
 
 def earliest_of(event_type: str) -> Column:
-    return F.min(F.when(F.col("event_type") == event_type, stamp()))
+    """Earliest event of one type as ``(t, id, pt)``; ``pt`` is its earliest-published copy's time."""
+    ordered = F.struct(F.col("datetime_occured").alias("t"), F.col("event_id").alias("id"),
+                       F.col("publish_time").alias("pt"))
+    return F.min(F.when(F.col("event_type") == event_type, ordered))
 
 
 def session_firsts(events: DataFrame, spec: SessionSpec = SessionSpec()) -> DataFrame:

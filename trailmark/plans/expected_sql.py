@@ -80,11 +80,11 @@ events AS (
 ), firsts AS (
   SELECT * FROM members
   QUALIFY row_number() OVER (PARTITION BY user_id, product_id, session_no, event_type
-                             ORDER BY datetime_occured, event_id) = 1
+                             ORDER BY datetime_occured, event_id, publish_time) = 1
 ), attributed AS (
   SELECT k.event_id AS checkout_id, c.event_id AS click_id, k.user_id, k.product_id,
          k.datetime_occured AS checkout_time, c.datetime_occured AS click_time,
-         k.session_no, k.session_start, k.amount, c.url, c.user_agent
+         k.session_no, k.session_start, k.amount, c.url, c.user_agent, k.publish_time AS checkout_pt
   FROM firsts k JOIN firsts c USING (user_id, product_id, session_no)
   WHERE k.event_type = 'checkout' AND c.event_type = 'click'
 ), checkout_first_copy AS (
@@ -229,3 +229,56 @@ LOOKBACK_INTERVAL_ATTRIBUTION = VALID_EVENTS + """
   QUALIFY row_number() OVER (PARTITION BY k.checkout_id ORDER BY c.datetime_occured, c.click_id, c.publish_time) = 1
 )
 SELECT * FROM cand"""
+
+INGEST_CLICK_FEED = VALID_EVENTS + "\nSELECT *, CAST(publish_time AS DATE) AS event_date FROM clicks"
+
+INGEST_CHECKOUT_FEED = VALID_EVENTS + "\nSELECT *, CAST(publish_time AS DATE) AS event_date FROM checkouts"
+
+UPSERT_USER_DIMENSION = """
+WITH ch AS (SELECT DISTINCT change_id, user_id, user_name, changed_at FROM user_changes),
+latest AS (
+  SELECT user_id, arg_max(user_name, (changed_at, change_id)) FILTER (WHERE user_name IS NOT NULL) AS name,
+         max(changed_at) AS last_changed_at
+  FROM ch GROUP BY user_id
+)
+SELECT coalesce(p.user_id, l.user_id) AS user_id, coalesce(l.name, p.user_name) AS user_name, l.last_changed_at
+FROM user_profiles p FULL OUTER JOIN latest l ON p.user_id = l.user_id"""
+
+UPSERT_PRODUCT_DIMENSION = """
+WITH ch AS (SELECT DISTINCT * FROM product_changes),
+latest AS (
+  SELECT product_id,
+         arg_max(name, (changed_at, change_id)) FILTER (WHERE name IS NOT NULL) AS name,
+         arg_max(description, (changed_at, change_id)) FILTER (WHERE description IS NOT NULL) AS description,
+         arg_max(price, (changed_at, change_id)) FILTER (WHERE price IS NOT NULL) AS price,
+         max(changed_at) AS last_changed_at
+  FROM ch GROUP BY product_id
+)
+SELECT coalesce(p.product_id, l.product_id) AS product_id, coalesce(l.name, p.name) AS name,
+       coalesce(l.description, p.description) AS description, coalesce(l.price, p.price) AS price,
+       l.last_changed_at
+FROM product_catalog p FULL OUTER JOIN latest l ON p.product_id = l.product_id"""
+
+USER_NAME_HISTORY = """
+WITH v AS (
+  SELECT user_id, CAST(NULL AS TIMESTAMPTZ) AS valid_from, CAST(NULL AS BIGINT) AS ord, user_name
+  FROM user_profiles
+  UNION ALL
+  SELECT DISTINCT user_id, changed_at, change_id, user_name FROM user_changes WHERE user_name IS NOT NULL
+), f AS (
+  SELECT *, lag(user_name) OVER w AS prev, row_number() OVER w AS rn
+  FROM v WINDOW w AS (PARTITION BY user_id ORDER BY valid_from NULLS FIRST, ord NULLS FIRST)
+), k AS (SELECT * FROM f WHERE rn = 1 OR prev IS DISTINCT FROM user_name)
+SELECT user_id, valid_from, user_name, lead(valid_from) OVER w AS valid_to,
+       (lead(1) OVER w) IS NULL AS is_current
+FROM k WINDOW w AS (PARTITION BY user_id ORDER BY valid_from NULLS FIRST, ord NULLS FIRST)"""
+
+ATTRIBUTION_USER_NAME_AS_OF = EVENTS + """
+, named AS (
+  SELECT a.*, (SELECT arg_max(c.user_name, (c.changed_at, c.change_id)) FROM user_changes c
+               WHERE c.user_id = a.user_id AND c.user_name IS NOT NULL AND c.changed_at <= a.checkout_pt) AS asof
+  FROM attributed a
+)
+SELECT n.checkout_id, n.click_id, n.user_id, n.checkout_time, n.click_time,
+       coalesce(n.asof, u.user_name) AS user_name
+FROM named n LEFT JOIN user_profiles u ON u.user_id = n.user_id"""

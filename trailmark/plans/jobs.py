@@ -8,16 +8,21 @@ session's shared checkpoint folder and return the written result read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailmark.operators import attribution as attr
+from trailmark.operators import dimensions as dims
 from trailmark.operators import session_views as sv
 from trailmark.operators.events import load_events
 from trailmark.operators.parse import parse_events, reject_messages
+from trailmark.operators.publish import to_messages, write_messages
 from trailmark.operators.sessions import SessionSpec
 from trailmark.runtime import new_work_dir, unique_name
-from trailmark.schemas import ATTRIBUTION_COLUMNS, CHECKOUT, CLICK
+from trailmark.schemas import ATTRIBUTION_COLUMNS, CHECKOUT, CLICK, KINDS
 from trailmark.sinks.attribution_table import append_attributions, create_attribution_table
-from trailmark.sources.tables import read_envelopes, read_users
+from trailmark.sources.tables import (FEED_TABLES, read_envelopes, read_product_changes, read_products,
+                                     read_user_changes, read_users, table_path)
+from trailmark.streaming.ingest import start_ingest_stream
 
 
 # ---- parsing -------------------------------------------------------------------------------
@@ -157,3 +162,73 @@ def first_click_attribution_rows_gap(spark: SparkSession, base_dir: str, gap_sec
     return attr.first_click_attribution(load_events(spark, base_dir, distinct=False),
                                         read_users(spark, base_dir), attribution_spec(gap_seconds))
 
+
+
+# ---- dimensions ----------------------------------------------------------------------------
+
+def _write_snapshot(spark: SparkSession, snapshot: DataFrame, label: str) -> DataFrame:
+    path = new_work_dir(spark, label)
+    snapshot.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def upsert_user_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply user changes to the user profiles and write the new snapshot."""
+    snapshot = dims.upsert_snapshot(read_users(spark, base_dir), read_user_changes(spark, base_dir),
+                                    "user_id", ("user_name",))
+    return _write_snapshot(spark, snapshot, "user-dimension")
+
+
+def upsert_product_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply product changes field by field to the catalog and write the new snapshot."""
+    snapshot = dims.upsert_snapshot(read_products(spark, base_dir), read_product_changes(spark, base_dir),
+                                    "product_id", ("name", "description", "price"))
+    return _write_snapshot(spark, snapshot, "product-dimension")
+
+
+def user_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's names as validity intervals."""
+    return dims.name_history(read_users(spark, base_dir), read_user_changes(spark, base_dir))
+
+
+def attribution_user_name_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First-click attribution with the user's name as it stood when the checkout was published."""
+    firsts = attr.first_click_sessions(load_events(spark, base_dir, distinct=False))
+    rows = firsts.select(
+        F.col("first_checkout.id").alias("checkout_id"), F.col("first_click.id").alias("click_id"),
+        "user_id", F.col("first_checkout.t").alias("checkout_time"),
+        F.col("first_click.t").alias("click_time"), F.col("first_checkout.pt").alias("_checkout_pt"))
+    named = dims.name_as_of(rows, read_users(spark, base_dir), read_user_changes(spark, base_dir),
+                            time_col="_checkout_pt")
+    return named.select(*ATTRIBUTION_COLUMNS)
+
+
+# ---- messages ------------------------------------------------------------------------------
+
+def publish_click_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid clicks re-encoded as JSON messages, written in publish-time order."""
+    clicks = parse_events(read_envelopes(spark, base_dir, "click"), CLICK)
+    path = new_work_dir(spark, "click-messages")
+    write_messages(to_messages(clicks, CLICK), path)
+    return spark.read.parquet(path)
+
+
+def _ingest(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:
+    kind = KINDS[feed]
+    work = new_work_dir(spark, f"ingest-{feed}")
+    query = start_ingest_stream(spark, table_path(base_dir, FEED_TABLES[feed]), kind,
+                                f"{work}/events", f"{work}/quarantine", f"{work}/checkpoint")
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+    return spark.read.parquet(f"{work}/events").select(*kind.parsed_columns, "event_date")
+
+
+def ingest_click_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the click feed into a date-partitioned click table and a quarantine."""
+    return _ingest(spark, base_dir, "click")
+
+
+def ingest_checkout_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the checkout feed into a date-partitioned checkout table and a quarantine."""
+    return _ingest(spark, base_dir, "checkout")
