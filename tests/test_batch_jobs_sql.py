@@ -37,6 +37,30 @@ CASES = {
     "upsert_product_dimension": (jobs.upsert_product_dimension, sql.UPSERT_PRODUCT_DIMENSION),
     "user_name_history": (jobs.user_name_history, sql.USER_NAME_HISTORY),
     "attribution_user_name_as_of": (jobs.attribution_user_name_as_of, sql.ATTRIBUTION_USER_NAME_AS_OF),
+    "attribution_with_product": (jobs.attribution_with_product, sql.ATTRIBUTION_WITH_PRODUCT),
+    "click_to_checkout_latency": (jobs.click_to_checkout_latency, sql.CLICK_TO_CHECKOUT_LATENCY),
+    "attributed_revenue_by_product": (jobs.attributed_revenue_by_product, sql.ATTRIBUTED_REVENUE_BY_PRODUCT),
+    "revenue_by_traffic_source": (jobs.revenue_by_traffic_source, sql.REVENUE_BY_TRAFFIC_SOURCE),
+    "conversion_rate_by_product": (jobs.conversion_rate_by_product, sql.CONVERSION_RATE_BY_PRODUCT),
+    "daily_conversion_funnel": (jobs.daily_conversion_funnel, sql.DAILY_CONVERSION_FUNNEL),
+    "device_conversion_breakdown": (jobs.device_conversion_breakdown, sql.DEVICE_CONVERSION_BREAKDOWN),
+    "session_length_stats": (jobs.session_length_stats, sql.SESSION_LENGTH_STATS),
+    "sessions_per_user": (jobs.sessions_per_user, sql.SESSIONS_PER_USER),
+    "hourly_activity_profile": (jobs.hourly_activity_profile, sql.HOURLY_ACTIVITY_PROFILE),
+    "repeat_buyers": (jobs.repeat_buyers, sql.REPEAT_BUYERS),
+    "rfm_user_scores": (jobs.rfm_user_scores, sql.RFM_USER_SCORES),
+    "weekly_cohort_retention": (jobs.weekly_cohort_retention, sql.WEEKLY_COHORT_RETENTION),
+    "top_products_daily": (jobs.top_products_daily, sql.TOP_PRODUCTS_DAILY),
+    "price_discrepancy_report": (jobs.price_discrepancy_report, sql.PRICE_DISCREPANCY_REPORT),
+    "unknown_user_events": (jobs.unknown_user_events, sql.UNKNOWN_USER_EVENTS),
+    "unknown_product_events": (jobs.unknown_product_events, sql.UNKNOWN_PRODUCT_EVENTS),
+    "high_velocity_users": (jobs.high_velocity_users, sql.HIGH_VELOCITY_USERS),
+    "duplicate_message_report": (jobs.duplicate_message_report, sql.DUPLICATE_MESSAGE_REPORT),
+    "feed_quality_daily": (jobs.feed_quality_daily, sql.FEED_QUALITY_DAILY),
+    "user_product_key_collisions": (jobs.user_product_key_collisions, sql.USER_PRODUCT_KEY_COLLISIONS),
+    "product_pair_affinity": (jobs.product_pair_affinity, sql.PRODUCT_PAIR_AFFINITY),
+    "product_transition_counts": (jobs.product_transition_counts, sql.PRODUCT_TRANSITION_COUNTS),
+    "payload_time_late_events": (jobs.payload_time_late_events, sql.PAYLOAD_TIME_LATE_EVENTS),
 }
 
 

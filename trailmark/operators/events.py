@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from trailmark.operators.parse import parse_events
 from trailmark.schemas import CHECKOUT, CLICK, EventKind
@@ -65,9 +64,11 @@ def load_events(spark: SparkSession, base_dir: str, *, extras: tuple[str, ...] =
 def first_copies(parsed: DataFrame, id_field: str) -> DataFrame:
     """One row per event id, from its earliest-published copy (ties: smaller message_id).
 
-    Retries of one event share its id; this is the usual way to count each
-    purchase or click once.
+    Retries of one event share its id.  The copy is chosen with
+    ``min(struct(publish_time, message_id, ...))``, which Spark combines within
+    each task before the shuffle, so a very large group of copies never
+    lands whole in one task.
     """
-    ranked = Window.partitionBy(id_field).orderBy("publish_time", "message_id")
-    return (parsed.withColumn("_copy", F.row_number().over(ranked))
-            .filter(F.col("_copy") == 1).drop("_copy"))
+    rest = [c for c in parsed.columns if c not in (id_field, "publish_time", "message_id")]
+    first = F.min(F.struct("publish_time", "message_id", *rest)).alias("_r")
+    return parsed.groupBy(id_field).agg(first).select(id_field, "_r.*").select(*parsed.columns)

@@ -282,3 +282,207 @@ ATTRIBUTION_USER_NAME_AS_OF = EVENTS + """
 SELECT n.checkout_id, n.click_id, n.user_id, n.checkout_time, n.click_time,
        coalesce(n.asof, u.user_name) AS user_name
 FROM named n LEFT JOIN user_profiles u ON u.user_id = n.user_id"""
+
+_SESSIONS = EVENTS + """
+, sessions AS (
+  SELECT user_id, product_id, session_no, min(session_start) AS session_start,
+         count(*) FILTER (WHERE event_type = 'click') AS click_count,
+         count(*) FILTER (WHERE event_type = 'checkout') AS checkout_count,
+         min(publish_time) AS first_pt, max(publish_time) AS last_pt,
+         arg_min(user_agent, (datetime_occured, event_id)) FILTER (WHERE event_type = 'click') AS first_ua
+  FROM members GROUP BY user_id, product_id, session_no
+)"""
+
+_FIRST_CLICKS = VALID_EVENTS + """
+, first_clicks AS (
+  SELECT * FROM clicks QUALIFY row_number() OVER (PARTITION BY click_id ORDER BY publish_time, message_id) = 1
+), first_checkouts AS (
+  SELECT * FROM checkouts
+  QUALIFY row_number() OVER (PARTITION BY checkout_id ORDER BY publish_time, message_id) = 1
+)"""
+
+ATTRIBUTION_WITH_PRODUCT = EVENTS + """
+SELECT a.checkout_id, a.click_id, a.user_id, a.checkout_time, a.click_time, u.user_name, a.product_id,
+       p.name AS product_name, p.price AS list_price
+FROM attributed a LEFT JOIN user_profiles u ON u.user_id = a.user_id
+LEFT JOIN product_catalog p ON p.product_id = a.product_id"""
+
+_LATENCY = """CAST(trunc((epoch_us(strptime(checkout_time, '%Y-%m-%d %H:%M:%S.%g'))
+                    - epoch_us(strptime(click_time, '%Y-%m-%d %H:%M:%S.%g'))) / 1000) AS BIGINT)"""
+
+CLICK_TO_CHECKOUT_LATENCY = EVENTS + f"""
+SELECT checkout_id, click_id, user_id, product_id, {_LATENCY} AS latency_ms, {_LATENCY} < 0 AS click_after_checkout
+FROM attributed"""
+
+ATTRIBUTED_REVENUE_BY_PRODUCT = EVENTS + """
+SELECT a.product_id, any_value(p.name) AS product_name, count(*) AS attributed_checkouts, sum(a.amount) AS revenue
+FROM attributed a LEFT JOIN product_catalog p ON p.product_id = a.product_id GROUP BY a.product_id"""
+
+REVENUE_BY_TRAFFIC_SOURCE = EVENTS + """
+, s AS (
+  SELECT CASE WHEN url IS NULL THEN 'unknown'
+              WHEN regexp_matches(url, '^[^?#]*\\?(?:[^#]*?&)?utm_source=([^&#]*)')
+              THEN regexp_extract(url, '^[^?#]*\\?(?:[^#]*?&)?utm_source=([^&#]*)', 1)
+              ELSE 'direct' END AS source, amount
+  FROM attributed
+)
+SELECT source, count(*) AS attributed_checkouts, sum(amount) AS revenue,
+       count(*) / (SELECT count(*) FROM attributed) AS share
+FROM s GROUP BY source"""
+
+CONVERSION_RATE_BY_PRODUCT = _SESSIONS + """
+SELECT s.product_id, any_value(p.name) AS product_name, count(*) AS click_sessions,
+       count(*) FILTER (WHERE checkout_count > 0) AS converted,
+       count(*) FILTER (WHERE checkout_count > 0) / count(*) AS rate
+FROM sessions s LEFT JOIN product_catalog p ON p.product_id = s.product_id
+WHERE click_count > 0 GROUP BY s.product_id"""
+
+DAILY_CONVERSION_FUNNEL = _SESSIONS + """
+SELECT CAST(session_start AS DATE) AS day, count(*) AS sessions,
+       count(*) FILTER (WHERE click_count > 0) AS click_sessions,
+       count(*) FILTER (WHERE checkout_count > 0) AS checkout_sessions,
+       count(*) FILTER (WHERE click_count > 0 AND checkout_count > 0) AS converted,
+       count(DISTINCT user_id) AS users, sum(click_count) AS clicks, sum(checkout_count) AS checkouts
+FROM sessions GROUP BY 1"""
+
+DEVICE_CONVERSION_BREAKDOWN = _SESSIONS + """
+, d AS (
+  SELECT CASE WHEN first_ua IS NULL THEN 'unknown' WHEN lower(first_ua) LIKE '%bot%' THEN 'bot'
+              WHEN first_ua LIKE '%iPad%' OR first_ua LIKE '%Tab-%' THEN 'tablet'
+              WHEN first_ua LIKE '%Mobile%' THEN 'mobile' ELSE 'desktop' END AS device, checkout_count
+  FROM sessions WHERE click_count > 0
+)
+SELECT device, count(*) AS click_sessions, count(*) FILTER (WHERE checkout_count > 0) AS converted,
+       count(*) FILTER (WHERE checkout_count > 0) / count(*) AS rate
+FROM d GROUP BY device"""
+
+SESSION_LENGTH_STATS = _SESSIONS + """
+SELECT CAST(session_start AS DATE) AS day, count(*) AS sessions,
+       avg(click_count + checkout_count) AS avg_events,
+       avg((epoch_us(last_pt) - epoch_us(first_pt)) / 1e6) AS avg_duration_s,
+       max((epoch_us(last_pt) - epoch_us(first_pt)) / 1e6) AS max_duration_s
+FROM sessions GROUP BY 1"""
+
+SESSIONS_PER_USER = _SESSIONS + """
+SELECT user_id, count(*) AS sessions, count(*) FILTER (WHERE click_count > 0 AND checkout_count > 0) AS converted,
+       count(DISTINCT product_id) AS products, min(first_pt) AS first_seen, max(last_pt) AS last_seen
+FROM sessions GROUP BY user_id"""
+
+HOURLY_ACTIVITY_PROFILE = EVENTS + """
+SELECT CAST(isodow(publish_time) AS INTEGER) AS weekday, CAST(hour(publish_time) AS INTEGER) AS hour,
+       count(*) FILTER (WHERE event_type = 'click') AS clicks,
+       count(*) FILTER (WHERE event_type = 'checkout') AS checkouts, count(DISTINCT user_id) AS users
+FROM events GROUP BY 1, 2"""
+
+REPEAT_BUYERS = _FIRST_CLICKS + """
+SELECT user_id, count(DISTINCT CAST(publish_time AS DATE)) AS days, count(*) AS checkouts,
+       sum(total_amount) AS spent, min(CAST(publish_time AS DATE)) AS first_day,
+       max(CAST(publish_time AS DATE)) AS last_day
+FROM first_checkouts GROUP BY user_id HAVING count(DISTINCT CAST(publish_time AS DATE)) >= 2"""
+
+RFM_USER_SCORES = _FIRST_CLICKS + """
+SELECT user_id,
+       CAST((SELECT max(CAST(publish_time AS DATE)) FROM first_checkouts) - max(CAST(publish_time AS DATE))
+            AS INTEGER) AS recency_days,
+       count(*) AS frequency, coalesce(sum(total_amount), 0.0) AS monetary
+FROM first_checkouts GROUP BY user_id"""
+
+WEEKLY_COHORT_RETENTION = VALID_EVENTS + """
+, w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', publish_time) AS DATE) AS week FROM clicks),
+c AS (SELECT user_id, min(week) AS cohort_week FROM w GROUP BY user_id),
+sz AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY cohort_week)
+SELECT c.cohort_week, CAST((w.week - c.cohort_week) / 7 AS INTEGER) AS week_offset, any_value(sz.cohort_size) AS cohort_size,
+       count(*) AS active, count(*) / any_value(sz.cohort_size) AS retention
+FROM w JOIN c USING (user_id) JOIN sz USING (cohort_week) GROUP BY 1, 2"""
+
+TOP_PRODUCTS_DAILY = _FIRST_CLICKS + """
+, counts AS (
+  SELECT CAST(publish_time AS DATE) AS day, product_id, count(*) AS clicks FROM first_clicks GROUP BY 1, 2
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY clicks DESC, product_id) AS INTEGER) AS rank
+  FROM counts
+)
+SELECT r.day, r.rank, r.product_id, r.clicks, p.name AS product_name
+FROM ranked r LEFT JOIN product_catalog p ON p.product_id = r.product_id WHERE r.rank <= 10"""
+
+PRICE_DISCREPANCY_REPORT = _FIRST_CLICKS + """
+SELECT c.product_id, p.price AS list_price, count(*) AS clicks,
+       count(*) FILTER (WHERE abs(c.price - p.price) > 0.2 * p.price) AS off_clicks,
+       min(c.price) AS min_price, max(c.price) AS max_price
+FROM first_clicks c JOIN product_catalog p ON p.product_id = c.product_id
+WHERE c.price IS NOT NULL AND p.price IS NOT NULL GROUP BY c.product_id, p.price"""
+
+UNKNOWN_USER_EVENTS = EVENTS + """
+SELECT user_id, count(*) FILTER (WHERE event_type = 'click') AS clicks,
+       count(*) FILTER (WHERE event_type = 'checkout') AS checkouts, min(publish_time) AS first_seen
+FROM events WHERE user_id NOT IN (SELECT user_id FROM user_profiles) GROUP BY user_id"""
+
+UNKNOWN_PRODUCT_EVENTS = EVENTS + """
+SELECT product_id, count(*) FILTER (WHERE event_type = 'click') AS clicks,
+       count(*) FILTER (WHERE event_type = 'checkout') AS checkouts, count(DISTINCT user_id) AS users,
+       min(publish_time) AS first_seen
+FROM events WHERE product_id NOT IN (SELECT product_id FROM product_catalog) GROUP BY product_id"""
+
+HIGH_VELOCITY_USERS = _FIRST_CLICKS + """
+SELECT user_id, date_trunc('hour', publish_time) AS hour_start, count(*) AS clicks,
+       count(DISTINCT product_id) AS products
+FROM first_clicks GROUP BY 1, 2 HAVING count(*) >= 60"""
+
+DUPLICATE_MESSAGE_REPORT = VALID_EVENTS + """
+, raw AS (
+  SELECT 'click' AS feed, message_id, publish_time FROM click_feed
+  UNION ALL SELECT 'checkout', message_id, publish_time FROM checkout_feed
+), valid AS (
+  SELECT 'click' AS feed, message_id, publish_time, click_id AS event_id FROM clicks
+  UNION ALL SELECT 'checkout', message_id, publish_time, checkout_id FROM checkouts
+), retried AS (
+  SELECT feed, CAST(publish_time AS DATE) AS day, count(*) AS retried FROM (
+    SELECT *, row_number() OVER (PARTITION BY feed, event_id ORDER BY publish_time, message_id) AS rn FROM valid
+  ) WHERE rn > 1 GROUP BY 1, 2
+), r AS (
+  SELECT feed, CAST(publish_time AS DATE) AS day, count(*) AS rows, count(DISTINCT message_id) AS messages
+  FROM raw GROUP BY 1, 2
+)
+SELECT r.feed, r.day, r.rows, r.messages, r.rows - r.messages AS redelivered, coalesce(t.retried, 0) AS retried
+FROM r LEFT JOIN retried t USING (feed, day)"""
+
+FEED_QUALITY_DAILY = VALID_EVENTS + """
+, s AS (
+  SELECT 'click' AS feed, message_id, publish_time, coalesce(reason, 'valid') AS status FROM click_all
+  UNION ALL SELECT 'checkout', message_id, publish_time, coalesce(reason, 'valid') FROM checkout_all
+), c AS (SELECT feed, CAST(publish_time AS DATE) AS day, status, count(*) AS messages FROM s GROUP BY 1, 2, 3)
+SELECT *, messages / sum(messages) OVER (PARTITION BY feed, day) AS share FROM c"""
+
+USER_PRODUCT_KEY_COLLISIONS = EVENTS + """
+, k AS (SELECT user_id, product_id, user_id || product_id AS legacy_key, count(*) AS n FROM events GROUP BY 1, 2)
+SELECT a.legacy_key, a.user_id AS user_a, a.product_id AS product_a, b.user_id AS user_b,
+       b.product_id AS product_b, a.n + b.n AS events
+FROM k a JOIN k b ON a.legacy_key = b.legacy_key AND a.user_id < b.user_id"""
+
+PRODUCT_PAIR_AFFINITY = _FIRST_CLICKS + """
+, b AS (SELECT DISTINCT user_id, CAST(publish_time AS DATE) AS day, product_id FROM first_checkouts)
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS baskets,
+       count(DISTINCT x.user_id) AS users
+FROM b x JOIN b y ON x.user_id = y.user_id AND x.day = y.day AND x.product_id < y.product_id
+GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+PRODUCT_TRANSITION_COUNTS = _FIRST_CLICKS + """
+, t AS (
+  SELECT user_id, lag(product_id) OVER (PARTITION BY user_id ORDER BY datetime_occured, click_id) AS from_product,
+         product_id AS to_product
+  FROM first_clicks
+)
+SELECT from_product, to_product, count(*) AS transitions, count(DISTINCT user_id) AS users
+FROM t WHERE from_product IS NOT NULL AND from_product <> to_product GROUP BY 1, 2"""
+
+PAYLOAD_TIME_LATE_EVENTS = EVENTS + """
+, p AS (
+  SELECT *, epoch_us(strptime(datetime_occured, '%Y-%m-%d %H:%M:%S.%g')) AS pay FROM events
+), m AS (
+  SELECT *, max(pay) OVER (ORDER BY publish_time, message_id, CASE WHEN event_type = 'checkout' THEN 0 ELSE 1 END
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx
+  FROM p
+)
+SELECT event_type, message_id, event_id, publish_time, datetime_occured,
+       CAST(trunc((mx - pay) / 1000) AS BIGINT) AS lateness_ms
+FROM m WHERE pay < mx - 3600000000"""

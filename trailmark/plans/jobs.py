@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from trailmark.operators import attribution as attr
 from trailmark.operators import dimensions as dims
+from trailmark.operators import reports
 from trailmark.operators import session_views as sv
-from trailmark.operators.events import load_events
-from trailmark.operators.parse import parse_events, reject_messages
+from trailmark.operators.events import first_copies, load_events
+from trailmark.operators.parse import message_status, parse_events, reject_messages
 from trailmark.operators.publish import to_messages, write_messages
 from trailmark.operators.sessions import SessionSpec
 from trailmark.runtime import new_work_dir, unique_name
@@ -232,3 +233,151 @@ def ingest_click_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_checkout_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the checkout feed into a date-partitioned checkout table and a quarantine."""
     return _ingest(spark, base_dir, "checkout")
+
+
+# ---- reports -------------------------------------------------------------------------------
+
+def _attributed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.attributed_sessions(
+        load_events(spark, base_dir, extras=("amount", "url", "user_agent"), distinct=False))
+
+
+def _sessions(spark: SparkSession, base_dir: str, extras: tuple[str, ...] = ()) -> DataFrame:
+    return sv.session_summary(load_events(spark, base_dir, extras=extras), extras=extras)
+
+
+def _first_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return first_copies(parse_events(read_envelopes(spark, base_dir, "click"), CLICK, distinct=False), "click_id")
+
+
+def _first_checkouts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return first_copies(parse_events(read_envelopes(spark, base_dir, "checkout"), CHECKOUT, distinct=False),
+                        "checkout_id")
+
+
+def attribution_with_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attribution rows with the session's product and its catalog name and list price."""
+    return reports.attribution_with_product(_attributed(spark, base_dir), read_users(spark, base_dir),
+                                            read_products(spark, base_dir))
+
+
+def click_to_checkout_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payload-time distance from the attributed click to the attributed checkout."""
+    return reports.click_to_checkout_latency(_attributed(spark, base_dir))
+
+
+def attributed_revenue_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attributed checkouts and their amounts per product."""
+    return reports.attributed_revenue_by_product(_attributed(spark, base_dir), read_products(spark, base_dir))
+
+
+def revenue_by_traffic_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attributed checkouts and revenue per utm_source of the attributed click."""
+    return reports.revenue_by_traffic_source(_attributed(spark, base_dir))
+
+
+def conversion_rate_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of browsing sessions that convert, per product."""
+    return reports.conversion_rate_by_product(_sessions(spark, base_dir), read_products(spark, base_dir))
+
+
+def daily_conversion_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions, clicks, checkouts and conversions per UTC day."""
+    return reports.daily_conversion_funnel(_sessions(spark, base_dir))
+
+
+def device_conversion_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conversion of browsing sessions by the device class of their earliest click."""
+    return reports.device_conversion_breakdown(_sessions(spark, base_dir, extras=("user_agent",)))
+
+
+def session_length_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily session size and duration statistics."""
+    return reports.session_length_stats(_sessions(spark, base_dir))
+
+
+def sessions_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-user sessions, conversions, products and first/last activity."""
+    return reports.sessions_per_user(_sessions(spark, base_dir))
+
+
+def hourly_activity_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Event counts and users by UTC weekday and hour."""
+    return reports.hourly_activity_profile(load_events(spark, base_dir))
+
+
+def repeat_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users buying on two or more UTC days."""
+    return reports.repeat_buyers(_first_checkouts(spark, base_dir))
+
+
+def rfm_user_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per buying user."""
+    return reports.rfm_user_scores(_first_checkouts(spark, base_dir))
+
+
+def weekly_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly retention of users by the week of their first click."""
+    return reports.weekly_cohort_retention(parse_events(read_envelopes(spark, base_dir, "click"), CLICK))
+
+
+def top_products_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten most clicked products per UTC day."""
+    return reports.top_products_daily(_first_clicks(spark, base_dir), read_products(spark, base_dir))
+
+
+def price_discrepancy_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often clicked prices stray more than 20% from the list price."""
+    return reports.price_discrepancy_report(_first_clicks(spark, base_dir), read_products(spark, base_dir))
+
+
+def unknown_user_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Activity of users missing from the user dimension."""
+    return reports.unknown_user_events(load_events(spark, base_dir), read_users(spark, base_dir))
+
+
+def unknown_product_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Activity of products missing from the catalog."""
+    return reports.unknown_product_events(load_events(spark, base_dir), read_products(spark, base_dir))
+
+
+def high_velocity_users(spark: SparkSession, base_dir: str, threshold: int = 60) -> DataFrame:
+    """Users with at least ``threshold`` clicks in one UTC hour."""
+    return reports.high_velocity_users(_first_clicks(spark, base_dir), threshold)
+
+
+def duplicate_message_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily redeliveries and publisher retries per feed."""
+    out = None
+    for feed, kind in (("click", CLICK), ("checkout", CHECKOUT)):
+        env = read_envelopes(spark, base_dir, feed)
+        part = reports.duplicate_message_report(env, message_status(env, kind), feed)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def feed_quality_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily valid and rejected message counts by reason per feed."""
+    status = message_status(read_envelopes(spark, base_dir, "click"), CLICK).unionByName(
+        message_status(read_envelopes(spark, base_dir, "checkout"), CHECKOUT))
+    return reports.feed_quality_daily(status)
+
+
+def user_product_key_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(user, product) pairs that the old concatenated key would merge; expected empty."""
+    return reports.user_product_key_collisions(load_events(spark, base_dir))
+
+
+def product_pair_affinity(spark: SparkSession, base_dir: str, min_baskets: int = 2) -> DataFrame:
+    """Product pairs bought together by one user on one day."""
+    return reports.product_pair_affinity(_first_checkouts(spark, base_dir), min_baskets)
+
+
+def product_transition_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Moves between products on consecutive clicks of a user."""
+    return reports.product_transition_counts(_first_clicks(spark, base_dir))
+
+
+def payload_time_late_events(spark: SparkSession, base_dir: str, delay_seconds: float = 3600.0) -> DataFrame:
+    """Events a payload-time stream with this delay would drop as late."""
+    return reports.payload_time_late_events(load_events(spark, base_dir), delay_seconds)
