@@ -23,6 +23,7 @@ from trailmark.schemas import ATTRIBUTION_COLUMNS, CHECKOUT, CLICK, KINDS
 from trailmark.sinks.attribution_table import append_attributions, create_attribution_table
 from trailmark.sources.tables import (FEED_TABLES, read_envelopes, read_product_changes, read_products,
                                      read_user_changes, read_users, table_path)
+from trailmark.streaming import attribution as stream_attr
 from trailmark.streaming.ingest import start_ingest_stream
 
 
@@ -381,3 +382,27 @@ def product_transition_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def payload_time_late_events(spark: SparkSession, base_dir: str, delay_seconds: float = 3600.0) -> DataFrame:
     """Events a payload-time stream with this delay would drop as late."""
     return reports.payload_time_late_events(load_events(spark, base_dir), delay_seconds)
+
+
+# ---- streaming -----------------------------------------------------------------------------
+
+def _stream_attribution(spark: SparkSession, base_dir: str, start) -> DataFrame:
+    work = new_work_dir(spark, "attribution-stream")
+    table = unique_name("attribution")
+    create_attribution_table(spark, table, f"{work}/table")
+    query = start(spark, table_path(base_dir, "click_feed"), table_path(base_dir, "checkout_feed"), table,
+                  lambda: read_users(spark, base_dir), f"{work}/checkpoint")
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+    return spark.table(table).select(*ATTRIBUTION_COLUMNS)
+
+
+def first_click_attribution_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both feeds as streams; each closed session's attribution appended once."""
+    return _stream_attribution(spark, base_dir, stream_attr.start_final_attribution)
+
+
+def first_click_attribution_early_panes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both feeds as streams; every touched session's current answer appended per micro-batch."""
+    return _stream_attribution(spark, base_dir, stream_attr.start_early_attribution)
