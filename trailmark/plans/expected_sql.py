@@ -486,3 +486,52 @@ PAYLOAD_TIME_LATE_EVENTS = EVENTS + """
 SELECT event_type, message_id, event_id, publish_time, datetime_occured,
        CAST(trunc((mx - pay) / 1000) AS BIGINT) AS lateness_ms
 FROM m WHERE pay < mx - 3600000000"""
+
+FIRST_CLICK_ATTRIBUTION_STREAM = EVENTS + """
+, w AS (SELECT least((SELECT max(publish_time) FROM clicks), (SELECT max(publish_time) FROM checkouts)) AS w)
+SELECT a.checkout_id, a.click_id, a.user_id, a.checkout_time, a.click_time, u.user_name
+FROM attributed a
+JOIN (SELECT DISTINCT user_id, product_id, session_no, session_end FROM members) s USING (user_id, product_id, session_no)
+LEFT JOIN user_profiles u ON u.user_id = a.user_id
+WHERE s.session_end <= (SELECT w FROM w)"""
+
+_CLICK_WINDOWS = VALID_EVENTS + """
+, wm AS (SELECT max(publish_time) AS w FROM clicks)"""
+
+STREAM_PRODUCT_CLICK_COUNTS = _CLICK_WINDOWS + """
+, c AS (
+  SELECT to_timestamp(floor(epoch(publish_time) / 300) * 300) AS window_start, product_id FROM clicks
+)
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, product_id, count(*) AS clicks
+FROM c GROUP BY 1, 2, 3
+HAVING window_start + INTERVAL 5 MINUTE <= (SELECT w FROM wm) - INTERVAL 10 MINUTE"""
+
+STREAM_TRENDING_PRODUCTS = _CLICK_WINDOWS + """
+, c AS (
+  SELECT to_timestamp(floor(epoch(publish_time) / 600) * 600 - k * 600) AS window_start, product_id
+  FROM clicks, range(0, 6) t(k)
+), n AS (
+  SELECT window_start, product_id, count(*) AS clicks FROM c
+  WHERE window_start + INTERVAL 1 HOUR <= (SELECT w FROM wm) - INTERVAL 10 MINUTE GROUP BY 1, 2
+)
+SELECT window_start, CAST(rank AS INTEGER) AS rank, product_id, clicks FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY clicks DESC, product_id) AS rank FROM n
+) WHERE rank <= 5"""
+
+STREAM_CLICK_BURST_ALERTS = _CLICK_WINDOWS + """
+, c AS (SELECT user_id, to_timestamp(floor(epoch(publish_time) / 60) * 60) AS window_start FROM clicks)
+SELECT user_id, window_start, count(*) AS clicks FROM c
+WHERE window_start + INTERVAL 1 MINUTE <= (SELECT w FROM wm) - INTERVAL 1 MINUTE
+GROUP BY 1, 2 HAVING count(*) >= 20"""
+
+STREAM_ENRICH_CLICKS = VALID_EVENTS + """
+SELECT c.message_id, c.click_id, c.user_id, c.product_id, c.datetime_occured, u.user_name, p.name AS product_name
+FROM clicks c LEFT JOIN user_profiles u ON u.user_id = c.user_id
+LEFT JOIN product_catalog p ON p.product_id = c.product_id"""
+
+STREAM_INTERVAL_JOIN_ATTRIBUTION = VALID_EVENTS + """
+SELECT DISTINCT k.checkout_id, c.click_id, k.user_id, k.product_id
+FROM checkouts k JOIN clicks c ON c.user_id = k.user_id AND c.product_id = k.product_id
+ AND c.publish_time BETWEEN k.publish_time - INTERVAL 3600 SECOND AND k.publish_time"""
+
+STREAM_USER_DIMENSION_UPSERTS = UPSERT_USER_DIMENSION

@@ -23,7 +23,9 @@ from trailmark.schemas import ATTRIBUTION_COLUMNS, CHECKOUT, CLICK, KINDS
 from trailmark.sinks.attribution_table import append_attributions, create_attribution_table
 from trailmark.sources.tables import (FEED_TABLES, read_envelopes, read_product_changes, read_products,
                                      read_user_changes, read_users, table_path)
+from trailmark.sinks.event_tables import read_if_present
 from trailmark.streaming import attribution as stream_attr
+from trailmark.streaming import windows as win
 from trailmark.streaming.ingest import start_ingest_stream
 
 
@@ -406,3 +408,90 @@ def first_click_attribution_stream(spark: SparkSession, base_dir: str) -> DataFr
 def first_click_attribution_early_panes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both feeds as streams; every touched session's current answer appended per micro-batch."""
     return _stream_attribution(spark, base_dir, stream_attr.start_early_attribution)
+
+
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+
+
+def _feed(base_dir: str, feed: str) -> str:
+    return table_path(base_dir, FEED_TABLES[feed])
+
+
+def stream_product_click_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clicks per product in five-minute windows, each appended once its window closes."""
+    work = new_work_dir(spark, "product-click-counts")
+    counts = win.product_click_counts(win.valid_click_stream(spark, _feed(base_dir, "click"), "10 minutes"))
+    _await(win.write_files(counts, f"{work}/out", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/out").select("window_start", "window_end", "product_id", "clicks")
+
+
+def stream_trending_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top five products per one-hour window sliding every ten minutes."""
+    work = new_work_dir(spark, "trending-products")
+    counts = win.sliding_product_counts(win.valid_click_stream(spark, _feed(base_dir, "click"), "10 minutes"))
+    _await(win.write_batches(counts, f"{work}/out", f"{work}/checkpoint", win.top_per_window))
+    return spark.read.parquet(f"{work}/out").select("window_start", "rank", "product_id", "clicks")
+
+
+def stream_click_burst_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users with twenty or more clicks in a one-minute window."""
+    work = new_work_dir(spark, "click-bursts")
+    bursts = win.click_bursts(win.valid_click_stream(spark, _feed(base_dir, "click"), "1 minute"))
+    _await(win.write_files(bursts, f"{work}/out", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/out").select("user_id", "window_start", "clicks")
+
+
+def stream_dedup_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One record per click id from a stream holding redeliveries and retries."""
+    work = new_work_dir(spark, "dedup-clicks")
+    _await(win.write_files(win.dedup_clicks(spark, _feed(base_dir, "click")), f"{work}/out", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/out").select(
+        "click_id", "message_id", "publish_time", "user_id", "product_id", "datetime_occured")
+
+
+def stream_enrich_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each click message with the user's name and the product's catalog name."""
+    work = new_work_dir(spark, "enrich-clicks")
+    clicks = win.valid_click_stream(spark, _feed(base_dir, "click"), "1 hour")
+    enriched = win.enrich_clicks(clicks, read_users(spark, base_dir), read_products(spark, base_dir))
+    _await(win.write_files(enriched, f"{work}/out", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/out").select(
+        "message_id", "click_id", "user_id", "product_id", "datetime_occured", "user_name", "product_name")
+
+
+def stream_interval_join_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Checkout-click pairs of the same user and product within the hour before the checkout."""
+    work = new_work_dir(spark, "interval-join")
+    pairs = win.interval_join(spark, _feed(base_dir, "click"), _feed(base_dir, "checkout"))
+    _await(win.write_files(pairs, f"{work}/out", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/out").select("checkout_id", "click_id", "user_id", "product_id")
+
+
+USER_CHANGES_SCHEMA = "change_id BIGINT, user_id STRING, user_name STRING, source STRING, changed_at TIMESTAMP"
+
+
+def stream_user_dimension_upserts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User changes streamed and merged batch by batch into the user dimension."""
+    work = new_work_dir(spark, "user-dimension-stream")
+    _await(win.start_user_dimension_stream(spark, table_path(base_dir, "user_changes"), USER_CHANGES_SCHEMA,
+                                           read_users(spark, base_dir), f"{work}/snapshots", f"{work}/checkpoint"))
+    return win.latest_snapshot(spark, f"{work}/snapshots")
+
+
+def stream_late_event_capture(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events arriving after their session closed, kept in a side table."""
+    work = new_work_dir(spark, "late-events")
+    _await(win.start_late_event_capture(spark, _feed(base_dir, "click"), _feed(base_dir, "checkout"),
+                                        f"{work}/late", f"{work}/frontier", f"{work}/checkpoint"))
+    late = read_if_present(spark, f"{work}/late")
+    if late is None:
+        return spark.createDataFrame([], LATE_EVENT_SCHEMA)
+    return late.select("event_type", "message_id", "event_id", "user_id", "product_id", "publish_time",
+                       "datetime_occured")
+
+
+LATE_EVENT_SCHEMA = ("event_type STRING, message_id STRING, event_id STRING, user_id STRING, product_id STRING, "
+                     "publish_time TIMESTAMP, datetime_occured STRING")
