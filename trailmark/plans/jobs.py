@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmark.operators import approx, graphs
 from trailmark.operators import attribution as attr
 from trailmark.operators import dimensions as dims
 from trailmark.operators import reports
@@ -495,3 +496,59 @@ def stream_late_event_capture(spark: SparkSession, base_dir: str) -> DataFrame:
 
 LATE_EVENT_SCHEMA = ("event_type STRING, message_id STRING, event_id STRING, user_id STRING, product_id STRING, "
                      "publish_time TIMESTAMP, datetime_occured STRING")
+
+
+# ---- approximate, sampled and graph jobs ---------------------------------------------------
+
+def approx_daily_unique_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct clicking users per UTC day, from mergeable HLL sketches."""
+    return approx.daily_unique_users(parse_events(read_envelopes(spark, base_dir, "click"), CLICK))
+
+
+def approx_distinct_products_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct products clicked per user, from HLL sketches."""
+    return approx.distinct_products_per_user(parse_events(read_envelopes(spark, base_dir, "click"), CLICK))
+
+
+def publish_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and tail of publish delay per feed and UTC day."""
+    return approx.publish_delay_quantiles(load_events(spark, base_dir))
+
+
+def approx_checkout_latency_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate click-to-checkout latency quantiles per URL category of the attributed click."""
+    attributed = _attributed(spark, base_dir)
+    latency = reports.click_to_checkout_latency(attributed).join(
+        attributed.select(F.col("k.id").alias("checkout_id"), F.col("c.url").alias("url")), "checkout_id")
+    return approx.checkout_latency_quantiles(latency)
+
+
+def approx_heavy_hitter_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products with at least 1% of all clicks, from Misra-Gries summaries."""
+    clicks = parse_events(read_envelopes(spark, base_dir, "click"), CLICK)
+    return approx.heavy_hitters(clicks, "product_id")
+
+
+def sampled_session_audit(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """A repeatable uniform sample of sessions with their full co-group detail."""
+    return approx.sample_sessions(sv.session_cogroup(load_events(spark, base_dir)), fraction, seed)
+
+
+def shared_ip_user_clusters(spark: SparkSession, base_dir: str, max_users_per_ip: int = 50) -> DataFrame:
+    """Users linked through shared IP addresses, grouped into connected clusters."""
+    events = load_events(spark, base_dir, extras=("ip_address",), distinct=False)
+    uses = events.filter(F.col("ip_address").isNotNull()).select("user_id", "ip_address").distinct()
+    crowded = uses.groupBy("ip_address").agg(F.count("*").alias("_users")).filter(
+        F.col("_users") > max_users_per_ip)
+    kept = uses.join(crowded, "ip_address", "left_anti").withColumn(
+        "_order", F.col("user_id").try_cast("decimal(38,0)"))
+    labels = graphs.connected_components(kept, "user_id", "ip_address", "_order")
+    sized = labels.groupBy("label").agg(F.count("*").alias("cluster_size"))
+    return (labels.join(sized, "label").filter(F.col("cluster_size") >= 2)
+            .select("user_id", F.col("label.o").cast("string").alias("cluster_id"), "cluster_size"))
+
+
+def product_transition_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PageRank of products over the click transition graph."""
+    edges = reports.product_transition_counts(_first_clicks(spark, base_dir))
+    return graphs.pagerank(edges, "from_product", "to_product", "transitions")
