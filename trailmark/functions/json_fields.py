@@ -53,10 +53,20 @@ def _any(cols: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, cols, F.lit(False))
 
 
-def reject_reason(value: Column, doc: Column, kind: EventKind) -> Column:
+def checked_fields(kind: EventKind) -> tuple[str, ...]:
+    return (*kind.required, *kind.texts, *kind.numbers)
+
+
+def field_kinds(doc: Column, kind: EventKind) -> Column:
+    """Struct of the JSON type name of every checked field, one ``schema_of_variant`` each."""
+    return F.struct(*[field_kind(doc, f).alias(f) for f in checked_fields(kind)])
+
+
+def reject_reason(value: Column, doc: Column, kind: EventKind, kinds: Column | None = None) -> Column:
     """First failed check of a message body, NULL for a valid event.
 
-    ``doc`` is ``parse_body`` of the same message, computed once by the caller.
+    ``doc`` is ``parse_body`` of the same message and ``kinds`` its
+    ``field_kinds``, both best computed once by the caller.
     Order: invalid_utf8, invalid_json, not_object, missing_field, bad_type.
     """
     text = body_text(value)
@@ -64,7 +74,8 @@ def reject_reason(value: Column, doc: Column, kind: EventKind) -> Column:
     opens_object = trimmed.startswith("{")
     # try_parse_json ignores text after the first value; an object body must end at its brace.
     closes_object = trimmed.endswith("}")
-    kinds = {f: field_kind(doc, f) for f in (*kind.required, *kind.texts, *kind.numbers)}
+    kinds_struct = field_kinds(doc, kind) if kinds is None else kinds
+    kinds = {f: kinds_struct[f] for f in checked_fields(kind)}
     missing = _any([is_absent(kinds[f]) for f in kind.required])
     bad_required = _any([~((kinds[f] == "STRING") | is_integer_kind(kinds[f])) for f in kind.required])
     bad_text = _any([~is_absent(kinds[f]) & (kinds[f] != "STRING") for f in kind.texts])

@@ -87,11 +87,14 @@ def _session_members(events: DataFrame, spec: SessionSpec) -> DataFrame:
 
 
 def _session_clicks(members: DataFrame, spec: SessionSpec) -> DataFrame:
-    """Distinct clicks of each session: keys, session_start, click ``(t, id)``."""
+    """Distinct clicks of each session: keys, session_start, click ``(t, id)``.
+
+    Copies and retries of a click repeat its body, so its rows here are equal.
+    """
     return (members.filter(F.col("event_type") == "click")
             .select(*spec.keys, "session_start", F.col("datetime_occured").alias("click_t"),
                     F.col("event_id").alias("click_id"))
-            .dropDuplicates([*spec.keys, "session_start", "click_id"]))
+            .distinct())
 
 
 def preceding_click_choice(events: DataFrame, users: DataFrame, *, latest: bool,

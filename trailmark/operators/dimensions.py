@@ -50,7 +50,7 @@ def name_history(profiles: DataFrame, changes: DataFrame, key: str = "user_id",
     supplied = (changes.filter(F.col(field).isNotNull())
                 .select(key, F.col("changed_at").alias("valid_from"), F.col("change_id").alias("_order"),
                         F.col(field))
-                .dropDuplicates([key, "_order"]))
+                .distinct())
     versions = base.unionByName(supplied)
     order = Window.partitionBy(key).orderBy(F.col("valid_from").asc_nulls_first(), F.col("_order").asc_nulls_first())
     prev = F.lag(field).over(order)

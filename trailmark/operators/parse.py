@@ -15,24 +15,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailmark.functions.json_fields import body_text, parse_body, reject_reason, typed_fields
+from trailmark.functions.json_fields import body_text, field_kinds, parse_body, reject_reason, typed_fields
 from trailmark.schemas import CHECKOUT, CLICK, EventKind
 
 
 def annotate_messages(envelopes: DataFrame, kind: EventKind) -> DataFrame:
     """Envelopes with ``reason`` (NULL when valid) and the typed body fields.
 
-    The body is parsed once, in its own projection, and every check and field
-    reads that VARIANT.
+    The body is parsed once, and each field's JSON type is read once; every
+    check and field reads those.  Both are emitted by generators (one-element
+    ``explode``): the optimizer never pushes a filter below a generator's
+    output, so a later validity filter cannot inline the parse or the type
+    reads into each of its checks.
     """
     parsed = envelopes.select(
-        "message_id", "publish_time", "value", parse_body(body_text(F.col("value"))).alias("_doc")
+        "message_id", "publish_time", "value",
+        F.explode(F.array(parse_body(body_text(F.col("value"))))).alias("_doc"),
     )
-    return parsed.select(
+    typed = parsed.select(
+        "message_id", "publish_time", "value", "_doc",
+        F.explode(F.array(field_kinds(F.col("_doc"), kind))).alias("_kinds"),
+    )
+    return typed.select(
         "message_id",
         "publish_time",
         "value",
-        reject_reason(F.col("value"), F.col("_doc"), kind).alias("reason"),
+        reject_reason(F.col("value"), F.col("_doc"), kind, F.col("_kinds")).alias("reason"),
         *typed_fields(F.col("_doc"), kind),
     )
 
@@ -57,7 +65,9 @@ def parse_events(envelopes: DataFrame, kind: EventKind, *, distinct: bool = True
     if strict:
         annotated = annotated.withColumn("reason", F.coalesce(_fail_on_reject(kind), F.col("reason")))
     valid = annotated.filter(F.col("reason").isNull()).select(*kind.parsed_columns)
-    return valid.dropDuplicates(["message_id"]) if distinct else valid
+    # Copies of a message are whole-row copies, so a plain distinct (a hash
+    # aggregate on the row) keeps one per message_id.
+    return valid.distinct() if distinct else valid
 
 
 def parse_clicks(envelopes: DataFrame, **kw) -> DataFrame:
@@ -79,7 +89,7 @@ def reject_messages(envelopes: DataFrame, kind: EventKind, *, strict: bool = Fal
         rejects = rejects.withColumn("reason", F.coalesce(_fail_on_reject(kind), F.col("reason")))
     return rejects.select(
         F.lit(kind.feed).alias("feed"), "message_id", "publish_time", "value", "reason"
-    ).dropDuplicates(["message_id"])
+    ).distinct()
 
 
 def message_status(envelopes: DataFrame, kind: EventKind) -> DataFrame:
@@ -95,4 +105,4 @@ def message_status(envelopes: DataFrame, kind: EventKind) -> DataFrame:
         "publish_time",
         F.coalesce(F.col("reason"), F.lit("valid")).alias("status"),
         F.col(kind.id_field).alias("event_id"),
-    ).dropDuplicates(["message_id"])
+    ).distinct()

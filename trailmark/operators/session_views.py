@@ -99,8 +99,9 @@ def checkout_only_sessions(events: DataFrame, spec: SessionSpec = SessionSpec())
     """
     keys = [*spec.keys, "session_start"]
     members = sessionize(events, spec).filter(_is("checkout"))
+    # Retries repeat a checkout's body, so (session, id, amount) rows of one checkout are equal.
     amounts = (members.select(*keys, "event_id", "amount")
-               .dropDuplicates([*keys, "event_id"])
+               .distinct()
                .groupBy(*keys).agg(F.sum("amount").alias("amount")))
     s = session_summary(events, spec).filter((F.col("click_count") == 0) & (F.col("checkout_count") > 0))
     return s.join(amounts, keys, "left").select(
