@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from trailmark.operators import approx, graphs
 from trailmark.operators import attribution as attr
 from trailmark.operators import dimensions as dims
+from trailmark.operators import models
 from trailmark.operators import reports
 from trailmark.operators import session_views as sv
 from trailmark.operators.events import first_copies, load_events
@@ -552,3 +553,26 @@ def product_transition_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """PageRank of products over the click transition graph."""
     edges = reports.product_transition_counts(_first_clicks(spark, base_dir))
     return graphs.pagerank(edges, "from_product", "to_product", "transitions")
+
+
+# ---- models --------------------------------------------------------------------------------
+
+def user_behavior_clusters(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """One behaviour cluster per user from click and checkout activity."""
+    events = load_events(spark, base_dir, extras=("amount", "user_agent"))
+    features = models.user_activity(events, sv.session_summary(events))
+    return models.behaviour_clusters(features, k)
+
+
+def session_conversion_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conversion probability of the last week's sessions from their first click."""
+    extras = ("url", "user_agent", "price", "publish_time")
+    sessions = sv.session_summary(load_events(spark, base_dir, extras=extras[:3]), extras=extras)
+    return models.conversion_model(models.first_click_features(sessions))
+
+
+def product_recommendations(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
+    """Products each user is most likely to click or buy next, with catalog names."""
+    recs = models.recommend_products(load_events(spark, base_dir), top)
+    return recs.join(read_products(spark, base_dir).select("product_id", F.col("name").alias("product_name")),
+                     "product_id", "left").select("user_id", "rank", "product_id", "product_name", "score")
