@@ -108,3 +108,52 @@ def test_hot_key_sessions_match_sorted_scan(spark):
         want[r["event_id"]] = start
         prev = (key, r["publish_time"])
     assert got == want
+
+
+def _parsed(spark, spec: str, kind: str):
+    rows = []
+    for i, token in enumerate(spec.split()):
+        k, num, at, payload, user, product = TOKEN.match(token).groups()
+        published = BASE + timedelta(seconds=float(at))
+        occurred = BASE + timedelta(seconds=float(payload if payload is not None else at))
+        rows.append((f"{token}#{i}", published, f"{k}{num}", user or "1", product or "p",
+                     occurred.strftime("%Y-%m-%d %H:%M:%S.%f")[:-3]))
+    return spark.createDataFrame(rows, f"message_id string, publish_time timestamp, {kind}_id string, "
+                                       "user_id string, product_id string, datetime_occured string")
+
+
+LOOKBACK_CASES = [
+    ("both ends included", "c1@0 c2@3600", "k1@3600", {"k1": ("c1", 3600000)}),
+    ("one microsecond too early", "c1@0", "k1@3600.000001", {}),
+    ("earliest payload wins", "c1@100~50 c2@200~10", "k1@300", {"k1": ("c2", 100000)}),
+    ("click after checkout ignored", "c1@400", "k1@300", {}),
+    ("other key ignored", "c1@100/2/p", "k1@300", {}),
+    ("retry keeps earliest copy", "c1@100 c2@3000", "k1@3650 k1@9000", {"k1": ("c1", 3550000)}),
+]
+
+
+@pytest.mark.parametrize("name,clicks,checkouts,expected", LOOKBACK_CASES, ids=[c[0] for c in LOOKBACK_CASES])
+@pytest.mark.parametrize("pieces", [1, 60])
+def test_lookback_cases(spark, name, clicks, checkouts, expected, pieces):
+    got = attr.lookback_attribution(_parsed(spark, clicks, "click"), _parsed(spark, checkouts, "checkout"),
+                                    pieces=pieces).collect()
+    assert {r["checkout_id"]: (r["click_id"], r["lag_ms"]) for r in got} == expected
+
+
+@pytest.mark.parametrize("pieces", [1, 4, 60])
+def test_lookback_hot_key_matches_brute_force(spark, pieces):
+    import random
+
+    rnd = random.Random(pieces)
+    clicks = " ".join(f"c{i}@{rnd.uniform(0, 30000):.6f}~{rnd.uniform(0, 30000):.3f}" for i in range(400))
+    checkouts = " ".join(f"k{i}@{rnd.uniform(0, 30000):.6f}" for i in range(150))
+    c, k = _parsed(spark, clicks, "click"), _parsed(spark, checkouts, "checkout")
+    got = {r["checkout_id"]: r["click_id"] for r in attr.lookback_attribution(c, k, pieces=pieces).collect()}
+    cl = c.collect()
+    want = {}
+    for ck in k.collect():
+        t = ck["publish_time"]
+        cands = [x for x in cl if t - timedelta(seconds=3600) <= x["publish_time"] <= t]
+        if cands:
+            want[ck["checkout_id"]] = min(cands, key=lambda x: (x["datetime_occured"], x["click_id"]))["click_id"]
+    assert got == want

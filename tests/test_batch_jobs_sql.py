@@ -70,3 +70,27 @@ def test_job_matches_sql(spark, name, tables):
     job, statement = CASES[name]
     base = data_dir(tables)
     assert_same_rows(job(spark, base), base, statement)
+
+
+OPERATOR_CASES = {
+    "click_source": (jobs.click_source, sql.CLICK_SOURCE),
+    "checkout_source": (jobs.checkout_source, sql.CHECKOUT_SOURCE),
+    "user_dimension_scan": (jobs.user_dimension_scan, sql.USER_DIMENSION_SCAN),
+    "decode_messages": (jobs.decode_messages, sql.DECODE_MESSAGES),
+    "valid_events": (jobs.valid_events, sql.PARSE_EVENTS),
+    "keyed_event_counts": (jobs.keyed_event_counts, sql.KEY_BY_USER_PRODUCT),
+    "sessions_with_checkout": (jobs.sessions_with_checkout, sql.FILTER_HAS_CHECKOUT),
+    "sessions_with_click": (jobs.sessions_with_click, sql.FILTER_HAS_CLICK),
+    "session_first_clicks": (jobs.session_first_clicks, sql.FIRST_CLICK),
+    "session_first_checkouts": (jobs.session_first_checkouts, sql.FIRST_CHECKOUT),
+    "attribution_selection": (jobs.attribution_selection, sql.SELECT_ATTRIBUTION),
+    "first_click_rows": (jobs.first_click_rows, sql.FIRST_CLICK_ATTRIBUTION),
+}
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(OPERATOR_CASES))
+def test_operator_job_matches_sql(spark, name, tables):
+    job, statement = OPERATOR_CASES[name]
+    base = data_dir(tables)
+    assert_same_rows(job(spark, base), base, statement)

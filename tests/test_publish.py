@@ -41,3 +41,12 @@ def test_publish_keeps_nulls_as_json_null(spark):
     bodies = [bytes(r["value"]).decode() for r in to_messages(clicks, CLICK).collect()]
     assert all('"datetime_occured"' in b for b in bodies)
     assert all(b.count('":') >= len(CLICK.fields) for b in bodies)
+
+
+def test_both_feeds_round_trip(spark):
+    base = data_dir("odd")
+    published = jobs.publish_event_messages(spark, base)
+    for feed, kind, original in (("click", CLICK, jobs.parse_click_events(spark, base)),
+                                 ("checkout", CHECKOUT, jobs.parse_checkout_events(spark, base))):
+        again = parse_events(published.filter(published.feed == feed).drop("feed"), kind)
+        assert normalized(again.collect()) == normalized(original.collect())

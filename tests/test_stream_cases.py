@@ -116,3 +116,26 @@ def test_late_rows_dropped_open_window_kept(spark, mode):
     got = sorted(sum(_panes(spark, table).values(), []))
     assert got == ["k2:c2"]
     assert sa.late_rows_dropped(query) >= 2
+
+
+@pytest.mark.parametrize("n", [5, 300, 2000])
+def test_vector_segments_equal_row_loop(n):
+    import random
+
+    import pandas as pd
+
+    rnd = random.Random(n)
+    rows, t = [], 0
+    for _ in range(n):
+        t += rnd.choice([0, 1, 5, 3_599_999_999, 3_600_000_000, 9_000_000_000])
+        rows.append(("click" if rnd.random() < 0.6 else "checkout", f"e{rnd.randint(0, 50)}",
+                     f"2024-01-01 00:00:{rnd.randint(10, 59)}.000", t))
+    pdf = pd.DataFrame(rows, columns=["event_type", "event_id", "datetime_occured", "publish_micros"])
+    pdf = pdf.sample(frac=1, random_state=1)
+    gap = 3_600_000_000
+    one_per_row = []
+    for kind, eid, tt, pt in pdf.itertuples(index=False):
+        c = kind == "click"
+        one_per_row.append([pt, pt + gap, tt if c else None, eid if c else None, None if c else tt,
+                            None if c else eid, True])
+    assert sa._merge_sessions(one_per_row, gap)[0] == sa._merge_sessions(sa._segments(pdf, gap), gap)[0]

@@ -207,36 +207,75 @@ def time_decay_weights(touches: DataFrame, half_life_seconds: float = 1800.0) ->
 
 
 def lookback_attribution(clicks: DataFrame, checkouts: DataFrame, lookback_seconds: float = 3600.0,
-                         keys: tuple[str, ...] = ("user_id", "product_id")) -> DataFrame:
+                         keys: tuple[str, ...] = ("user_id", "product_id"), pieces: int = 60) -> DataFrame:
     """Each distinct checkout paired with the earliest click published within the lookback before it.
 
     ``clicks`` and ``checkouts`` are parsed events; checkouts are taken at
-    their earliest-published copy.  The range condition is joined through
-    time buckets of the lookback length: a checkout in bucket b can only see
-    clicks of buckets b-1 and b, so each key's events meet only their
-    neighbours in time instead of every event of the key.
+    their earliest-published copy.  Candidates lie in ``[T - L, T]`` (both
+    ends) for a checkout published at ``T``.  No click is ever paired with a
+    checkout: time is cut into blocks of ``L / pieces``, so the range is the
+    tail of one block, ``pieces - 1`` whole blocks and the head of another.
+
+    * whole blocks: the minimum per (key, block), then a range-framed window
+      over each key's block table gives the minimum over the ``pieces - 1``
+      blocks before the checkout's block;
+    * the head: a running minimum over the checkout's own block, in time order;
+    * the tail: a running minimum over the block ``pieces`` blocks earlier,
+      in reverse time order, from ``T - L`` on.
+
+    Each part touches a click a fixed number of times, so a busy key costs
+    time linear in its events and is spread over its blocks.
     """
     look = int(round(lookback_seconds * 1_000_000))
+    if look % pieces:
+        pieces = 1
+    size = look // pieces
 
-    def bucket(ts: Column) -> Column:
-        micros = F.unix_micros(ts)
-        return ((micros - F.pmod(micros, F.lit(look))) / F.lit(look)).cast("long")
+    def block(ts_micros: Column) -> Column:
+        return ((ts_micros - F.pmod(ts_micros, F.lit(size))) / F.lit(size)).cast("long")
 
     k = (checkouts.groupBy("checkout_id")
          .agg(F.min(F.struct("publish_time", "message_id", *keys, "datetime_occured")).alias("_r"))
          .select("checkout_id", "_r.*")
-         .withColumn("_bucket", bucket(F.col("publish_time"))))
-    c = (clicks.select(*keys, F.col("publish_time").alias("click_pt"), "click_id",
-                       F.col("datetime_occured").alias("click_t"))
-         .withColumn("_b0", bucket(F.col("click_pt")))
-         .withColumn("_bucket", F.explode(F.array(F.col("_b0"), F.col("_b0") + 1)))
-         .drop("_b0"))
-    lo = F.timestamp_micros(F.unix_micros(F.col("publish_time")) - F.lit(look))
-    matched = (k.join(c, [*keys, "_bucket"], "inner")
-               .filter((F.col("click_pt") >= lo) & (F.col("click_pt") <= F.col("publish_time"))))
-    best = matched.groupBy("checkout_id", *keys, "publish_time", "datetime_occured").agg(
-        F.min(F.struct("click_t", "click_id", "click_pt")).alias("_c"))
+         .withColumn("_at", F.unix_micros("publish_time"))
+         .withColumn("_block", block(F.col("_at"))))
+    c = clicks.select(*keys, F.unix_micros("publish_time").alias("_at"),
+                      F.struct(F.col("datetime_occured").alias("t"), F.col("click_id").alias("id"),
+                               F.unix_micros("publish_time").alias("pt")).alias("_c"))
+    c = c.withColumn("_block", block(F.col("_at")))
+    probe_cols = [*keys, "_block", "_at", "checkout_id"]
+
+    def running(frame: DataFrame, descending: bool) -> DataFrame:
+        order = [F.col("_at").desc(), F.col("_side")] if descending else [F.col("_at"), F.col("_side")]
+        w = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return frame.withColumn("_best", F.min("_c").over(w)).filter(F.col("_side") == 1)
+
+    none = F.lit(None).cast(c.schema["_c"].dataType)
+    clicks_side = c.select(*keys, "_block", "_at", F.lit(None).cast("string").alias("checkout_id"), "_c",
+                           F.lit(0).alias("_side"))
+    head_probes = k.select(*probe_cols, none.alias("_c"), F.lit(1).alias("_side"))
+    head = running(clicks_side.unionByName(head_probes), descending=False).select(
+        "checkout_id", F.col("_best").alias("_head"))
+    tail_probes = k.select(*keys, (F.col("_block") - pieces).alias("_block"),
+                           (F.col("_at") - look).alias("_at"), "checkout_id", none.alias("_c"),
+                           F.lit(1).alias("_side"))
+    tail = running(clicks_side.unionByName(tail_probes), descending=True).select(
+        "checkout_id", F.col("_best").alias("_tail"))
+    if pieces > 1:
+        per_block = c.groupBy(*keys, "_block").agg(F.min("_c").alias("_c"))
+        block_probes = k.select(*keys, "_block", "checkout_id", none.alias("_c"))
+        table = per_block.select(*keys, "_block", F.lit(None).cast("string").alias("checkout_id"), "_c")
+        between = Window.partitionBy(*keys).orderBy("_block").rangeBetween(-(pieces - 1), -1)
+        middle = (table.unionByName(block_probes)
+                  .withColumn("_best", F.min("_c").over(between))
+                  .filter(F.col("checkout_id").isNotNull())
+                  .select("checkout_id", F.col("_best").alias("_mid")))
+    else:
+        middle = k.select("checkout_id", none.alias("_mid"))
+    best = (k.join(head, "checkout_id", "left").join(middle, "checkout_id", "left").join(tail, "checkout_id", "left")
+            .withColumn("_choice", F.least("_head", "_mid", "_tail"))
+            .filter(F.col("_choice").isNotNull()))
     return best.select(
-        "checkout_id", F.col("_c.click_id").alias("click_id"), *keys,
-        F.col("datetime_occured").alias("checkout_time"), F.col("_c.click_t").alias("click_time"),
-        millis_between(F.col("publish_time"), F.col("_c.click_pt")).alias("lag_ms"))
+        "checkout_id", F.col("_choice.id").alias("click_id"), *keys,
+        F.col("datetime_occured").alias("checkout_time"), F.col("_choice.t").alias("click_time"),
+        millis_between(F.col("publish_time"), F.timestamp_micros(F.col("_choice.pt"))).alias("lag_ms"))

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+
+from trailmark.functions.timeparts import epoch_day
+from trailmark.operators.sequences import last_seen, with_neighbours
 
 
 def upsert_snapshot(base: DataFrame, changes: DataFrame, key: str, fields: tuple[str, ...],
@@ -42,8 +44,10 @@ def name_history(profiles: DataFrame, changes: DataFrame, key: str = "user_id",
     """Slowly changing rows ``(key, valid_from, name, valid_to, is_current)``.
 
     Versions are the profile row (``valid_from`` NULL) and each distinct
-    change that supplies a name.  A version repeating the previous name is
-    merged into it.
+    change that supplies a name, ordered by ``valid_from`` then change id.
+    A version repeating the previous name is merged into it.  Neighbouring
+    versions are found per UTC day with a carry between days, so a key with
+    many changes is not ordered in a single task.
     """
     base = profiles.select(key, F.lit(None).cast("timestamp").alias("valid_from"),
                            F.lit(None).cast("long").alias("_order"), F.col(field))
@@ -52,14 +56,14 @@ def name_history(profiles: DataFrame, changes: DataFrame, key: str = "user_id",
                         F.col(field))
                 .distinct())
     versions = base.unionByName(supplied)
-    order = Window.partitionBy(key).orderBy(F.col("valid_from").asc_nulls_first(), F.col("_order").asc_nulls_first())
-    prev = F.lag(field).over(order)
-    first = F.row_number().over(order) == 1
-    kept = (versions.withColumn("_keep", first | ~prev.eqNullSafe(F.col(field)))
-            .filter("_keep"))
-    nxt = F.lead("valid_from").over(order)
-    is_last = F.lead(F.lit(1)).over(order).isNull()
-    return kept.select(key, "valid_from", F.col(field), nxt.alias("valid_to"), is_last.alias("is_current"))
+    day = epoch_day(F.col("valid_from"))
+    order = [F.col("valid_from"), F.col("_order")]
+    with_prev = with_neighbours(versions, key, day, order, [field], "prev")
+    kept = with_prev.filter(~F.col("_prev_exists") | ~F.col(f"_prev_{field}").eqNullSafe(F.col(field)))
+    kept = kept.select(key, "valid_from", "_order", field)
+    with_next = with_neighbours(kept, key, day, order, ["valid_from"], "next")
+    return with_next.select(key, "valid_from", F.col(field), F.col("_next_valid_from").alias("valid_to"),
+                            (~F.col("_next_exists")).alias("is_current"))
 
 
 def name_as_of(rows: DataFrame, profiles: DataFrame, changes: DataFrame, time_col: str,
@@ -68,8 +72,10 @@ def name_as_of(rows: DataFrame, profiles: DataFrame, changes: DataFrame, time_co
 
     The value is the latest change supplying it at or before the time, else
     the profile value.  It is an as-of join written as a union ordered per
-    key: each row takes the last change seen before it, so a key with many
-    changes and many rows costs a sort, not a product of the two.
+    key: each row takes the last change seen before it (changes sort before
+    rows at the same instant).  The ordering runs per UTC day with a carry
+    between days, so neither a busy key nor a product of rows and changes
+    ever lands in one task.
     """
     probe_cols = rows.columns
     probes = rows.select(
@@ -77,13 +83,11 @@ def name_as_of(rows: DataFrame, profiles: DataFrame, changes: DataFrame, time_co
         F.lit(1).alias("_side"), F.lit(None).cast("long").alias("_order"),
         F.lit(None).cast("string").alias("_v"))
     updates = (changes.filter(F.col(field).isNotNull())
-               .select(F.lit(None).alias("_row"), F.col(key).alias("_k"), F.col("changed_at").alias("_t"),
-                       F.lit(0).alias("_side"), F.col("change_id").alias("_order"), F.col(field).alias("_v")))
-    updates = updates.withColumn("_row", F.lit(None).cast(probes.schema["_row"].dataType))
-    ordered = Window.partitionBy("_k").orderBy("_t", "_side", "_order").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    seen = (probes.unionByName(updates)
-            .withColumn("_asof", F.last("_v", ignorenulls=True).over(ordered))
-            .filter(F.col("_side") == 1))
+               .select(F.lit(None).cast(probes.schema["_row"].dataType).alias("_row"), F.col(key).alias("_k"),
+                       F.col("changed_at").alias("_t"), F.lit(0).alias("_side"),
+                       F.col("change_id").alias("_order"), F.col(field).alias("_v")))
+    both = probes.unionByName(updates)
+    seen = last_seen(both, "_k", epoch_day(F.col("_t")), [F.col("_t"), F.col("_side"), F.col("_order")],
+                     "_v", "_asof").filter(F.col("_side") == 1)
     with_base = seen.join(profiles.select(F.col(key).alias("_k"), F.col(field).alias("_base")), "_k", "left")
     return with_base.select("_row.*", F.coalesce(F.col("_asof"), F.col("_base")).alias(field))

@@ -535,3 +535,35 @@ FROM checkouts k JOIN clicks c ON c.user_id = k.user_id AND c.product_id = k.pro
  AND c.publish_time BETWEEN k.publish_time - INTERVAL 3600 SECOND AND k.publish_time"""
 
 STREAM_USER_DIMENSION_UPSERTS = UPSERT_USER_DIMENSION
+
+CLICK_SOURCE = "SELECT message_id, publish_time, value FROM click_feed"
+
+CHECKOUT_SOURCE = "SELECT message_id, publish_time, value FROM checkout_feed"
+
+USER_DIMENSION_SCAN = "SELECT user_id, user_name FROM user_profiles"
+
+DECODE_MESSAGES = """
+SELECT DISTINCT 'click' AS feed, message_id, publish_time, try(decode(value)) AS text FROM click_feed
+UNION ALL
+SELECT DISTINCT 'checkout', message_id, publish_time, try(decode(value)) FROM checkout_feed"""
+
+PARSE_EVENTS = EVENTS + """
+SELECT event_type, message_id, event_id, user_id, product_id, publish_time, datetime_occured FROM events"""
+
+KEY_BY_USER_PRODUCT = EVENTS + """
+SELECT user_id, product_id, count(*) FILTER (WHERE event_type = 'click') AS clicks,
+       count(*) FILTER (WHERE event_type = 'checkout') AS checkouts
+FROM events GROUP BY user_id, product_id"""
+
+FILTER_HAS_CHECKOUT = f"SELECT * FROM ({USER_PRODUCT_SESSIONS}) WHERE len(checkout_ids) > 0"
+
+FILTER_HAS_CLICK = f"SELECT * FROM ({USER_PRODUCT_SESSIONS}) WHERE len(click_ids) > 0"
+
+FIRST_CLICK = f"""SELECT user_id, product_id, session_start, first_click_id, first_click_time
+FROM ({SESSION_FIRST_EVENTS}) WHERE first_click_id IS NOT NULL"""
+
+FIRST_CHECKOUT = f"""SELECT user_id, product_id, session_start, first_checkout_id, first_checkout_time
+FROM ({SESSION_FIRST_EVENTS}) WHERE first_checkout_id IS NOT NULL"""
+
+SELECT_ATTRIBUTION = EVENTS + """
+SELECT checkout_id, click_id, user_id, checkout_time, click_time FROM attributed"""

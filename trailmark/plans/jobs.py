@@ -576,3 +576,82 @@ def product_recommendations(spark: SparkSession, base_dir: str, top: int = 10) -
     recs = models.recommend_products(load_events(spark, base_dir), top)
     return recs.join(read_products(spark, base_dir).select("product_id", F.col("name").alias("product_name")),
                      "product_id", "left").select("user_id", "rank", "product_id", "product_name", "score")
+
+
+# ---- single operators over the whole tables ------------------------------------------------
+
+def click_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The click feed's raw envelopes, copies included."""
+    return read_envelopes(spark, base_dir, "click")
+
+
+def checkout_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The checkout feed's raw envelopes, copies included."""
+    return read_envelopes(spark, base_dir, "checkout")
+
+
+def user_dimension_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The user dimension as the jobs read it: ``user_id, user_name``."""
+    return read_users(spark, base_dir)
+
+
+def decode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each message of both feeds as text; NULL where the bytes are not UTF-8."""
+    out = None
+    for feed in ("click", "checkout"):
+        env = read_envelopes(spark, base_dir, feed)
+        text = F.when(F.is_valid_utf8(F.col("value").cast("string")), F.col("value").cast("string"))
+        part = env.select(F.lit(feed).alias("feed"), "message_id", "publish_time", text.alias("text")).distinct()
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def valid_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid clicks and checkouts in one event layout, one row per message."""
+    return load_events(spark, base_dir)
+
+
+def keyed_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events keyed by the (user_id, product_id) pair: click and checkout messages per key."""
+    return load_events(spark, base_dir).groupBy("user_id", "product_id").agg(
+        F.count(F.when(F.col("event_type") == "click", True)).alias("clicks"),
+        F.count(F.when(F.col("event_type") == "checkout", True)).alias("checkouts"))
+
+
+def sessions_with_checkout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Co-grouped sessions holding at least one checkout."""
+    return sv.session_cogroup(load_events(spark, base_dir)).filter(F.size("checkout_ids") > 0)
+
+
+def sessions_with_click(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Co-grouped sessions holding at least one click."""
+    return sv.session_cogroup(load_events(spark, base_dir)).filter(F.size("click_ids") > 0)
+
+
+def session_first_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The earliest click of every session that has one."""
+    return (sv.session_first_events(load_events(spark, base_dir, distinct=False))
+            .filter(F.col("first_click_id").isNotNull())
+            .select("user_id", "product_id", "session_start", "first_click_id", "first_click_time"))
+
+
+def session_first_checkouts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The earliest checkout of every session that has one."""
+    return (sv.session_first_events(load_events(spark, base_dir, distinct=False))
+            .filter(F.col("first_checkout_id").isNotNull())
+            .select("user_id", "product_id", "session_start", "first_checkout_id", "first_checkout_time"))
+
+
+def attribution_selection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The attribution pair of every attributed session, before the user lookup."""
+    firsts = attr.first_click_sessions(load_events(spark, base_dir, distinct=False))
+    return attr.attribution_rows(firsts, "first_checkout", "first_click")
+
+
+def publish_event_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid events of both feeds re-encoded as JSON messages, written in publish-time order."""
+    path = new_work_dir(spark, "event-messages")
+    for feed, kind in (("click", CLICK), ("checkout", CHECKOUT)):
+        parsed = parse_events(read_envelopes(spark, base_dir, feed), kind)
+        write_messages(to_messages(parsed, kind), f"{path}/feed={feed}")
+    return spark.read.parquet(path).select("feed", "message_id", "publish_time", "value")
