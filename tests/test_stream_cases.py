@@ -118,24 +118,45 @@ def test_late_rows_dropped_open_window_kept(spark, mode):
     assert sa.late_rows_dropped(query) >= 2
 
 
-@pytest.mark.parametrize("n", [5, 300, 2000])
-def test_vector_segments_equal_row_loop(n):
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_bucket_step_matches_resessionizing_everything(seed):
     import random
 
     import pandas as pd
 
-    rnd = random.Random(n)
-    rows, t = [], 0
-    for _ in range(n):
-        t += rnd.choice([0, 1, 5, 3_599_999_999, 3_600_000_000, 9_000_000_000])
-        rows.append(("click" if rnd.random() < 0.6 else "checkout", f"e{rnd.randint(0, 50)}",
-                     f"2024-01-01 00:00:{rnd.randint(10, 59)}.000", t))
-    pdf = pd.DataFrame(rows, columns=["event_type", "event_id", "datetime_occured", "publish_micros"])
-    pdf = pdf.sample(frac=1, random_state=1)
+    rnd = random.Random(seed)
     gap = 3_600_000_000
-    one_per_row = []
-    for kind, eid, tt, pt in pdf.itertuples(index=False):
-        c = kind == "click"
-        one_per_row.append([pt, pt + gap, tt if c else None, eid if c else None, None if c else tt,
-                            None if c else eid, True])
-    assert sa._merge_sessions(one_per_row, gap)[0] == sa._merge_sessions(sa._segments(pdf, gap), gap)[0]
+    keys = [("1", "p"), ("1", "q"), ("2", "p"), ("7", "hot")]
+    batches = []
+    for _ in range(5):
+        rows = []
+        for _ in range(rnd.randint(0, 60)):
+            user, product = rnd.choice(keys)
+            rows.append((user, product, rnd.choice(["click", "checkout"]), f"e{rnd.randint(0, 999)}",
+                         f"2024-01-01 00:{rnd.randint(10, 59)}:00.000", rnd.randint(0, 40) * 900_000_000))
+        batches.append(pd.DataFrame(rows, columns=["user_id", "product_id", "event_type", "event_id",
+                                                   "datetime_occured", "publish_micros"]))
+    stored = pd.DataFrame({f: [] for f in sa.SESSION_FIELDS})
+    stored[["start", "end"]] = stored[["start", "end"]].astype("int64")
+    seen = []
+    for b, new in enumerate(batches):
+        panes, stored = sa.advance_sessions(stored, new, gap, -(2 ** 62))
+        seen.extend((b, r) for r in new.itertuples(index=False))
+        want = set()
+        for key in keys:
+            rows = sorted((r for _, r in seen if (r.user_id, r.product_id) == key), key=lambda r: r.publish_micros)
+            sessions, last = [], None
+            for r in rows:
+                if last is None or r.publish_micros - last >= gap:
+                    sessions.append([])
+                sessions[-1].append(r)
+                last = r.publish_micros
+            for members in sessions:
+                if not any(m in set(new.itertuples(index=False)) for m in members):
+                    continue
+                clicks = [(m.datetime_occured, m.event_id) for m in members if m.event_type == "click"]
+                checkouts = [(m.datetime_occured, m.event_id) for m in members if m.event_type == "checkout"]
+                if clicks and checkouts:
+                    want.add((min(checkouts)[1], min(clicks)[1], key[0]))
+        got = {(r.checkout_id, r.click_id, r.user_id) for r in panes.itertuples(index=False)}
+        assert got == want, b
