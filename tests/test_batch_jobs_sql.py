@@ -85,6 +85,7 @@ OPERATOR_CASES = {
     "session_first_checkouts": (jobs.session_first_checkouts, sql.FIRST_CHECKOUT),
     "attribution_selection": (jobs.attribution_selection, sql.SELECT_ATTRIBUTION),
     "first_click_rows": (jobs.first_click_rows, sql.FIRST_CLICK_ATTRIBUTION),
+    "attribution_gap_sensitivity": (jobs.attribution_gap_sensitivity, sql.ATTRIBUTION_GAP_SENSITIVITY),
 }
 
 

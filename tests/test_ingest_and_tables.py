@@ -18,7 +18,7 @@ from trailmark.operators.parse import annotate_messages, parse_events, reject_me
 from trailmark.schemas import CHECKOUT, CLICK
 from trailmark.sinks.attribution_table import (MissingTableError, append_attributions, create_attribution_table,
                                                table_properties)
-from trailmark.streaming.ingest import start_ingest_stream
+from trailmark.streaming.ingest import await_all, start_ingest_stream
 
 T0 = datetime(2024, 3, 4, 12, tzinfo=timezone.utc)
 GOOD = {"click_id": "c1", "user_id": 7, "product_id": "p", "datetime_occured": "2024-03-04 12:00:00.000"}
@@ -126,17 +126,16 @@ def _feed_files(root: str, batches: list[list[tuple[str, bytes]]]) -> str:
     return folder
 
 
-def test_ingest_stream_restart_repeats_nothing(spark):
+@pytest.mark.parametrize("dedup", ["state", "table"])
+def test_ingest_stream_restart_repeats_nothing(spark, dedup):
     root = tempfile.mkdtemp(prefix="run-ingest-", dir="/tmp")
     good = json.dumps(GOOD).encode()
     other = json.dumps({**GOOD, "click_id": "c2"}).encode()
     feed = _feed_files(root, [[("m1", good), ("m1", good), ("bad", b"{x")]])
 
     def run():
-        q = start_ingest_stream(spark, feed, CLICK, f"{root}/events", f"{root}/quarantine", f"{root}/ck",
-                                max_files_per_trigger=1)
-        q.awaitTermination()
-        assert q.exception() is None
+        await_all(start_ingest_stream(spark, feed, CLICK, f"{root}/events", f"{root}/quarantine", f"{root}/ck",
+                                      dedup=dedup, max_files_per_trigger=1))
 
     run()
     # A redelivery of m1 in a later batch and a new message m2.
@@ -153,7 +152,19 @@ def test_ingest_stream_restart_repeats_nothing(spark):
 def test_ingest_strict_stream_fails(spark):
     root = tempfile.mkdtemp(prefix="run-strict-", dir="/tmp")
     feed = _feed_files(root, [[("m1", json.dumps(GOOD).encode()), ("bad", b"\xff")]])
-    q = start_ingest_stream(spark, feed, CHECKOUT, f"{root}/events", f"{root}/quarantine", f"{root}/ck",
-                            strict=True)
     with pytest.raises(Exception):
-        q.awaitTermination()
+        await_all(start_ingest_stream(spark, feed, CHECKOUT, f"{root}/events", f"{root}/quarantine",
+                                      f"{root}/ck", strict=True))
+
+
+def test_kafka_records_map_to_envelopes(spark):
+    from trailmark.streaming.sources import kafka_envelopes
+
+    # Made-up records in the Kafka source's column layout.
+    records = spark.createDataFrame(
+        [("clicks", 3, 41, T0, json.dumps(GOOD).encode()), ("clicks", 3, 41, T0, json.dumps(GOOD).encode())],
+        "topic string, partition int, offset long, timestamp timestamp, value binary")
+    env = kafka_envelopes(records)
+    assert env.columns == ["message_id", "publish_time", "value"]
+    rows = parse_events(env, CLICK).collect()
+    assert [(r["message_id"], r["click_id"]) for r in rows] == [("clicks:3:41", "c1")]

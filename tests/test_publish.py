@@ -50,3 +50,22 @@ def test_both_feeds_round_trip(spark):
                                  ("checkout", CHECKOUT, jobs.parse_checkout_events(spark, base))):
         again = parse_events(published.filter(published.feed == feed).drop("feed"), kind)
         assert normalized(again.collect()) == normalized(original.collect())
+
+
+def test_stream_replay_of_ingested_clicks(spark):
+    import tempfile
+
+    from trailmark.sources.tables import table_path
+    from trailmark.streaming.ingest import await_all, start_ingest_stream
+    from trailmark.streaming.publish import start_publish_stream
+
+    base = data_dir("odd")
+    root = tempfile.mkdtemp(prefix="run-replay-", dir="/tmp")
+    await_all(start_ingest_stream(spark, table_path(base, "click_feed"), CLICK, f"{root}/events",
+                                  f"{root}/quarantine", f"{root}/ck-ingest"))
+    replay = start_publish_stream(spark, f"{root}/events", CLICK, f"{root}/messages", f"{root}/ck-publish")
+    replay.awaitTermination()
+    assert replay.exception() is None
+    messages = spark.read.parquet(f"{root}/messages").drop("batch_id")
+    again = parse_events(messages, CLICK)
+    assert normalized(again.collect()) == normalized(jobs.parse_click_events(spark, base).collect())

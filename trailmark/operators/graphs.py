@@ -2,9 +2,11 @@
 
 Each iteration is a join plus an aggregation over the edge table; the
 driver only reads one number per iteration to decide whether to stop.
-Lineage is cut with ``DataFrame.checkpoint`` (the session's shared
-checkpoint folder) every few iterations, so plans stay small and a lost
-executor recomputes at most a few iterations.
+Each iteration reads the previous one's table twice, so its plan would
+double per iteration; lineage is therefore cut with ``DataFrame.checkpoint``
+(the session's shared checkpoint folder) after every iteration.  The
+checkpointed tables are node-sized (products, users), and a lost executor
+recomputes at most one iteration.
 """
 
 from __future__ import annotations
@@ -12,11 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 5
-
-
-def _cut(df: DataFrame, step: int) -> DataFrame:
-    return df.checkpoint() if step % CHECKPOINT_EVERY == 0 else df.cache()
 
 
 def connected_components(memberships: DataFrame, node: str, group: str, order: str) -> DataFrame:
@@ -31,18 +28,15 @@ def connected_components(memberships: DataFrame, node: str, group: str, order: s
     links = memberships.select(node, group).distinct().cache()
     labels = (memberships.select(node, F.struct(F.col(order).alias("o"), F.col(node).alias("n")).alias("label"))
               .groupBy(node).agg(F.min("label").alias("label")))
-    labels = _cut(labels, 0)
-    step = 0
+    labels = labels.checkpoint()
     while True:
-        step += 1
         group_min = links.join(labels, node).groupBy(group).agg(F.min("label").alias("g"))
         spread = links.join(group_min, group).groupBy(node).agg(F.min("g").alias("g"))
         updated = (labels.join(spread, node, "left")
                    .select(node, F.least(F.col("label"), F.coalesce(F.col("g"), F.col("label"))).alias("label"),
                            (F.col("g") < F.col("label")).alias("_moved")))
-        updated = _cut(updated, step)
+        updated = updated.checkpoint()
         moved = updated.filter("_moved").count()
-        labels.unpersist()
         labels = updated.drop("_moved")
         if moved == 0:
             return labels
@@ -64,8 +58,8 @@ def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float =
     nodes = nodes.join(out_weight.select(F.col(src).alias("node"), F.lit(True).alias("_has_out")), "node", "left")
     nodes = nodes.select("node", F.coalesce("_has_out", F.lit(False)).alias("_has_out")).cache()
     n = nodes.count()
-    scores = _cut(nodes.select("node", "_has_out", F.lit(1.0 / n).alias("score")), 0)
-    for step in range(1, max_iterations + 1):
+    scores = nodes.select("node", "_has_out", F.lit(1.0 / n).alias("score")).checkpoint()
+    for _ in range(max_iterations):
         dangling = scores.filter(~F.col("_has_out")).select(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
         incoming = (shares.join(scores.select(F.col("node").alias(src), "score"), src)
                     .groupBy(F.col(dst).alias("node")).agg(F.sum(F.col("score") * F.col("_share")).alias("_in")))
@@ -74,9 +68,8 @@ def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float =
                    .select("node", "_has_out",
                            (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n)))
                            .alias("new_score"), "score"))
-        updated = _cut(updated, step)
+        updated = updated.checkpoint()
         change = updated.select(F.sum(F.abs(F.col("new_score") - F.col("score")))).first()[0]
-        scores.unpersist()
         scores = updated.select("node", "_has_out", F.col("new_score").alias("score"))
         if change < tolerance:
             break

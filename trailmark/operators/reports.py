@@ -18,7 +18,7 @@ from trailmark.functions.timeparts import (floor_time, iso_weekday, millis_betwe
                                            utc_date, utc_hour, utc_week_start)
 from trailmark.operators.attribution import with_user_names
 from trailmark.operators.session_views import session_summary
-from trailmark.operators.sessions import SessionSpec, session_rollup
+from trailmark.operators.sessions import SessionSpec, chunk_rollup, link_chunks, session_rollup
 from trailmark.schemas import ATTRIBUTION_COLUMNS
 
 
@@ -340,3 +340,33 @@ def payload_time_late_events(events: DataFrame, delay_seconds: float = 3600.0,
     return late.select("event_type", "message_id", "event_id", "publish_time", "datetime_occured",
                        F.when(lateness >= 0, F.floor(lateness / 1000)).otherwise(F.ceil(lateness / 1000))
                        .cast("long").alias("lateness_ms"))
+
+
+def gap_sensitivity(events: DataFrame, gaps: tuple[float, ...] = (900, 3600, 14400, 86400),
+                    keys: tuple[str, ...] = ("user_id", "product_id")) -> DataFrame:
+    """Sessions, attributed sessions and attributed revenue for several session gaps.
+
+    ``events`` must carry ``amount``.  Chunks no longer than the smallest gap
+    lie inside one session for every gap, so the events are rolled up into
+    chunks once and only the chunk table is re-linked per gap.
+    """
+    smallest = min(gaps)
+    base = SessionSpec(keys=keys, gap_seconds=smallest)
+    click = F.struct(F.col("datetime_occured").alias("t"), F.col("event_id").alias("id"))
+    checkout = F.struct(F.col("datetime_occured").alias("t"), F.col("event_id").alias("id"), "amount")
+    chunks = chunk_rollup(events, base, F.min(F.when(_is("click"), click)).alias("_c"),
+                          F.min(F.when(_is("checkout"), checkout)).alias("_k"))
+    out = None
+    for gap in gaps:
+        spec = SessionSpec(keys=keys, gap_seconds=gap, chunk_seconds=smallest)
+        sessions = (link_chunks(chunks, spec).groupBy(*keys, "session_start")
+                    .agg(F.min("_c").alias("c"), F.min("_k").alias("k")))
+        attributed = F.col("c").isNotNull() & F.col("k").isNotNull()
+        row = sessions.agg(
+            F.count("*").alias("sessions"),
+            F.count(F.when(attributed, True)).alias("attributed_sessions"),
+            F.sum(F.when(attributed, F.col("k.amount"))).alias("attributed_revenue"),
+            F.count(F.when(attributed & (F.col("c.t") > F.col("k.t")), True)).alias("click_after_checkout"),
+        ).select(F.lit(int(gap)).cast("long").alias("gap_seconds"), "*")
+        out = row if out is None else out.unionByName(row)
+    return out

@@ -567,3 +567,16 @@ FROM ({SESSION_FIRST_EVENTS}) WHERE first_checkout_id IS NOT NULL"""
 
 SELECT_ATTRIBUTION = EVENTS + """
 SELECT checkout_id, click_id, user_id, checkout_time, click_time FROM attributed"""
+
+
+def _gap_row(gap: int) -> str:
+    body = EVENTS.replace("INTERVAL 3600 SECOND", f"INTERVAL {gap} SECOND") + """
+, s AS (SELECT DISTINCT user_id, product_id, session_no FROM members)
+SELECT CAST(%d AS BIGINT) AS gap_seconds, (SELECT count(*) FROM s) AS sessions,
+       count(*) AS attributed_sessions, sum(amount) AS attributed_revenue,
+       count(*) FILTER (WHERE click_time > checkout_time) AS click_after_checkout
+FROM attributed""" % gap
+    return f"SELECT * FROM ({body})"
+
+
+ATTRIBUTION_GAP_SENSITIVITY = "\nUNION ALL\n".join(_gap_row(g) for g in (900, 3600, 14400, 86400))

@@ -28,7 +28,7 @@ from trailmark.sources.tables import (FEED_TABLES, read_envelopes, read_product_
 from trailmark.sinks.event_tables import read_if_present
 from trailmark.streaming import attribution as stream_attr
 from trailmark.streaming import windows as win
-from trailmark.streaming.ingest import start_ingest_stream
+from trailmark.streaming.ingest import await_all, start_ingest_stream
 
 
 # ---- parsing -------------------------------------------------------------------------------
@@ -222,11 +222,8 @@ def publish_click_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 def _ingest(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:
     kind = KINDS[feed]
     work = new_work_dir(spark, f"ingest-{feed}")
-    query = start_ingest_stream(spark, table_path(base_dir, FEED_TABLES[feed]), kind,
-                                f"{work}/events", f"{work}/quarantine", f"{work}/checkpoint")
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
+    await_all(start_ingest_stream(spark, table_path(base_dir, FEED_TABLES[feed]), kind,
+                                  f"{work}/events", f"{work}/quarantine", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/events").select(*kind.parsed_columns, "event_date")
 
 
@@ -655,3 +652,8 @@ def publish_event_messages(spark: SparkSession, base_dir: str) -> DataFrame:
         parsed = parse_events(read_envelopes(spark, base_dir, feed), kind)
         write_messages(to_messages(parsed, kind), f"{path}/feed={feed}")
     return spark.read.parquet(path).select("feed", "message_id", "publish_time", "value")
+
+
+def attribution_gap_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attributed sessions and revenue for session gaps of 15 minutes, 1 hour, 4 hours and 1 day."""
+    return reports.gap_sensitivity(load_events(spark, base_dir, extras=("amount",), distinct=False))

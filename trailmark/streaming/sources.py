@@ -8,6 +8,7 @@ may name a folder of files or a single file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailmark.schemas import ENVELOPE_SCHEMA
 
@@ -27,9 +28,38 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 
 def read_table_stream(spark: SparkSession, path: str, schema: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Any Parquet table as a stream, with an explicit schema."""
+                      max_files_per_trigger: int | None = None, folder: bool = False) -> DataFrame:
+    """Any Parquet table as a stream, with an explicit schema.
+
+    ``folder`` reads a (possibly partitioned) folder by its own path, so
+    partition columns are discovered under it.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(as_glob(path))
+    return reader.parquet(path if folder else as_glob(path))
+
+
+def kafka_envelopes(records: DataFrame) -> DataFrame:
+    """Kafka records as envelopes: the record's topic, partition and offset name the message.
+
+    A record re-read after a consumer restart keeps its offset, so it stays
+    one message; the record timestamp is the publish time.
+    """
+    message_id = F.concat_ws(":", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
+    return records.select(message_id.alias("message_id"), F.col("timestamp").alias("publish_time"), "value")
+
+
+def read_kafka_feed(spark: SparkSession, servers: str, topic: str, options: dict[str, str] | None = None) -> DataFrame:
+    """A feed from a Kafka topic as a stream of envelopes.
+
+    Needs the Spark Kafka connector on the cluster's classpath; it is not
+    installed in this repository's test environment, so this path is
+    untested here.  All streaming operators take the resulting envelopes
+    exactly as they take the file-based ones.
+    """
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic).option("startingOffsets", "earliest"))
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    return kafka_envelopes(reader.load())
