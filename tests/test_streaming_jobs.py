@@ -44,3 +44,36 @@ def test_early_panes_end_with_batch_answer(spark):
     panes = jobs.first_click_attribution_early_panes(spark, base)
     batch = jobs.first_click_rows(spark, base)
     assert normalized(panes.distinct().collect()) == normalized(batch.collect())
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_user_dimension_stream_any_split_and_order(spark, seed):
+    import os
+    import random
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    from trailmark.sources.tables import read_users, table_path
+    from trailmark.streaming.windows import latest_snapshot, start_user_dimension_stream
+
+    base = data_dir("odd")
+    root = tempfile.mkdtemp(prefix="run-dim-", dir="/tmp")
+    table = pq.read_table(table_path(base, "user_changes"))
+    order = list(range(table.num_rows))
+    random.Random(seed).shuffle(order)
+    folder = os.path.join(root, "changes")
+    os.makedirs(folder)
+    cuts = sorted(random.Random(seed + 7).sample(range(1, table.num_rows), 4))
+    for i, (lo, hi) in enumerate(zip([0, *cuts], [*cuts, table.num_rows])):
+        path = os.path.join(folder, f"part-{i}.parquet")
+        pq.write_table(table.take(order[lo:hi]), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    for _ in range(2):  # the second run replays nothing and changes nothing
+        q = start_user_dimension_stream(spark, folder, jobs.USER_CHANGES_SCHEMA, read_users(spark, base),
+                                        f"{root}/snapshots", f"{root}/ck", max_files_per_trigger=1)
+        q.awaitTermination()
+        assert q.exception() is None
+    got = latest_snapshot(spark, f"{root}/snapshots")
+    want = jobs.upsert_user_dimension(spark, base)
+    assert normalized(got.collect()) == normalized(want.collect())

@@ -14,9 +14,6 @@ from trailmark.operators.parse import parse_events
 from trailmark.schemas import CHECKOUT, CLICK, EventKind
 from trailmark.sources.tables import read_envelopes
 
-EVENT_COLUMNS = ("event_type", "message_id", "event_id", "user_id", "product_id", "publish_time",
-                 "datetime_occured")
-
 # Body fields that may ride along with an event, by feed; NULL where a feed lacks one.
 EXTRA_SOURCES = {
     "amount": {"checkout": "total_amount"},

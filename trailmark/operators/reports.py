@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from trailmark.functions.text import device_class, traffic_source, url_category
+from trailmark.functions.text import device_class, traffic_source
 from trailmark.functions.timeparts import (floor_time, iso_weekday, millis_between, payload_instant,
                                            utc_date, utc_hour, utc_week_start)
 from trailmark.operators.attribution import with_user_names
-from trailmark.operators.session_views import session_summary
 from trailmark.operators.sessions import SessionSpec, chunk_rollup, link_chunks, session_rollup
 from trailmark.schemas import ATTRIBUTION_COLUMNS
 

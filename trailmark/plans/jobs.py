@@ -159,17 +159,6 @@ def lookback_interval_attribution(spark: SparkSession, base_dir: str,
     return attr.lookback_attribution(clicks, checkouts, lookback_seconds)
 
 
-def attribution_spec(gap_seconds: float) -> SessionSpec:
-    return SessionSpec(gap_seconds=gap_seconds)
-
-
-def first_click_attribution_rows_gap(spark: SparkSession, base_dir: str, gap_seconds: float) -> DataFrame:
-    """First-click attribution with a custom session gap."""
-    return attr.first_click_attribution(load_events(spark, base_dir, distinct=False),
-                                        read_users(spark, base_dir), attribution_spec(gap_seconds))
-
-
-
 # ---- dimensions ----------------------------------------------------------------------------
 
 def _write_snapshot(spark: SparkSession, snapshot: DataFrame, label: str) -> DataFrame:

@@ -34,7 +34,6 @@ class EventKind:
     texts: tuple[str, ...]
     numbers: tuple[str, ...]
     fields: tuple[str, ...]
-    amount_field: str | None = None
 
     @property
     def parsed_columns(self) -> list[str]:
@@ -66,7 +65,6 @@ CHECKOUT = EventKind(
     numbers=("total_amount",),
     fields=("checkout_id", "user_id", "product_id", "payment_method", "total_amount",
             "shipping_address", "billing_address", "user_agent", "ip_address", "datetime_occured"),
-    amount_field="total_amount",
 )
 
 KINDS = {CLICK.feed: CLICK, CHECKOUT.feed: CHECKOUT}
