@@ -312,27 +312,31 @@ def product_transition_counts(clicks: DataFrame, bucket_chars: int = 16) -> Data
 
 
 def payload_time_late_events(events: DataFrame, delay_seconds: float = 3600.0,
-                             bucket_seconds: int = 60) -> DataFrame:
+                             partitions: int | None = None) -> DataFrame:
     """Events whose payload time trails the highest payload time seen before them by more than the delay.
 
     Arrival order is ``publish_time``, then ``message_id``, then feed
-    (checkout before click).  The running maximum is computed in two levels
-    so no single task orders the whole feed: a maximum per publish-time
-    bucket, a prefix maximum over the (small) bucket table, and a running
-    maximum inside each bucket.
+    (checkout before click); it is a total order, so the running maximum is
+    a parallel prefix scan: the events are range-partitioned on that order
+    (Spark samples the boundaries, so parts are even however bursty the
+    feed), the parts are pinned with a checkpoint, each part's maximum is
+    prefixed over the small table of parts, and a running maximum runs
+    inside each part.
     """
+    order = ["publish_time", "message_id", "_feed_order"]
     e = events.select("event_type", "message_id", "event_id", "publish_time", "datetime_occured",
                       F.unix_micros(payload_instant(F.col("datetime_occured"))).alias("_p"),
-                      F.unix_micros(floor_time(F.col("publish_time"), bucket_seconds)).alias("_bucket"),
                       F.when(_is("checkout"), 0).otherwise(1).alias("_feed_order"))
-    per_bucket = e.groupBy("_bucket").agg(F.max("_p").alias("_bucket_max"))
-    prior = per_bucket.select(
-        "_bucket", F.max("_bucket_max").over(
-            Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
-    arrival = (Window.partitionBy("_bucket").orderBy("publish_time", "message_id", "_feed_order")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    seen = (e.withColumn("_within", F.max("_p").over(arrival))
-            .join(prior, "_bucket", "left")
+    n = partitions or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = (e.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+             .checkpoint())
+    per_part = parts.groupBy("_part").agg(F.max("_p").alias("_part_max"))
+    prior = per_part.select(
+        "_part", F.max("_part_max").over(
+            Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    arrival = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    seen = (parts.withColumn("_within", F.max("_p").over(arrival))
+            .join(prior, "_part", "left")
             .withColumn("_m", F.greatest("_within", "_before")))
     late = seen.filter(F.col("_p") < F.col("_m") - F.lit(int(delay_seconds * 1_000_000)))
     lateness = F.col("_m") - F.col("_p")
