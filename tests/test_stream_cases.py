@@ -160,3 +160,19 @@ def test_bucket_step_matches_resessionizing_everything(seed):
                     want.add((min(checkouts)[1], min(clicks)[1], key[0]))
         got = {(r.checkout_id, r.click_id, r.user_id) for r in panes.itertuples(index=False)}
         assert got == want, b
+
+
+def test_late_events_go_to_side_table(spark):
+    from trailmark.streaming.windows import start_late_event_capture
+
+    root = tempfile.mkdtemp(prefix="run-latecap-", dir="/tmp")
+    batches = ["c801@50000/7/x k802@50000/8/x", "c803@50001/7/x k804@50001/8/x",
+               "c1@9000 k1@9010 c2@49000/2/p k2@49010/2/p"]
+    clicks, checkouts = _write_batches(root, batches)
+    q = start_late_event_capture(spark, clicks, checkouts, f"{root}/late", f"{root}/frontier", f"{root}/ck",
+                                 max_files_per_trigger=1)
+    q.awaitTermination()
+    assert q.exception() is None
+    late = spark.read.parquet(f"{root}/late").collect()
+    assert sorted((r["event_type"], r["event_id"], r["batch_id"]) for r in late) == [
+        ("checkout", "k1", 2), ("click", "c1", 2)]
