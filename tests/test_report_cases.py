@@ -42,3 +42,31 @@ def test_late_events_in_a_burst_match_brute_force(spark, partitions):
             want[(r[0], r[1])] = (best - p) // 1000
         best = p if best is None else max(best, p)
     assert got == want
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 9])
+def test_neighbours_and_last_seen_across_partitions(spark, partitions):
+    from pyspark.sql import functions as F
+
+    from trailmark.operators.sequences import last_seen, with_neighbours
+
+    # Made-up skew: key "hot" holds most rows, so it spans several range partitions.
+    rnd = random.Random(partitions)
+    rows = [(rnd.choice(["hot"] * 8 + ["a", "b", None]), i, rnd.choice([None, f"v{i}"])) for i in range(400)]
+    rows = [(k or "c", i, v) for k, i, v in rows]
+    df = spark.createDataFrame(rows, "k string, i int, v string")
+    prev = {r["i"]: (r["_prev_exists"], r["_prev_v"]) for r in
+            with_neighbours(df, "k", [F.col("i")], ["v"], "prev", partitions).collect()}
+    nxt = {r["i"]: (r["_next_exists"], r["_next_i"]) for r in
+           with_neighbours(df, "k", [F.col("i")], ["i"], "next", partitions).collect()}
+    seen = {r["i"]: r["last_v"] for r in last_seen(df, "k", [F.col("i")], "v", "last_v", partitions).collect()}
+    by_key = {}
+    for k, i, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        by_key.setdefault(k, []).append((i, v))
+    for members in by_key.values():
+        last = None
+        for pos, (i, v) in enumerate(members):
+            assert prev[i] == ((True, members[pos - 1][1]) if pos else (False, None))
+            assert nxt[i] == ((True, members[pos + 1][0]) if pos + 1 < len(members) else (False, None))
+            last = v if v is not None else last
+            assert seen[i] == last

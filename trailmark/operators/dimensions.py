@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmark.functions.timeparts import epoch_day
 from trailmark.operators.sequences import last_seen, with_neighbours
 
 
@@ -46,8 +45,8 @@ def name_history(profiles: DataFrame, changes: DataFrame, key: str = "user_id",
     Versions are the profile row (``valid_from`` NULL) and each distinct
     change that supplies a name, ordered by ``valid_from`` then change id.
     A version repeating the previous name is merged into it.  Neighbouring
-    versions are found per UTC day with a carry between days, so a key with
-    many changes is not ordered in a single task.
+    versions come from ``operators.sequences``, so a key with many changes is
+    spread over balanced range partitions.
     """
     base = profiles.select(key, F.lit(None).cast("timestamp").alias("valid_from"),
                            F.lit(None).cast("long").alias("_order"), F.col(field))
@@ -56,12 +55,11 @@ def name_history(profiles: DataFrame, changes: DataFrame, key: str = "user_id",
                         F.col(field))
                 .distinct())
     versions = base.unionByName(supplied)
-    day = epoch_day(F.col("valid_from"))
     order = [F.col("valid_from"), F.col("_order")]
-    with_prev = with_neighbours(versions, key, day, order, [field], "prev")
+    with_prev = with_neighbours(versions, key, order, [field], "prev")
     kept = with_prev.filter(~F.col("_prev_exists") | ~F.col(f"_prev_{field}").eqNullSafe(F.col(field)))
     kept = kept.select(key, "valid_from", "_order", field)
-    with_next = with_neighbours(kept, key, day, order, ["valid_from"], "next")
+    with_next = with_neighbours(kept, key, order, ["valid_from"], "next")
     return with_next.select(key, "valid_from", F.col(field), F.col("_next_valid_from").alias("valid_to"),
                             (~F.col("_next_exists")).alias("is_current"))
 
@@ -73,9 +71,9 @@ def name_as_of(rows: DataFrame, profiles: DataFrame, changes: DataFrame, time_co
     The value is the latest change supplying it at or before the time, else
     the profile value.  It is an as-of join written as a union ordered per
     key: each row takes the last change seen before it (changes sort before
-    rows at the same instant).  The ordering runs per UTC day with a carry
-    between days, so neither a busy key nor a product of rows and changes
-    ever lands in one task.
+    rows at the same instant).  The ordering runs over balanced range
+    partitions with a carry between them, so neither a busy key nor a
+    product of rows and changes ever lands in one task.
     """
     probe_cols = rows.columns
     probes = rows.select(
@@ -87,7 +85,7 @@ def name_as_of(rows: DataFrame, profiles: DataFrame, changes: DataFrame, time_co
                        F.col("changed_at").alias("_t"), F.lit(0).alias("_side"),
                        F.col("change_id").alias("_order"), F.col(field).alias("_v")))
     both = probes.unionByName(updates)
-    seen = last_seen(both, "_k", epoch_day(F.col("_t")), [F.col("_t"), F.col("_side"), F.col("_order")],
-                     "_v", "_asof").filter(F.col("_side") == 1)
+    seen = last_seen(both, "_k", [F.col("_t"), F.col("_side"), F.col("_order")], "_v", "_asof").filter(
+        F.col("_side") == 1)
     with_base = seen.join(profiles.select(F.col(key).alias("_k"), F.col(field).alias("_base")), "_k", "left")
     return with_base.select("_row.*", F.coalesce(F.col("_asof"), F.col("_base")).alias(field))

@@ -17,6 +17,7 @@ from trailmark.functions.text import device_class, traffic_source
 from trailmark.functions.timeparts import (floor_time, iso_weekday, millis_between, payload_instant,
                                            utc_date, utc_hour, utc_week_start)
 from trailmark.operators.attribution import with_user_names
+from trailmark.operators.sequences import with_neighbours
 from trailmark.operators.sessions import SessionSpec, chunk_rollup, link_chunks, session_rollup
 from trailmark.schemas import ATTRIBUTION_COLUMNS
 
@@ -284,29 +285,18 @@ def product_pair_affinity(checkouts: DataFrame, min_baskets: int = 2) -> DataFra
             .filter(F.col("baskets") >= min_baskets))
 
 
-def product_transition_counts(clicks: DataFrame, bucket_chars: int = 16) -> DataFrame:
+def product_transition_counts(clicks: DataFrame) -> DataFrame:
     """Moves between different products on consecutive clicks of a user.
 
     Clicks (one per click id) are ordered per user by ``datetime_occured``
-    text, then ``click_id``.  To keep a busy user's clicks from being sorted
-    in one task, they are split into buckets by a fixed-length prefix of the
-    time text (which preserves text order): transitions inside a bucket come
-    from a window per (user, bucket), and those across buckets from the
-    last click of one non-empty bucket to the first of the next.
+    text, then ``click_id``; each click's predecessor comes from
+    ``operators.sequences``, so a very busy user is spread over balanced
+    range partitions instead of being ordered in one task.
     """
-    c = clicks.select("user_id", "product_id", "click_id", "datetime_occured",
-                      F.substring("datetime_occured", 1, bucket_chars).alias("_bucket"))
-    within = Window.partitionBy("user_id", "_bucket").orderBy("datetime_occured", "click_id")
-    inner = (c.withColumn("from_product", F.lag("product_id").over(within))
-             .filter(F.col("from_product").isNotNull())
-             .select("user_id", "from_product", F.col("product_id").alias("to_product")))
-    stamp = F.struct("datetime_occured", "click_id", "product_id")
-    ends = c.groupBy("user_id", "_bucket").agg(F.min(stamp).alias("_first"), F.max(stamp).alias("_last"))
-    across = (ends.withColumn("_prev", F.lag("_last").over(Window.partitionBy("user_id").orderBy("_bucket")))
-              .filter(F.col("_prev").isNotNull())
-              .select("user_id", F.col("_prev.product_id").alias("from_product"),
-                      F.col("_first.product_id").alias("to_product")))
-    moves = inner.unionByName(across).filter(F.col("from_product") != F.col("to_product"))
+    c = clicks.select("user_id", "product_id", "click_id", "datetime_occured")
+    ordered = with_neighbours(c, "user_id", [F.col("datetime_occured"), F.col("click_id")], ["product_id"], "prev")
+    moves = (ordered.filter(F.col("_prev_exists") & (F.col("_prev_product_id") != F.col("product_id")))
+             .select("user_id", F.col("_prev_product_id").alias("from_product"), F.col("product_id").alias("to_product")))
     return moves.groupBy("from_product", "to_product").agg(
         F.count("*").alias("transitions"), F.count_distinct("user_id").alias("users"))
 
