@@ -166,8 +166,8 @@ def rfm_user_scores(checkouts: DataFrame) -> DataFrame:
         F.max(utc_date(F.col("publish_time"))).alias("_last_day"), F.count("*").alias("frequency"),
         F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("monetary"))
     # One value for the whole table, evaluated once as a scalar subquery.
-    reference = checkouts.select(F.max(utc_date(F.col("publish_time")))).scalar()
-    return per_user.select("user_id", F.datediff(reference, F.col("_last_day")).cast("int").alias("recency_days"),
+    latest_day = checkouts.select(F.max(utc_date(F.col("publish_time")))).scalar()
+    return per_user.select("user_id", F.datediff(latest_day, F.col("_last_day")).cast("int").alias("recency_days"),
                            "frequency", "monetary")
 
 
