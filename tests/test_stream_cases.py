@@ -176,3 +176,26 @@ def test_late_events_go_to_side_table(spark):
     late = spark.read.parquet(f"{root}/late").collect()
     assert sorted((r["event_type"], r["event_id"], r["batch_id"]) for r in late) == [
         ("checkout", "k1", 2), ("click", "c1", 2)]
+
+
+def test_rename_between_batches_reaches_later_rows_only(spark):
+    root, table = _fresh(spark, "rename")
+    users_path = os.path.join(root, "users")
+    spark.createDataFrame([("1", "ann")], "user_id string, user_name string").write.parquet(users_path)
+    clicks, checkouts = _write_batches(root, ["c1@0 k1@10", "c801@9000/8/x k802@9000/9/x"])
+
+    def loader():
+        # Re-read at every micro-batch, so a rename reaches the batches after it.
+        return spark.read.parquet(users_path)
+
+    q = sa.start_early_attribution(spark, clicks, checkouts, table, loader, os.path.join(root, "ck"),
+                                   watermark_delay="1 day", max_files_per_trigger=1)
+    q.awaitTermination()
+    spark.createDataFrame([("1", "anna")], "user_id string, user_name string").write.mode("overwrite") \
+        .parquet(users_path)
+    _write_batches(root, ["c2@20000 k2@20010"], start_index=2)
+    q = sa.start_early_attribution(spark, clicks, checkouts, table, loader, os.path.join(root, "ck"),
+                                   watermark_delay="1 day", max_files_per_trigger=1)
+    q.awaitTermination()
+    rows = sorted((r["checkout_id"], r["user_name"]) for r in spark.table(table).collect())
+    assert rows == [("k1", "ann"), ("k2", "anna")]
