@@ -77,3 +77,43 @@ def test_user_dimension_stream_any_split_and_order(spark, seed):
     got = latest_snapshot(spark, f"{root}/snapshots")
     want = jobs.upsert_user_dimension(spark, base)
     assert normalized(got.collect()) == normalized(want.collect())
+
+
+def test_windowed_stream_restart_equals_single_pass(spark):
+    import os
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    from trailmark.sources.tables import table_path
+    from trailmark.streaming import windows as win
+
+    feed = pq.read_table(table_path(data_dir("sf0.01"), "click_feed")).sort_by("publish_time")
+    root = tempfile.mkdtemp(prefix="run-winrestart-", dir="/tmp")
+    parts = [feed.slice(i * feed.num_rows // 3, feed.num_rows // 3 + (feed.num_rows % 3 if i == 2 else 0))
+             for i in range(3)]
+
+    def write(folder, pieces, start):
+        os.makedirs(folder, exist_ok=True)
+        for i, piece in enumerate(pieces, start=start):
+            path = os.path.join(folder, f"part-{i}.parquet")
+            pq.write_table(piece, path)
+            os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+    def run(folder, out, checkpoint):
+        counts = win.product_click_counts(win.valid_click_stream(spark, folder, "10 minutes", max_files_per_trigger=1))
+        q = win.write_files(counts, out, checkpoint)
+        q.awaitTermination()
+        assert q.exception() is None
+
+    write(f"{root}/phased", parts[:2], 0)
+    run(f"{root}/phased", f"{root}/out-phased", f"{root}/ck-phased")
+    write(f"{root}/phased", parts[2:], 2)
+    run(f"{root}/phased", f"{root}/out-phased", f"{root}/ck-phased")
+    run(f"{root}/phased", f"{root}/out-phased", f"{root}/ck-phased")
+    write(f"{root}/whole", parts, 0)
+    run(f"{root}/whole", f"{root}/out-whole", f"{root}/ck-whole")
+    phased = spark.read.parquet(f"{root}/out-phased")
+    whole = spark.read.parquet(f"{root}/out-whole")
+    assert phased.count() == phased.distinct().count()
+    assert normalized(phased.collect()) == normalized(whole.collect())
