@@ -7,6 +7,8 @@ session's shared checkpoint folder and return the written result read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ from trailmark.streaming import attribution as stream_attr
 from trailmark.streaming import windows as win
 from trailmark.streaming.ingest import await_all, start_ingest_stream
 
+LOG = logging.getLogger(__name__)
+
 
 # ---- parsing -------------------------------------------------------------------------------
 
@@ -385,6 +389,7 @@ def _stream_attribution(spark: SparkSession, base_dir: str, start) -> DataFrame:
     query.awaitTermination()
     if query.exception():
         raise query.exception()
+    LOG.info("attribution stream into %s dropped %d late rows", table, stream_attr.late_rows_dropped(query))
     return spark.table(table).select(*ATTRIBUTION_COLUMNS)
 
 
