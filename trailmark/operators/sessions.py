@@ -101,8 +101,17 @@ def session_rollup(events: DataFrame, spec: SessionSpec, chunk_aggs: list[Column
 
 
 def sessionize(events: DataFrame, spec: SessionSpec) -> DataFrame:
-    """Every event with its ``session_start`` and ``session_end``."""
+    """Every event with its ``session_start`` and ``session_end``.
+
+    Both reads of the events (the chunk rollup and the join back) start from
+    one DataFrame whose keys and chunk are filtered non-null up front.  The
+    join would otherwise infer those filters on one branch only, the branches
+    would differ, and Spark could not reuse one parse and shuffle for both.
+    """
     with_chunk = events.withColumn("_chunk", chunk_of(spec))
-    sessions = link_chunks(chunk_rollup(events, spec), spec).select(
-        *spec.keys, "_chunk", "session_start", "session_end")
+    for c in (*spec.keys, "_chunk"):
+        with_chunk = with_chunk.filter(F.col(c).isNotNull())
+    t = F.col(spec.time_col)
+    chunks = with_chunk.groupBy(*spec.keys, "_chunk").agg(F.min(t).alias("_first"), F.max(t).alias("_last"))
+    sessions = link_chunks(chunks, spec).select(*spec.keys, "_chunk", "session_start", "session_end")
     return with_chunk.join(sessions, [*spec.keys, "_chunk"], "inner").drop("_chunk")
