@@ -86,6 +86,8 @@ OPERATOR_CASES = {
     "attribution_selection": (jobs.attribution_selection, sql.SELECT_ATTRIBUTION),
     "first_click_rows": (jobs.first_click_rows, sql.FIRST_CLICK_ATTRIBUTION),
     "attribution_gap_sensitivity": (jobs.attribution_gap_sensitivity, sql.ATTRIBUTION_GAP_SENSITIVITY),
+    "checkout_retry_latency": (jobs.checkout_retry_latency, sql.CHECKOUT_RETRY_LATENCY),
+    "session_state_size_forecast": (jobs.session_state_size_forecast, sql.SESSION_STATE_SIZE_FORECAST),
 }
 
 

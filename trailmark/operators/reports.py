@@ -363,3 +363,76 @@ def gap_sensitivity(events: DataFrame, gaps: tuple[float, ...] = (900, 3600, 144
         ).select(F.lit(int(gap)).cast("long").alias("gap_seconds"), "*")
         out = row if out is None else out.unionByName(row)
     return out
+
+
+# ---- sizing the streaming jobs ---------------------------------------------------------------
+
+# Delays within which publisher retries are counted, in seconds: 1 second, 1 minute, 1 hour,
+# 1 day and 2 days (the ingestion stream's default de-duplication delay).
+RETRY_HORIZONS = (("within_1s", 1), ("within_1m", 60), ("within_1h", 3600), ("within_1d", 86400),
+                  ("within_2d", 172800))
+
+
+def retry_latency(status: DataFrame) -> DataFrame:
+    """Per feed and UTC day of first publication: how long after an event's first copy its retries come.
+
+    ``status``: ``message_status`` rows of one or more feeds (one row per
+    message).  A retry is a valid message whose event id was first published
+    under an earlier (publish_time, message_id).  The cumulative counts of
+    retries within each horizon tell which de-duplication delay catches what
+    share of them.  Both groupings shuffle on (feed, event_id) once; the
+    per-event counts are then combined per day with partial aggregation.
+    """
+    valid = status.filter(F.col("status") == "valid").select("feed", "event_id", "message_id", "publish_time")
+    firsts = valid.groupBy("feed", "event_id").agg(F.min(F.struct("publish_time", "message_id")).alias("_first"))
+    delay = F.unix_micros(F.col("publish_time")) - F.unix_micros(F.col("_first.publish_time"))
+    copies = valid.join(firsts, ["feed", "event_id"]).select(
+        "feed", "event_id", utc_date(F.col("_first.publish_time")).alias("day"),
+        F.when(F.col("message_id") != F.col("_first.message_id"), delay).alias("_delay"))
+    per_event = copies.groupBy("feed", "event_id", "day").agg(
+        F.count("_delay").alias("_retries"), F.max("_delay").alias("_max"),
+        *[F.count(F.when(F.col("_delay") <= F.lit(seconds * 1_000_000), True)).alias(name)
+          for name, seconds in RETRY_HORIZONS])
+    return per_event.groupBy("feed", "day").agg(
+        F.count("*").alias("events"),
+        F.count(F.when(F.col("_retries") > 0, True)).alias("retried_events"),
+        F.sum("_retries").alias("retries"),
+        *[F.sum(name).alias(name) for name, _ in RETRY_HORIZONS],
+        (F.max("_max") / F.lit(1000.0)).alias("max_retry_delay_ms"))
+
+
+# Watermark delays to forecast session state for, in seconds: none, 5 minutes, 1 hour, 1 day.
+STATE_DELAYS = (0, 300, 3600, 86400)
+
+
+def session_state_forecast(events: DataFrame, spec: SessionSpec = SessionSpec(),
+                           delays: tuple[int, ...] = STATE_DELAYS, bucket_seconds: int = 3600) -> DataFrame:
+    """Per watermark delay and hour: sessions opened, closed and held in streaming state.
+
+    A session stream keeps a session in state from its first event until the
+    watermark (latest event time minus the delay) passes the session end.  In
+    event time the session therefore occupies state over
+    ``[session_start, session_end + delay)``.  ``open_at_end`` counts the
+    sessions held at the end of the hour and ``peak_open`` is its largest
+    value for the delay; rows exist for hours in which a session opens or
+    closes.  Only the (delay, hour) deltas are shuffled, with partial
+    aggregation, and the running total runs over that table, whose size
+    follows the time span and not the event count.
+    """
+    sessions = session_rollup(events, spec, [], [])
+    per_delay = sessions.select(F.explode(F.array(*[F.lit(int(d)).cast("long") for d in delays])).alias("delay_seconds"),
+                                "session_start", "session_end")
+    closes = F.timestamp_micros(F.unix_micros(F.col("session_end")) + F.col("delay_seconds") * F.lit(1_000_000))
+    mark = F.explode(F.array(
+        F.struct(floor_time(F.col("session_start"), bucket_seconds).alias("hour_start"),
+                 F.lit(1).alias("o"), F.lit(0).alias("c")),
+        F.struct(floor_time(closes, bucket_seconds).alias("hour_start"), F.lit(0).alias("o"), F.lit(1).alias("c"))))
+    deltas = (per_delay.select("delay_seconds", mark.alias("m"))
+              .groupBy("delay_seconds", F.col("m.hour_start").alias("hour_start"))
+              .agg(F.sum("m.o").cast("long").alias("opened"), F.sum("m.c").cast("long").alias("closed")))
+    running = Window.partitionBy("delay_seconds").orderBy("hour_start").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (deltas.withColumn("open_at_end", F.sum(F.col("opened") - F.col("closed")).over(running))
+            .withColumn("peak_open", F.max("open_at_end").over(Window.partitionBy("delay_seconds")))
+            .select(F.col("delay_seconds").cast("long").alias("delay_seconds"), "hour_start", "opened", "closed",
+                    "open_at_end", "peak_open"))

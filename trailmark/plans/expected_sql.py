@@ -580,3 +580,46 @@ FROM attributed""" % gap
 
 
 ATTRIBUTION_GAP_SENSITIVITY = "\nUNION ALL\n".join(_gap_row(g) for g in (900, 3600, 14400, 86400))
+
+CHECKOUT_RETRY_LATENCY = VALID_EVENTS + """
+, valid AS (
+  SELECT 'click' AS feed, message_id, publish_time, click_id AS event_id FROM clicks
+  UNION ALL SELECT 'checkout', message_id, publish_time, checkout_id FROM checkouts
+), ranked AS (
+  SELECT *, first_value(publish_time) OVER w AS first_pt, row_number() OVER w AS rn
+  FROM valid WINDOW w AS (PARTITION BY feed, event_id ORDER BY publish_time, message_id)
+), per_event AS (
+  SELECT feed, event_id, CAST(first_pt AS DATE) AS day,
+         count(*) FILTER (WHERE rn > 1) AS retries,
+         max(epoch_us(publish_time) - epoch_us(first_pt)) FILTER (WHERE rn > 1) AS max_delay,
+         count(*) FILTER (WHERE rn > 1 AND epoch_us(publish_time) - epoch_us(first_pt) <= 1000000) AS w1s,
+         count(*) FILTER (WHERE rn > 1 AND epoch_us(publish_time) - epoch_us(first_pt) <= 60000000) AS w1m,
+         count(*) FILTER (WHERE rn > 1 AND epoch_us(publish_time) - epoch_us(first_pt) <= 3600000000) AS w1h,
+         count(*) FILTER (WHERE rn > 1 AND epoch_us(publish_time) - epoch_us(first_pt) <= 86400000000) AS w1d,
+         count(*) FILTER (WHERE rn > 1 AND epoch_us(publish_time) - epoch_us(first_pt) <= 172800000000) AS w2d
+  FROM ranked GROUP BY 1, 2, 3
+)
+SELECT feed, day, count(*) AS events, count(*) FILTER (WHERE retries > 0) AS retried_events,
+       sum(retries) AS retries, sum(w1s) AS within_1s, sum(w1m) AS within_1m, sum(w1h) AS within_1h,
+       sum(w1d) AS within_1d, sum(w2d) AS within_2d, max(max_delay) / 1000.0 AS max_retry_delay_ms
+FROM per_event GROUP BY 1, 2"""
+
+SESSION_STATE_SIZE_FORECAST = EVENTS + """
+, sessions AS (
+  SELECT DISTINCT user_id, product_id, session_no, session_start, session_end FROM members
+), marks AS (
+  SELECT d.delay_seconds, date_trunc('hour', s.session_start) AS hour_start, 1 AS opened, 0 AS closed
+  FROM sessions s, (VALUES (0), (300), (3600), (86400)) d(delay_seconds)
+  UNION ALL
+  SELECT d.delay_seconds, date_trunc('hour', s.session_end + to_seconds(d.delay_seconds)), 0, 1
+  FROM sessions s, (VALUES (0), (300), (3600), (86400)) d(delay_seconds)
+), deltas AS (
+  SELECT delay_seconds, hour_start, sum(opened) AS opened, sum(closed) AS closed FROM marks GROUP BY 1, 2
+), totals AS (
+  SELECT *, sum(opened - closed) OVER (PARTITION BY delay_seconds ORDER BY hour_start
+                                       ROWS UNBOUNDED PRECEDING) AS open_at_end
+  FROM deltas
+)
+SELECT delay_seconds, hour_start, opened, closed, open_at_end,
+       max(open_at_end) OVER (PARTITION BY delay_seconds) AS peak_open
+FROM totals"""

@@ -651,3 +651,15 @@ def publish_event_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 def attribution_gap_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Attributed sessions and revenue for session gaps of 15 minutes, 1 hour, 4 hours and 1 day."""
     return reports.gap_sensitivity(load_events(spark, base_dir, extras=("amount",), distinct=False))
+
+
+def checkout_retry_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed and day, how long after an event's first publication its publisher retries arrive."""
+    status = message_status(read_envelopes(spark, base_dir, "click"), CLICK).unionByName(
+        message_status(read_envelopes(spark, base_dir, "checkout"), CHECKOUT))
+    return reports.retry_latency(status)
+
+
+def session_state_size_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions a session stream would hold in state, per watermark delay and hour."""
+    return reports.session_state_forecast(load_events(spark, base_dir, distinct=False))
