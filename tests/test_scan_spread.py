@@ -1,0 +1,19 @@
+"""A scan with fewer splits than cores is spread before parsing; larger scans are not."""
+
+from __future__ import annotations
+
+from trailmark.operators.parse import spread_scan
+
+
+def test_single_split_scan_is_dealt_over_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(1000).coalesce(1)
+    spread = spread_scan(one)
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+
+
+def test_scan_with_enough_splits_is_left_alone(spark):
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, 1, cores * 2)
+    assert spread_scan(many) is many

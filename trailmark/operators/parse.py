@@ -19,6 +19,23 @@ from trailmark.functions.json_fields import body_text, field_kinds, parse_body,
 from trailmark.schemas import CHECKOUT, CLICK, EventKind
 
 
+def spread_scan(envelopes: DataFrame) -> DataFrame:
+    """Deal a batch scan with fewer splits than the session's cores over that many tasks.
+
+    A feed stored as a few large row groups scans in a few tasks, and the
+    body parse would then run in those tasks alone.  Such a scan is dealt
+    round-robin to as many tasks as there are cores; a scan with at least
+    that many splits, as any large input has, is left as it is, so big
+    inputs are never shuffled here.  Streams are left as they are.
+    """
+    if envelopes.isStreaming:
+        return envelopes
+    cores = envelopes.sparkSession.sparkContext.defaultParallelism
+    if envelopes.rdd.getNumPartitions() >= cores:
+        return envelopes
+    return envelopes.repartition(cores)
+
+
 def annotate_messages(envelopes: DataFrame, kind: EventKind) -> DataFrame:
     """Envelopes with ``reason`` (NULL when valid) and the typed body fields.
 
@@ -28,7 +45,7 @@ def annotate_messages(envelopes: DataFrame, kind: EventKind) -> DataFrame:
     output, so a later validity filter cannot inline the parse or the type
     reads into each of its checks.
     """
-    parsed = envelopes.select(
+    parsed = spread_scan(envelopes).select(
         "message_id", "publish_time", "value",
         F.explode(F.array(parse_body(body_text(F.col("value"))))).alias("_doc"),
     )
