@@ -277,6 +277,12 @@ def product_pair_affinity(checkouts: DataFrame, min_baskets: int = 2) -> DataFra
     ``checkouts``: one row per checkout id (earliest copy).
     """
     baskets = checkouts.select("user_id", utc_date(F.col("publish_time")).alias("day"), "product_id").distinct()
+    # A pair shares at most the baskets of its rarer product, so products in fewer than
+    # ``min_baskets`` baskets cannot be part of any reported pair; dropping them before the
+    # self-join keeps the pairs of large baskets to products that can still qualify.
+    frequent = (baskets.groupBy("product_id").agg(F.count("*").alias("n"))
+                .filter(F.col("n") >= min_baskets).select("product_id"))
+    baskets = baskets.join(frequent, "product_id", "left_semi")
     a = baskets.select("user_id", "day", F.col("product_id").alias("product_a"))
     b = baskets.select("user_id", "day", F.col("product_id").alias("product_b"))
     pairs = a.join(b, ["user_id", "day"]).filter(F.col("product_a") < F.col("product_b"))
