@@ -3,9 +3,8 @@
 Each iteration is a join plus an aggregation over the edge table; the
 driver only reads one number per iteration to decide whether to stop.
 Each iteration reads the previous one's table twice, so its plan would
-double per iteration; lineage is therefore cut with ``DataFrame.checkpoint``
-(the session's shared checkpoint folder) after every iteration.  The
-checkpointed tables are node-sized (products, users), and a lost executor
+double per iteration; lineage is therefore cut after every iteration by
+writing the table to the session's shared folder, and a lost executor
 recomputes at most one iteration.
 """
 
@@ -14,6 +13,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailmark.runtime import saved
+
+
+def link_components(links: DataFrame, src: str, dst: str) -> DataFrame:
+    """(node, component) for every node that has a link: the smallest node reachable from it.
+
+    Alternates two steps until nothing changes: every node points its larger
+    neighbours to its smallest one, then its smaller neighbours and itself.
+    The number of rounds grows with the logarithm of the longest chain, and
+    the table never exceeds one row per link.
+    """
+    edges = (links.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v"))
+             .filter("u != v").distinct())
+    edges = saved(edges, "links")
+    state = _summary(edges)
+    while True:
+        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        nearest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.filter("v > u").join(nearest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(lowest, "u").filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .union(lowest).distinct())
+        edges = saved(small, "links")
+        before, state = state, _summary(edges)
+        if state == before:
+            break
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+        edges.select("v", "v").distinct())
+
+
+def _summary(edges: DataFrame) -> tuple:
+    # Two sums of hashes and the count: equal for equal tables, whatever the row order.
+    h = lambda seed: F.sum(F.xxhash64(F.lit(seed), "u", "v").cast("decimal(20,0)"))
+    return tuple(edges.select(F.count(F.lit(1)), h(1), h(2)).first())
 
 
 def connected_components(memberships: DataFrame, node: str, group: str, order: str) -> DataFrame:
@@ -21,25 +54,17 @@ def connected_components(memberships: DataFrame, node: str, group: str, order: s
 
     ``memberships`` holds (node, group, order) rows: a node belongs to a group
     (e.g. a user uses an address) and ``order`` ranks nodes for the label.
-    Labels spread node → group → node until nothing changes, so no pair of
-    nodes of a group is ever formed.  Returns ``node, label`` where label is
-    the ``(order, node)`` struct of the component's smallest node.
+    Each group links its members to its smallest one, so no pair of other
+    members is ever formed.  Returns ``node, label`` where label is the
+    ``(order, node)`` struct of the component's smallest node.
     """
-    links = memberships.select(node, group).distinct().cache()
-    labels = (memberships.select(node, F.struct(F.col(order).alias("o"), F.col(node).alias("n")).alias("label"))
-              .groupBy(node).agg(F.min("label").alias("label")))
-    labels = labels.checkpoint()
-    while True:
-        group_min = links.join(labels, node).groupBy(group).agg(F.min("label").alias("g"))
-        spread = links.join(group_min, group).groupBy(node).agg(F.min("g").alias("g"))
-        updated = (labels.join(spread, node, "left")
-                   .select(node, F.least(F.col("label"), F.coalesce(F.col("g"), F.col("label"))).alias("label"),
-                           (F.col("g") < F.col("label")).alias("_moved")))
-        updated = updated.checkpoint()
-        moved = updated.filter("_moved").count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            return labels
+    ranked = memberships.groupBy(node).agg(F.min(order).alias("_o")).select(
+        node, F.struct(F.col("_o").alias("o"), F.col(node).alias("n")).alias("_id"))
+    members = saved(memberships.select(node, group).distinct().join(ranked, node), "members")
+    first = members.groupBy(group).agg(F.min("_id").alias("_first"))
+    linked = link_components(members.join(first, group), "_id", "_first")
+    return (members.select(node, "_id").distinct().join(linked, F.col("_id") == F.col("node"), "left")
+            .select(members[node], F.coalesce("component", "_id").alias("label")))
 
 
 def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float = 0.85,
@@ -73,4 +98,6 @@ def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float =
         scores = updated.select("node", "_has_out", F.col("new_score").alias("score"))
         if change < tolerance:
             break
+    else:
+        raise RuntimeError(f"PageRank still changes by {change} after {max_iterations} iterations")
     return scores.select(F.col("node").alias("product_id"), "score")

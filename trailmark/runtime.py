@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for; a deployment passes them to the session builder.
 RECOMMENDED_CONF = {
@@ -41,3 +41,15 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh folder under the shared folder and read back.
+
+    Cuts lineage so that a lost executor repeats no earlier step, and gives
+    the optimizer real sizes.  The folder stays until the cluster's clean-up
+    of its checkpoint folder, as results may be read at any later time.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
