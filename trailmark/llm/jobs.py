@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmark.llm import toxicity
+from trailmark.llm import private_data, toxicity
 from trailmark.llm.contamination import contained_items
 from trailmark.llm.line_dedup import drop_common_lines
 from trailmark.llm.mixing import mix_sources
 from trailmark.llm.near_duplicates import near_duplicates
+from trailmark.llm.ngram_scores import score_by_ngrams
 from trailmark.llm.sharding import shard_documents
 from trailmark.llm.similar_vectors import similar_vectors
 from trailmark.llm.url_rules import ALLOW, BLOCK, ListedRule, judge_urls
@@ -74,3 +75,18 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     scored = toxicity.score_documents(documents.select("doc_id", "text"), model)
     return scored.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= toxicity.CUT_OFF).cast("int").alias("predicted"))
+
+
+def private_data_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Counts and digest of the certain spans of every document, and all spans, as kind:start:end."""
+    documents = _table(spark, base, "documents").select("doc_id", "text")
+    found = private_data.find_private_data(documents, private_data.fit(documents))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("certain", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *[count(k) for k in private_data.KINDS], F.sha2(listed("certain"), 256).alias("base_sha256"),
+                        listed("found").alias("spans"))
+
+
+def document_language_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Stupid-backoff score of every document under a bigram model of all documents."""
+    return score_by_ngrams(_table(spark, base, "documents"), order=2)

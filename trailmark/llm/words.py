@@ -127,11 +127,11 @@ def shingle_hashes(words: np.ndarray, offsets: np.ndarray, size: int = SHINGLE_W
     return mixed(out), out_offsets
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each piece holds about BLOCK_BYTES of the column's bytes, one row at least."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each piece holds about ``size`` of the column's bytes, one row at least."""
     for batch in batches:
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
-        piece = np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES
+        piece = np.cumsum(sizes, dtype=np.int64) // size
         cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1), batch.num_rows]
         for low, high in zip(cuts, cuts[1:]):
             if high > low:
