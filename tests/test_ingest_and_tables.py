@@ -35,6 +35,12 @@ REASONS = [
     (b"", "invalid_json"),
     (b"{'click_id': 'c1'}", "invalid_json"),
     (json.dumps(GOOD).encode() + b" trailing", "invalid_json"),
+    (json.dumps(GOOD).encode() * 2, "invalid_json"),
+    (json.dumps(GOOD).encode() + b"}", "invalid_json"),
+    (json.dumps(GOOD).encode() + b", 1", "invalid_json"),
+    (b"[1] x", "invalid_json"),
+    (b"12 abc", "invalid_json"),
+    ({**GOOD, "user_id": 7.0}, "bad_type"),
     (b"[1]", "not_object"),
     (b"null", "not_object"),
     (b'"ping"', "not_object"),

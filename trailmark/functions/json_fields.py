@@ -27,13 +27,23 @@ def body_text(value: Column) -> Column:
 
 
 def parse_body(text: Column) -> Column:
-    """VARIANT of the body, NULL when it is not strict JSON."""
-    return F.try_parse_json(text)
+    """VARIANT array of the body and an end mark, NULL when the body is not strict JSON.
+
+    The parser ignores what follows the first value, so the body is put in an
+    array: only a body that is exactly one value leaves the mark in second place.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+
+
+def is_one_value(doc: Column) -> Column:
+    """Whether ``parse_body`` has found exactly one JSON value."""
+    mark = F.try_variant_get(doc, "$[1]", "string")
+    return F.coalesce((mark == "end") & F.variant_get(doc, "$[2]", "variant").isNull(), F.lit(False))
 
 
 def field_kind(doc: Column, field: str) -> Column:
     """JSON type name of a top-level field; NULL when absent, 'VOID' for JSON null."""
-    return F.schema_of_variant(F.variant_get(doc, f"$.{field}", "variant"))
+    return F.schema_of_variant(F.variant_get(doc, f"$[0].{field}", "variant"))
 
 
 def is_absent(kind: Column) -> Column:
@@ -41,8 +51,8 @@ def is_absent(kind: Column) -> Column:
 
 
 def is_integer_kind(kind: Column) -> Column:
-    # Integers beyond 64 bits arrive as DECIMAL(n,0).
-    return kind.isin(*INTEGER_KINDS) | kind.rlike(r"^DECIMAL\(\d+,0\)$")
+    # Integers beyond 64 bits arrive as DECIMAL(n,0) with n of 19 or more; shorter ones were written as 7.0.
+    return kind.isin(*INTEGER_KINDS) | kind.rlike(r"^DECIMAL\((19|[23]\d),0\)$")
 
 
 def is_number_kind(kind: Column) -> Column:
@@ -72,8 +82,6 @@ def reject_reason(value: Column, doc: Column, kind: EventKind, kinds: Column | N
     text = body_text(value)
     trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
     opens_object = trimmed.startswith("{")
-    # try_parse_json ignores text after the first value; an object body must end at its brace.
-    closes_object = trimmed.endswith("}")
     kinds_struct = field_kinds(doc, kind) if kinds is None else kinds
     kinds = {f: kinds_struct[f] for f in checked_fields(kind)}
     missing = _any([is_absent(kinds[f]) for f in kind.required])
@@ -82,7 +90,7 @@ def reject_reason(value: Column, doc: Column, kind: EventKind, kinds: Column | N
     bad_number = _any([~is_absent(kinds[f]) & ~is_number_kind(kinds[f]) for f in kind.numbers])
     return (
         F.when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
-        .when(doc.isNull() | (opens_object & ~closes_object), F.lit("invalid_json"))
+        .when(~is_one_value(doc), F.lit("invalid_json"))
         .when(~opens_object, F.lit("not_object"))
         .when(missing, F.lit("missing_field"))
         .when(bad_required | bad_text | bad_number, F.lit("bad_type"))
@@ -98,5 +106,5 @@ def typed_fields(doc: Column, kind: EventKind) -> list[Column]:
     out = []
     for f in kind.fields:
         target = "double" if f in kind.numbers else "string"
-        out.append(F.try_variant_get(doc, f"$.{f}", target).alias(f))
+        out.append(F.try_variant_get(doc, f"$[0].{f}", target).alias(f))
     return out

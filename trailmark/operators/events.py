@@ -53,9 +53,11 @@ def load_events(spark: SparkSession, base_dir: str, *, extras: tuple[str, ...] =
     ``distinct`` keeps one row per message; the session attributions, whose
     answer does not change under exact copies, skip that shuffle.
     """
-    clicks = parse_events(read_envelopes(spark, base_dir, "click"), CLICK, distinct=distinct)
-    checkouts = parse_events(read_envelopes(spark, base_dir, "checkout"), CHECKOUT, distinct=distinct)
-    return feed_events(clicks, checkouts, extras)
+    clicks = parse_events(read_envelopes(spark, base_dir, "click"), CLICK, distinct=False)
+    checkouts = parse_events(read_envelopes(spark, base_dir, "checkout"), CHECKOUT, distinct=False)
+    events = feed_events(clicks, checkouts, extras)
+    # Copies are found after the choice of columns, so that unused body fields are never shuffled.
+    return events.distinct() if distinct else events
 
 
 def first_copies(parsed: DataFrame, id_field: str) -> DataFrame:

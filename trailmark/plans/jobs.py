@@ -22,7 +22,7 @@ from trailmark.operators.events import first_copies, load_events
 from trailmark.operators.parse import message_status, parse_events, reject_messages
 from trailmark.operators.publish import to_messages, write_messages
 from trailmark.operators.sessions import SessionSpec
-from trailmark.runtime import new_work_dir, unique_name
+from trailmark.runtime import new_work_dir, saved, unique_name
 from trailmark.schemas import ATTRIBUTION_COLUMNS, CHECKOUT, CLICK, KINDS
 from trailmark.sinks.attribution_table import append_attributions, create_attribution_table
 from trailmark.sources.tables import (FEED_TABLES, read_envelopes, read_product_changes, read_products,
@@ -48,9 +48,10 @@ def parse_checkout_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def message_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Invalid messages of both feeds with their raw bytes and first failing check."""
-    return reject_messages(read_envelopes(spark, base_dir, "click"), CLICK).unionByName(
+    """Write the quarantine table: invalid messages of both feeds with their raw bytes and first failing check."""
+    rejects = reject_messages(read_envelopes(spark, base_dir, "click"), CLICK).unionByName(
         reject_messages(read_envelopes(spark, base_dir, "checkout"), CHECKOUT))
+    return saved(rejects, "quarantine")
 
 
 # ---- sessions ------------------------------------------------------------------------------
@@ -88,12 +89,18 @@ def first_click_rows(spark: SparkSession, base_dir: str) -> DataFrame:
                                         read_users(spark, base_dir))
 
 
-def first_click_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Batch backfill: attribute, create the result table if absent, append as batch 0."""
-    work = new_work_dir(spark, "attribution")
-    table = unique_name("attribution")
-    create_attribution_table(spark, table, work)
-    append_attributions(spark, table, first_click_rows(spark, base_dir), batch_id=0)
+def first_click_attribution(spark: SparkSession, base_dir: str, table: str | None = None,
+                            batch_id: int = 0) -> DataFrame:
+    """Batch backfill: quarantine bad messages, attribute the others and append them as batch ``batch_id``.
+
+    Rows go to the existing ``table``, where a rerun replaces its own batch,
+    or to a new one without a name given.
+    """
+    if table is None:
+        table = unique_name("attribution")
+        create_attribution_table(spark, table, new_work_dir(spark, "attribution"))
+    LOG.info("quarantined messages: %s", message_rejects(spark, base_dir).inputFiles()[:1])
+    append_attributions(spark, table, first_click_rows(spark, base_dir), batch_id)
     return spark.table(table).select(*ATTRIBUTION_COLUMNS)
 
 
@@ -241,13 +248,18 @@ def _sessions(spark: SparkSession, base_dir: str, extras: tuple[str, ...] = ())
     return sv.session_summary(load_events(spark, base_dir, extras=extras), extras=extras)
 
 
+# Long body fields that no report on first copies reads.
+LONG_FIELDS = ("url", "user_agent", "ip_address", "shipping_address", "billing_address")
+
+
 def _first_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return first_copies(parse_events(read_envelopes(spark, base_dir, "click"), CLICK, distinct=False), "click_id")
+    clicks = parse_events(read_envelopes(spark, base_dir, "click"), CLICK, distinct=False)
+    return first_copies(clicks.drop(*LONG_FIELDS), "click_id")
 
 
 def _first_checkouts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return first_copies(parse_events(read_envelopes(spark, base_dir, "checkout"), CHECKOUT, distinct=False),
-                        "checkout_id")
+    checkouts = parse_events(read_envelopes(spark, base_dir, "checkout"), CHECKOUT, distinct=False)
+    return first_copies(checkouts.drop(*LONG_FIELDS), "checkout_id")
 
 
 def attribution_with_product(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -313,7 +325,8 @@ def rfm_user_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weekly_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly retention of users by the week of their first click."""
-    return reports.weekly_cohort_retention(parse_events(read_envelopes(spark, base_dir, "click"), CLICK))
+    return reports.weekly_cohort_retention(
+        parse_events(read_envelopes(spark, base_dir, "click"), CLICK, distinct=False))
 
 
 def top_products_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -384,12 +397,17 @@ def _stream_attribution(spark: SparkSession, base_dir: str, start) -> DataFrame:
     work = new_work_dir(spark, "attribution-stream")
     table = unique_name("attribution")
     create_attribution_table(spark, table, f"{work}/table")
+    late = stream_attr.LateRowCounter()
+    spark.streams.addListener(late)
+    quarantined = message_rejects(spark, base_dir)
     query = start(spark, table_path(base_dir, "click_feed"), table_path(base_dir, "checkout_feed"), table,
                   lambda: read_users(spark, base_dir), f"{work}/checkpoint")
     query.awaitTermination()
     if query.exception():
         raise query.exception()
-    LOG.info("attribution stream into %s dropped %d late rows", table, stream_attr.late_rows_dropped(query))
+    spark.streams.removeListener(late)
+    LOG.info("attribution stream into %s dropped %d late rows; quarantine in %s", table,
+             sum(late.dropped.values()), quarantined.inputFiles()[:1])
     return spark.table(table).select(*ATTRIBUTION_COLUMNS)
 
 
@@ -448,9 +466,8 @@ def stream_dedup_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_enrich_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each click message with the user's name and the product's catalog name."""
     work = new_work_dir(spark, "enrich-clicks")
-    clicks = win.valid_click_stream(spark, _feed(base_dir, "click"), "1 hour")
-    enriched = win.enrich_clicks(clicks, read_users(spark, base_dir), read_products(spark, base_dir))
-    _await(win.write_files(enriched, f"{work}/out", f"{work}/checkpoint"))
+    _await(win.start_click_enrichment(spark, _feed(base_dir, "click"), read_users(spark, base_dir),
+                                      read_products(spark, base_dir), f"{work}/out", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/out").select(
         "message_id", "click_id", "user_id", "product_id", "datetime_occured", "user_name", "product_name")
 
@@ -474,11 +491,23 @@ def stream_user_dimension_upserts(spark: SparkSession, base_dir: str) -> DataFra
     return win.latest_snapshot(spark, f"{work}/snapshots")
 
 
+def _replay(envelopes: DataFrame, path: str, steps: int = 8) -> str:
+    """Write a feed in ``steps`` files, in order of arrival, for a stream to read one after another."""
+    arrival = saved(envelopes.withColumn("_arrival", F.monotonically_increasing_id()), "arrivals")
+    bounds = arrival.approxQuantile("_arrival", [k / steps for k in range(1, steps)], 0.001)
+    for low, high in zip([-1, *bounds], [*bounds, float("inf")]):
+        (arrival.filter((F.col("_arrival") > low) & (F.col("_arrival") <= high)).drop("_arrival")
+         .coalesce(1).write.mode("append").parquet(path))
+    return path
+
+
 def stream_late_event_capture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events arriving after their session closed, kept in a side table."""
     work = new_work_dir(spark, "late-events")
-    _await(win.start_late_event_capture(spark, _feed(base_dir, "click"), _feed(base_dir, "checkout"),
-                                        f"{work}/late", f"{work}/frontier", f"{work}/checkpoint"))
+    # An event can only be late if others came in an earlier batch, so both feeds are replayed in steps.
+    replayed = [_replay(read_envelopes(spark, base_dir, feed), f"{work}/{feed}") for feed in ("click", "checkout")]
+    _await(win.start_late_event_capture(spark, *replayed, f"{work}/late", f"{work}/frontier", f"{work}/checkpoint",
+                                        max_files_per_trigger=1))
     late = read_if_present(spark, f"{work}/late")
     if late is None:
         return spark.createDataFrame([], LATE_EVENT_SCHEMA)
@@ -492,14 +521,20 @@ LATE_EVENT_SCHEMA = ("event_type STRING, message_id STRING, event_id STRING, use
 
 # ---- approximate, sampled and graph jobs ---------------------------------------------------
 
+def _click_messages(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Some columns of the valid clicks, one row per message."""
+    clicks = parse_events(read_envelopes(spark, base_dir, "click"), CLICK, distinct=False)
+    return clicks.select("message_id", *columns).distinct()
+
+
 def approx_daily_unique_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct clicking users per UTC day, from mergeable HLL sketches."""
-    return approx.daily_unique_users(parse_events(read_envelopes(spark, base_dir, "click"), CLICK))
+    return approx.daily_unique_users(_click_messages(spark, base_dir, "publish_time", "user_id"))
 
 
 def approx_distinct_products_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct products clicked per user, from HLL sketches."""
-    return approx.distinct_products_per_user(parse_events(read_envelopes(spark, base_dir, "click"), CLICK))
+    return approx.distinct_products_per_user(_click_messages(spark, base_dir, "user_id", "product_id"))
 
 
 def publish_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

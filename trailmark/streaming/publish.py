@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trailmark.operators.publish import to_messages
 from trailmark.schemas import EventKind
-from trailmark.streaming.sources import read_table_stream
+from trailmark.streaming.sources import read_table_stream, triggered
 
 
 def start_publish_stream(spark: SparkSession, events_path: str, kind: EventKind, out_path: str,
@@ -34,6 +34,4 @@ def start_publish_stream(spark: SparkSession, events_path: str, kind: EventKind,
          .partitionBy("batch_id").parquet(out_path))
 
     writer = typed.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(
-        availableNow=available_now)
-    return writer.start()
+    return triggered(writer, available_now, processing_time).start()

@@ -63,3 +63,10 @@ def read_kafka_feed(spark: SparkSession, servers: str, topic: str, options: dict
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return kafka_envelopes(reader.load())
+
+
+def triggered(writer, available_now: bool, processing_time: str | None):
+    """Run every ``processing_time``; else once over what is there, or without a pause."""
+    if processing_time:
+        return writer.trigger(processingTime=processing_time)
+    return writer.trigger(availableNow=True) if available_now else writer
