@@ -53,7 +53,7 @@ def documents_without_common_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, base: str) -> DataFrame:
     """Shard and slot of every document, in 16 shards of equal row counts."""
-    placed = shard_documents(_table(spark, base, "documents").select("doc_id", "text"), 16)
+    placed = shard_documents(_table(spark, base, "documents").select("doc_id", "text"), 16, keep=["doc_id"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
 

@@ -34,8 +34,9 @@ def _round(linked: DataFrame, number: int, capacity: float) -> DataFrame:
             .select(*linked.columns))
 
 
-def shard_documents(documents: DataFrame, shards: int = 16, id: str = "doc_id", text: str = "text", rounds: int = 5) -> DataFrame:
-    """``documents`` with (size, text_crc32, shard, slot).
+def shard_documents(documents: DataFrame, shards: int = 16, id: str = "doc_id", text: str = "text", rounds: int = 5,
+                    keep: list[str] | None = None) -> DataFrame:
+    """``documents``, or the columns ``keep`` of them, with (size, text_crc32, shard, slot).
 
     The shards' row counts differ by one at most.  ``slot`` numbers a shard's
     rows from 0 without gaps.  Null texts form a group as equal texts do; a
@@ -43,13 +44,14 @@ def shard_documents(documents: DataFrame, shards: int = 16, id: str = "doc_id",
     Input columns with the new names are replaced.
     """
     new = ["size", "text_crc32", "shard", "slot"]
+    kept = [c for c in keep or documents.columns if c not in new]
     content = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
     rows = documents.drop(*new).withColumns({
         "size": F.octet_length(content).cast("bigint") + 1, "text_crc32": F.crc32(content),
         "group": F.struct(F.xxhash64(F.lit(1), text).alias("a"), F.xxhash64(F.lit(2), text).alias("b"))})
     repeated = rows.groupBy("group").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("group", F.lit(True).alias("linked"))
     key = F.xxhash64(id, "text_crc32")
-    rows = (rows.withColumn("row_key", key).join(repeated, "group", "left")
+    rows = (rows.withColumn("row_key", key).select(*kept, "size", "text_crc32", "group", "row_key").join(repeated, "group", "left")
             .withColumn("shard", F.pmod(F.xxhash64(F.lit("start"), "row_key"), F.lit(shards)).cast("int")))
     rows = saved(rows, "rows")
     linked = rows.filter("linked")
@@ -75,5 +77,5 @@ def shard_documents(documents: DataFrame, shards: int = 16, id: str = "doc_id",
     free = F.broadcast(quotas.filter("free > 0").select("shard", "free", "from_free", "n"))
     moved = (leave.join(free, (F.col("_n") >= F.col("from_free")) & (F.col("_n") < F.col("from_free") + F.col("free")))
              .withColumn("slot", F.col("n") + F.col("_n") - F.col("from_free")))
-    columns = [*[c for c in documents.columns if c not in new], *new]
+    columns = [*kept, *new]
     return stay.select(*columns).union(moved.select(*columns))
