@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from trailmark.llm import near_duplicates as near_duplicates_module
 from trailmark.llm.near_duplicates import fewest_matches, near_duplicates
 
 
@@ -48,8 +49,9 @@ def made_up_corpus(seed: int) -> list[tuple]:
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_same_components_as_comparing_every_pair(spark, seed):
+@pytest.mark.parametrize("seed, cell_bytes", [(1, near_duplicates_module.CELL_BYTES), (2, 5_000)])
+def test_same_components_as_comparing_every_pair(spark, monkeypatch, seed, cell_bytes):
+    monkeypatch.setattr(near_duplicates_module, "CELL_BYTES", cell_bytes)
     rows = made_up_corpus(seed)
     expected = brute_force(rows, 85)
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), percent=85).collect()

@@ -4,12 +4,12 @@
    and a fingerprint of the set.  Texts with equal sets form one class, and
    only one text per class goes on.
 2. Classes that agree in all values of a signature band share a bucket.
-3. Bucket mates are compared in rounds.  In each round some members lead and
-   are paired with the members that are not yet in the same component; the
-   number of leaders grows eightfold from round to round, so that after few
-   rounds every two members were compared or linked through others.  A bucket
-   of many true copies is settled by its first leader, in linear time.
-4. A pair's signatures are compared batch by batch.  A pair is dropped as soon
+3. The first member of each bucket is compared with all others.  This settles
+   a bucket of many true copies in linear time.
+4. Buckets whose members are still in several components are compared in cells
+   of bounded size: the members outside the bucket's main component with all
+   members of other components.  Only links leave a cell, never the pairs.
+5. A pair's signatures are compared batch by batch.  A pair is dropped as soon
    as the posterior probability of a similarity above the threshold falls
    below the chosen miss probability; the rest is confirmed on the full sets.
 """
@@ -21,6 +21,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ BANDS, BAND_ROWS = 24, 5
 HASHES = BANDS * BAND_ROWS
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**31, (2, HASHES), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHINGLES_AT_ONCE = 1 << 15
+# Signatures and shingles on each side of a cell.
+CELL_BYTES = 4 << 20
 
 
 def distinct_shingles(texts: pa.Array) -> list[np.ndarray]:
@@ -99,31 +102,70 @@ def fewest_matches(threshold: float, miss: float, batch: int = BAND_ROWS * 4) ->
     return out
 
 
+def _still_close(signatures: np.ndarray, left: np.ndarray, others: np.ndarray, right: np.ndarray, needed: dict[int, int]) -> np.ndarray:
+    """Positions k at which ``signatures[left[k]]`` and ``others[right[k]]`` stay close in every batch of values."""
+    at, matches, done = np.arange(len(right)), np.zeros(len(right), dtype=np.int64), 0
+    for n, fewest in needed.items():
+        matches = matches + (signatures[left[at], done:n] == others[right[at], done:n]).sum(axis=1)
+        stays = matches >= fewest
+        at, matches, done = at[stays], matches[stays], n
+    return at
+
+
+def _unpacked(signatures: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), dtype=np.uint32).reshape(-1, HASHES)
+
+
 def _prune(needed: dict[int, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = [np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint32).reshape(-1, HASHES)
-                    for c in ("signature", "lead_signature")]
-            left, matches, done = np.arange(batch.num_rows), np.zeros(batch.num_rows, dtype=np.int64), 0
-            for n, fewest in needed.items():
-                matches = matches + (both[0][left, done:n] == both[1][left, done:n]).sum(axis=1)
-                stays = matches >= fewest
-                left, matches, done = left[stays], matches[stays], n
-            yield batch.select(["node", "lead"]).take(pa.array(left))
+            rows = np.arange(batch.num_rows)
+            close = _still_close(_unpacked(batch.column("signature")), rows, _unpacked(batch.column("lead_signature")), rows, needed)
+            yield batch.select(["node", "lead"]).take(pa.array(close))
+    return run
+
+
+def _compare(needed: dict[int, int], percent: int):
+    def run(cell: pa.Table) -> pa.Table:
+        """Links that join the components of a cell's members; one for each two components at most."""
+        signatures = _unpacked(cell["signature"])
+        group = cell["component"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
+        sizes = pc.list_value_length(cell["shingles"]).to_numpy().astype(np.int64)
+        ends = np.cumsum(sizes)
+        values, places = np.unique(pc.list_flatten(cell["shingles"]).to_numpy(), return_inverse=True)
+        left, right = (np.flatnonzero(cell[side].to_numpy()) for side in ("left", "right"))
+        links, own = [], np.zeros(len(values), dtype=np.int32)
+        for i in left:
+            others = right[group[right] != group[i]]
+            others = others[_still_close(signatures, np.full(len(others), i), signatures, others, needed)]
+            if not len(others):
+                continue
+            mine = places[ends[i] - sizes[i]:ends[i]]
+            own[mine] = 1
+            common = np.add.reduceat(own[places], ends - sizes)[others].astype(np.int64)
+            own[mine] = 0
+            for j in others[100 * common >= percent * (sizes[i] + sizes[others] - common)]:
+                if group[j] != group[i]:
+                    links.append((i, j))
+                    group[group == group[j]] = group[i]
+        ends_of = np.array(links, dtype=np.int64).reshape(-1, 2)
+        return pa.table({"node": cell["node"].take(pa.array(ends_of[:, 0])), "lead": cell["node"].take(pa.array(ends_of[:, 1]))})
     return run
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: int, miss: float) -> DataFrame:
+def _sets_of(nodes: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """(node, shingles) of the given classes, from one text each."""
+    ids = classes.join(nodes.select("node").distinct(), "node", "left_semi").select("id")
+    return saved(texts.join(ids, "id", "left_semi").select("text").mapInArrow(_sets, "node binary, shingles array<bigint>"), "sets")
+
+
+def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: int, needed: dict[int, int]) -> DataFrame:
     """The (node, lead) pairs whose sets overlap enough."""
     signed = (pairs.join(classes.select("node", "signature"), "node")
               .join(classes.select(F.col("node").alias("lead"), F.col("signature").alias("lead_signature")), "lead")
               .select("node", "lead", "signature", "lead_signature"))
-    close = saved(signed.mapInArrow(_prune(fewest_matches(percent / 100, miss)), "node binary, lead binary"), "pairs")
-    needed = close.select("node").union(close.select("lead")).distinct()
-    ids = classes.join(needed, "node", "left_semi").select("id")
-    sets = (texts.join(ids, "id", "left_semi").select("text")
-            .mapInArrow(_sets, "node binary, shingles array<bigint>"))
-    sets = saved(sets, "sets")
+    close = saved(signed.mapInArrow(_prune(needed), "node binary, lead binary"), "pairs")
+    sets = _sets_of(close.select("node").union(close.select("lead")), classes, texts)
     # The leader's set, which many pairs share, is joined last, so that no copy of it is shuffled.
     both = (close.join(sets, "node")
             .join(sets.select(F.col("node").alias("lead"), F.col("shingles").alias("lead_shingles")), "lead")
@@ -132,6 +174,33 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent:
     return both.filter(100 * F.col("common") >= percent * union).select("node", "lead")
 
 
+def _cells(buckets: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame:
+    """(bucket, i, j, left, right, node, component): what is left to compare in buckets that hold several components.
+
+    Cell (i, j) compares the i-th part of the members outside the main
+    component with the j-th part of all members.  Of buckets with the same
+    members one is enough.
+    """
+    placed = (buckets.filter("size > 2").join(classes.select("node", (F.col("n_shingles") * 8 + HASHES * 4).alias("bytes")), "node")
+              .join(components, "node", "left").select("bucket", "node", "bytes", F.coalesce("component", "node").alias("component")))
+    of_component = placed.groupBy("bucket", "component").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes"), F.bit_xor(F.xxhash64("node")).alias("members"))
+    parts = lambda size: F.ceil(size / CELL_BYTES).cast("int")
+    open_buckets = (of_component.groupBy("bucket").agg(
+        F.max(F.struct("n", "component", "bytes")).alias("main"), F.sum("bytes").alias("bytes"), F.sum("n").alias("n"),
+        F.count(F.lit(1)).alias("components"), F.bit_xor("members").alias("members")).filter("components > 1")
+        .groupBy("members", "n", "bytes").agg(F.min(F.struct("bucket", "main")).alias("b"))
+        .select("b.bucket", F.col("b.main.component").alias("main"), parts(F.col("bytes") - F.col("b.main.bytes")).alias("lefts"),
+                parts(F.col("bytes")).alias("rights")))
+    spread = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    as_left = F.transform(F.sequence(F.lit(0), F.col("rights") - 1), lambda j: F.struct(F.col("own_i").alias("i"), j.alias("j")))
+    as_right = F.transform(F.sequence(F.lit(0), F.col("lefts") - 1), lambda i: F.struct(i.alias("i"), F.col("own_j").alias("j")))
+    return (placed.join(open_buckets, "bucket").withColumns({"own_i": spread("lefts"), "own_j": spread("rights"), "minor": F.col("component") != F.col("main")})
+            .withColumn("cell", F.explode(F.array_union(as_right, F.when(F.col("minor"), as_left).otherwise(as_right))))
+            .select("bucket", "cell.i", "cell.j", (F.col("minor") & (F.col("cell.i") == F.col("own_i"))).alias("left"),
+                    (F.col("cell.j") == F.col("own_j")).alias("right"), "node", "component"))
+
+
 def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text", percent: int = 80,
                     miss: float = 1e-6) -> DataFrame:
     """(id, n_shingles, component_id, kept) for every row of ``documents``.
@@ -148,35 +217,22 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     sketches = saved(texts.mapInArrow(_sketches, f"id {kind}, n_shingles bigint, node binary, signature binary"),
                      "sketches")
     classes = saved(sketches.filter("id is not null and node is not null").groupBy("node")
-                    .agg(F.min("id").alias("id"), F.first("signature").alias("signature")), "classes")
+                    .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "classes")
 
     width = 4 * BAND_ROWS
     bands = F.array(*[F.xxhash64(F.lit(b), F.substring("signature", b * width + 1, width)) for b in range(BANDS)])
     filed = classes.select("node", F.explode(bands).alias("bucket"))
     rank = F.shiftrightunsigned(F.xxhash64("node"), 11) / float(1 << 53)
     shared = filed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct(rank.alias("r"), "node"))["node"].alias("first"))
-    buckets = saved(filed.join(shared.filter("size > 1"), "bucket").withColumn("rank", rank), "buckets")
+    buckets = saved(filed.join(shared.filter("size > 1"), "bucket"), "buckets")
 
+    needed = fewest_matches(percent / 100, miss)
     pairs = buckets.filter("node != first").select("node", F.col("first").alias("lead")).distinct()
-    links, leaders, led = None, 8, 0
-    while True:
-        fresh = _confirmed(pairs, classes, texts, percent, miss)
-        links = saved(fresh if links is None else links.union(fresh), "links")
-        components = link_components(links, "node", "lead")
-        # Buckets whose members are still in several components need further leaders.
-        placed = (buckets.join(components, "node", "left")
-                  .withColumn("component", F.coalesce("component", "node")))
-        open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")) \
-            .filter("a != b").select("bucket")
-        placed = saved(placed.join(open_buckets, "bucket", "left_semi"), "open")
-        largest = placed.filter(f"size > 2 and size > {led}").agg(F.max("size")).first()[0]
-        if largest is None:
-            break
-        lead = (placed.filter((F.col("rank") * F.col("size") < leaders) & (F.col("rank") * F.col("size") >= led))
-                .select("bucket", F.col("node").alias("lead"), F.col("rank").alias("lead_rank"), F.col("component").alias("lead_component")))
-        pairs = (placed.join(lead, "bucket").filter("rank > lead_rank and component != lead_component and lead != first")
-                 .select("node", "lead").distinct())
-        led, leaders = leaders, leaders * 8
+    links = saved(_confirmed(pairs, classes, texts, percent, needed), "links")
+    cells = saved(_cells(buckets, classes, link_components(links, "node", "lead")), "cells")
+    found = (cells.join(classes.select("node", "signature"), "node").join(_sets_of(cells, classes, texts), "node")
+             .groupBy("bucket", "i", "j").applyInArrow(_compare(needed, percent), "node binary, lead binary"))
+    components = link_components(links.union(found), "node", "lead")
 
     # From classes back to documents, with the smallest id of each component.
     placed = classes.select("node", "id").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
