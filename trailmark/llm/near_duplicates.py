@@ -153,19 +153,12 @@ def _compare(needed: dict[int, int], percent: int):
     return run
 
 
-def _sets_of(nodes: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """(node, shingles) of the given classes, from one text each."""
-    ids = classes.join(nodes.select("node").distinct(), "node", "left_semi").select("id")
-    return saved(texts.join(ids, "id", "left_semi").select("text").mapInArrow(_sets, "node binary, shingles array<bigint>"), "sets")
-
-
-def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: int, needed: dict[int, int]) -> DataFrame:
+def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int, needed: dict[int, int]) -> DataFrame:
     """The (node, lead) pairs whose sets overlap enough."""
     signed = (pairs.join(classes.select("node", "signature"), "node")
               .join(classes.select(F.col("node").alias("lead"), F.col("signature").alias("lead_signature")), "lead")
               .select("node", "lead", "signature", "lead_signature"))
     close = saved(signed.mapInArrow(_prune(needed), "node binary, lead binary"), "pairs")
-    sets = _sets_of(close.select("node").union(close.select("lead")), classes, texts)
     # The leader's set, which many pairs share, is joined last, so that no copy of it is shuffled.
     both = (close.join(sets, "node")
             .join(sets.select(F.col("node").alias("lead"), F.col("shingles").alias("lead_shingles")), "lead")
@@ -226,11 +219,15 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     shared = filed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct(rank.alias("r"), "node"))["node"].alias("first"))
     buckets = saved(filed.join(shared.filter("size > 1"), "bucket"), "buckets")
 
+    # The texts are shuffled once, for the sets of all classes that have bucket mates.
+    ids = classes.join(buckets.select("node").distinct(), "node", "left_semi").select("id")
+    sets = saved(texts.join(ids, "id", "left_semi").select("text").mapInArrow(_sets, "node binary, shingles array<bigint>"), "sets")
+
     needed = fewest_matches(percent / 100, miss)
     pairs = buckets.filter("node != first").select("node", F.col("first").alias("lead")).distinct()
-    links = saved(_confirmed(pairs, classes, texts, percent, needed), "links")
+    links = saved(_confirmed(pairs, classes, sets, percent, needed), "links")
     cells = saved(_cells(buckets, classes, link_components(links, "node", "lead")), "cells")
-    found = (cells.join(classes.select("node", "signature"), "node").join(_sets_of(cells, classes, texts), "node")
+    found = (cells.join(classes.select("node", "signature"), "node").join(sets, "node")
              .groupBy("bucket", "i", "j").applyInArrow(_compare(needed, percent), "node binary, lead binary"))
     components = link_components(links.union(found), "node", "lead")
 
