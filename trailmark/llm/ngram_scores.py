@@ -4,7 +4,8 @@ The corpus is stored once in blocks of hashed words.  Each block sends its
 distinct n-grams with their counts to tables partitioned by n-gram hash, where
 the counts of all blocks are added up, and joins the totals of its own
 n-grams.  What is shuffled is one entry for each n-gram and block, so a
-frequent n-gram weighs no more than others, and nothing is pruned.
+frequent n-gram weighs no more than others, and nothing is pruned.  Sorted
+n-gram hashes travel as the steps between them.
 """
 
 from __future__ import annotations
@@ -26,19 +27,28 @@ TABLE_ENTRIES = 1 << 22
 _STEP = np.uint64(0xA0761D6478BD642F)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """The values' first bytes, then their second ones and so on, which puts the zeros of small values together for compression."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", CORPUS_BLOCK):
         words, offsets = word_hashes(batch.column("text"))
         vocabulary, places = np.unique(words, return_inverse=True)
         yield pa.RecordBatch.from_arrays([
             pa.array([batch.column("id").to_pylist()], pa.list_(batch.column("id").type)), pa.array([offsets], pa.list_(pa.int64())),
-            pa.array([vocabulary.tobytes()], pa.binary()), pa.array([places.astype(np.uint32).tobytes()], pa.binary())],
+            pa.array([vocabulary.tobytes()], pa.binary()), pa.array([_packed(places.astype(np.uint32))], pa.binary())],
             ["ids", "offsets", "vocabulary", "places"])
 
 
 def _ngrams(vocabulary: bytes, places: bytes, order: int) -> list[np.ndarray]:
     """For n = 1 to ``order``: the hash of the n words up to each word, across the edges of texts too."""
-    words = np.frombuffer(vocabulary, dtype=np.uint64)[np.frombuffer(places, dtype=np.uint32)]
+    words = np.frombuffer(vocabulary, dtype=np.uint64)[_unpacked(places, np.uint32)]
     out = [mixed(words + np.uint64(1))]
     for n in range(2, order + 1):
         longer = np.zeros_like(words)
@@ -63,23 +73,24 @@ def _entries(order: int, bits: int):
                 cuts = [(p, a, b) for p, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([p for p, _, _ in cuts], pa.int32()), pa.array([row["block"]] * len(cuts), pa.int64()),
-                    pa.array([known[a:b].tobytes() for _, a, b in cuts], pa.binary()),
-                    pa.array([counts[a:b].astype(np.uint32).tobytes() for _, a, b in cuts], pa.binary())], ["part", "block", "ngrams", "counts"])
+                    pa.array([_packed(np.diff(known[a:b], prepend=np.uint64(0))) for _, a, b in cuts], pa.binary()),
+                    pa.array([_packed(counts[a:b].astype(np.uint32)) for _, a, b in cuts], pa.binary())], ["part", "block", "steps", "counts"])
     return run
 
 
 def _totals(part: pa.Table) -> pa.Table:
     """Add up the blocks' counts of one table and answer each block in the order in which it asked."""
-    ngrams = np.frombuffer(b"".join(part["ngrams"].to_pylist()), dtype=np.uint64)
-    counts = np.frombuffer(b"".join(part["counts"].to_pylist()), dtype=np.uint32)
+    asked = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in part["steps"].to_pylist()]
+    ngrams = np.concatenate(asked)
+    counts = np.concatenate([_unpacked(x, np.uint32) for x in part["counts"].to_pylist()])
     order = np.argsort(ngrams, kind="stable")
     first = np.flatnonzero(np.concatenate(([True], np.diff(ngrams[order]) != 0)))
     sums = np.add.reduceat(counts[order].astype(np.uint64), first)
     totals = np.empty(len(ngrams), dtype=np.uint64)
     totals[order] = np.repeat(sums, np.diff(np.append(first, len(ngrams))))
-    ends = np.cumsum([len(x) // 8 for x in part["ngrams"].to_pylist()])
+    ends = np.cumsum([len(x) for x in asked])
     return pa.table({"block": part["block"], "part": part["part"],
-                     "totals": pa.array([x.tobytes() for x in np.split(totals, ends[:-1])], pa.binary())})
+                     "totals": pa.array([_packed(x) for x in np.split(totals, ends[:-1])], pa.binary())})
 
 
 def _scores(order: int, backoff: float, least: int, corpus_words: int):
@@ -89,7 +100,8 @@ def _scores(order: int, backoff: float, least: int, corpus_words: int):
                 offsets = np.array(row["offsets"])
                 grams, whole = _ngrams(row["vocabulary"], row["places"], order), _whole(offsets, order)
                 known = np.unique(np.concatenate([g[w] for g, w in zip(grams, whole)]))
-                totals = np.frombuffer(b"".join(a["totals"] for a in sorted(row["answers"] or [], key=lambda a: a["part"])), dtype=np.uint64)
+                answers = sorted(row["answers"] or [], key=lambda a: a["part"])
+                totals = np.concatenate([np.zeros(0, np.uint64), *(_unpacked(a["totals"], np.uint64) for a in answers)])
                 context, score = np.full(len(grams[0]), float(corpus_words)), np.zeros(len(grams[0]))
                 for n, (gram, fits) in enumerate(zip(grams, whole)):
                     count = np.zeros(len(gram))
@@ -123,9 +135,9 @@ def score_by_ngrams(documents: DataFrame, id: str = "doc_id", text: str = "text"
     kind = dict(texts.dtypes)["id"]
     blocks = saved(texts.mapInArrow(_blocks, f"ids array<{kind}>, offsets array<bigint>, vocabulary binary, places binary")
                    .withColumn("block", F.monotonically_increasing_id()), "blocks")
-    words = blocks.agg(F.sum(F.octet_length("places")) / 4).first()[0] or 0
+    words = blocks.agg(F.sum(F.element_at("offsets", -1))).first()[0] or 0
     bits = max(0, int(words * order / TABLE_ENTRIES).bit_length())
-    entries = blocks.mapInArrow(_entries(order, bits), "part int, block bigint, ngrams binary, counts binary")
+    entries = blocks.mapInArrow(_entries(order, bits), "part int, block bigint, steps binary, counts binary")
     answers = (entries.groupBy("part").applyInArrow(_totals, "block bigint, part int, totals binary")
                .groupBy("block").agg(F.collect_list(F.struct("part", "totals")).alias("answers")))
     scores = (blocks.join(answers, "block", "left")
