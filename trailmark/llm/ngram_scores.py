@@ -28,27 +28,41 @@ _STEP = np.uint64(0xA0761D6478BD642F)
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """The values' first bytes, then their second ones and so on, which puts the zeros of small values together for compression."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """Their number of bytes, then, compressed, the values' first bytes, their second ones and so on; small values take little."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(data, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd")
+    return np.frombuffer(planes, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _packed_hashes(hashes: np.ndarray) -> bytes:
+    """The steps from each hash to the next, which are small where hashes are sorted."""
+    return _packed(np.diff(hashes, prepend=np.uint64(0)))
+
+
+def _unpacked_hashes(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", CORPUS_BLOCK):
         words, offsets = word_hashes(batch.column("text"))
-        vocabulary, places = np.unique(words, return_inverse=True)
+        vocabulary, places, counts = np.unique(words, return_inverse=True, return_counts=True)
+        frequent = np.argsort(-counts, kind="stable")  # frequent words get small places
+        rank = np.empty(len(frequent), dtype=np.uint32)
+        rank[frequent] = np.arange(len(frequent))
         yield pa.RecordBatch.from_arrays([
             pa.array([batch.column("id").to_pylist()], pa.list_(batch.column("id").type)), pa.array([offsets], pa.list_(pa.int64())),
-            pa.array([vocabulary.tobytes()], pa.binary()), pa.array([_packed(places.astype(np.uint32))], pa.binary())],
+            pa.array([_packed_hashes(vocabulary[frequent])], pa.binary()), pa.array([_packed(rank[places])], pa.binary())],
             ["ids", "offsets", "vocabulary", "places"])
 
 
 def _ngrams(vocabulary: bytes, places: bytes, order: int) -> list[np.ndarray]:
     """For n = 1 to ``order``: the hash of the n words up to each word, across the edges of texts too."""
-    words = np.frombuffer(vocabulary, dtype=np.uint64)[_unpacked(places, np.uint32)]
+    words = _unpacked_hashes(vocabulary)[_unpacked(places, np.uint32)]
     out = [mixed(words + np.uint64(1))]
     for n in range(2, order + 1):
         longer = np.zeros_like(words)
@@ -73,14 +87,14 @@ def _entries(order: int, bits: int):
                 cuts = [(p, a, b) for p, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([p for p, _, _ in cuts], pa.int32()), pa.array([row["block"]] * len(cuts), pa.int64()),
-                    pa.array([_packed(np.diff(known[a:b], prepend=np.uint64(0))) for _, a, b in cuts], pa.binary()),
-                    pa.array([_packed(counts[a:b].astype(np.uint32)) for _, a, b in cuts], pa.binary())], ["part", "block", "steps", "counts"])
+                    pa.array([_packed_hashes(known[a:b]) for _, a, b in cuts], pa.binary()),
+                    pa.array([_packed(counts[a:b].astype(np.uint32)) for _, a, b in cuts], pa.binary())], ["part", "block", "ngrams", "counts"])
     return run
 
 
 def _totals(part: pa.Table) -> pa.Table:
     """Add up the blocks' counts of one table and answer each block in the order in which it asked."""
-    asked = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in part["steps"].to_pylist()]
+    asked = [_unpacked_hashes(x) for x in part["ngrams"].to_pylist()]
     ngrams = np.concatenate(asked)
     counts = np.concatenate([_unpacked(x, np.uint32) for x in part["counts"].to_pylist()])
     order = np.argsort(ngrams, kind="stable")
@@ -137,7 +151,7 @@ def score_by_ngrams(documents: DataFrame, id: str = "doc_id", text: str = "text"
                    .withColumn("block", F.monotonically_increasing_id()), "blocks")
     words = blocks.agg(F.sum(F.element_at("offsets", -1))).first()[0] or 0
     bits = max(0, int(words * order / TABLE_ENTRIES).bit_length())
-    entries = blocks.mapInArrow(_entries(order, bits), "part int, block bigint, steps binary, counts binary")
+    entries = blocks.mapInArrow(_entries(order, bits), "part int, block bigint, ngrams binary, counts binary")
     answers = (entries.groupBy("part").applyInArrow(_totals, "block bigint, part int, totals binary")
                .groupBy("block").agg(F.collect_list(F.struct("part", "totals")).alias("answers")))
     scores = (blocks.join(answers, "block", "left")
