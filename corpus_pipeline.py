@@ -20,6 +20,7 @@ from trailmark.llm import toxicity as classifier
 from trailmark.llm.contamination import contained_items
 from trailmark.llm.mixing import mix_sources
 from trailmark.llm.near_duplicates import near_duplicates
+from trailmark.llm.ranks import running_total
 from trailmark.llm.sharding import shard_documents
 from trailmark.runtime import saved
 
@@ -50,8 +51,20 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with their shard, of 16 equal ones, and their slot in it."""
-    return shard_documents(docs, 16)
+    """All documents with their shard, of 16 equal ones, and their slot in it.
+
+    A shard's slots follow the order of the mix, which is the order of the rows
+    in the Parquet files that ``docs`` are read from.
+    """
+    name = F.col("_metadata.file_name")
+    number = lambda pattern: F.regexp_extract(name, pattern, 1).try_cast("bigint")
+    # Spark numbers the files of a sorted table, and the pieces into which a long one is cut.
+    file = F.struct(number(r"^part-(\d+)").alias("part"), number(r"-c(\d+)").alias("piece"), F.xxhash64("_metadata.file_path").alias("path"))
+    rows = docs.withColumns({"_file": file, "_row": F.col("_metadata.row_index")})
+    placed = shard_documents(rows.select("doc_id", "text", "_file", "_row"), 16, keep=["_file", "_row"]).drop("slot")
+    placed = running_total(placed, ["shard"], F.lit(1), F.col("_file"), [F.col("_row")], "slot")
+    new = ["size", "text_crc32", "shard", "slot"]
+    return rows.drop(*new).join(placed, ["_file", "_row"]).select(*[c for c in docs.columns if c not in new], *new)
 
 
 STAGES = [
