@@ -178,6 +178,17 @@ def test_late_events_go_to_side_table(spark):
         ("checkout", "k1", 2), ("click", "c1", 2)]
 
 
+def test_late_event_job_finds_late_rows_of_a_single_file(spark):
+    from trailmark.plans.jobs import stream_late_event_capture
+
+    root = tempfile.mkdtemp(prefix="run-latejob-", dir="/tmp")
+    feeds = _write_batches(root, ["c1@50000 c2@50001/2/p c3@9000 c4@49000 k1@50000 k2@50001/2/p k3@9010 k4@49010"])
+    for path, name in zip(feeds, ("click_feed", "checkout_feed")):
+        spark.read.parquet(path).write.parquet(f"{root}/{name}.parquet")
+    late = stream_late_event_capture(spark, root).collect()
+    assert sorted((r["event_type"], r["event_id"]) for r in late) == [("checkout", "k3"), ("click", "c3")]
+
+
 def test_rename_between_batches_reaches_later_rows_only(spark):
     root, table = _fresh(spark, "rename")
     users_path = os.path.join(root, "users")

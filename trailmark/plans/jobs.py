@@ -11,6 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from trailmark.operators import approx, graphs
 from trailmark.operators import attribution as attr
@@ -31,6 +32,7 @@ from trailmark.sinks.event_tables import read_if_present
 from trailmark.streaming import attribution as stream_attr
 from trailmark.streaming import windows as win
 from trailmark.streaming.ingest import await_all, start_ingest_stream
+from trailmark.streaming.sources import order_files
 
 LOG = logging.getLogger(__name__)
 
@@ -491,11 +493,38 @@ def stream_user_dimension_upserts(spark: SparkSession, base_dir: str) -> DataFra
     return win.latest_snapshot(spark, f"{work}/snapshots")
 
 
-def stream_late_event_capture(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Events arriving after their session closed, kept in a side table."""
+def _write_steps(envelopes: DataFrame, path: str, steps: int) -> None:
+    """Write a feed in ``steps`` files of equal row counts that a stream reads one after another, in order of arrival.
+
+    The feed's own files arrive in the order in which a stream reads them, by modification time.
+    """
+    place = [F.col(f"_metadata.{c}").alias(f"_{c}") for c in ("file_modification_time", "file_path", "row_index")]
+    placed = envelopes.select("*", *place)
+    files = placed.groupBy("_file_modification_time", "_file_path").agg((F.max("_row_index") + 1).alias("_rows"))
+    whole = Window.partitionBy(F.lit(0))
+    before = whole.orderBy("_file_modification_time", "_file_path").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select("_file_path", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"),
+                         F.sum("_rows").over(whole).alias("_total"))
+    step = F.floor((F.col("_start") + F.col("_row_index")) * steps / F.col("_total")).cast("int")
+    (placed.join(F.broadcast(files), "_file_path").repartitionById(steps, step).select(*envelopes.columns)
+     .write.parquet(path))
+    order_files(envelopes.sparkSession, path)
+
+
+def stream_late_event_capture(spark: SparkSession, base_dir: str, steps: int = 200) -> DataFrame:
+    """Events arriving after their session closed, kept in a side table.
+
+    An event can only be late if others came in an earlier batch, so both
+    feeds are replayed in order of arrival, one batch for each step.
+    """
     work = new_work_dir(spark, "late-events")
-    _await(win.start_late_event_capture(spark, _feed(base_dir, "click"), _feed(base_dir, "checkout"),
-                                        f"{work}/late", f"{work}/frontier", f"{work}/checkpoint"))
+    feeds = {feed: read_envelopes(spark, base_dir, feed) for feed in ("click", "checkout")}
+    # No step is empty, so that both feeds keep pace.
+    steps = max(1, min(steps, *(feed.count() for feed in feeds.values())))
+    for name, feed in feeds.items():
+        _write_steps(feed, f"{work}/{name}", steps)
+    _await(win.start_late_event_capture(spark, f"{work}/click", f"{work}/checkout", f"{work}/late", f"{work}/frontier",
+                                        f"{work}/checkpoint", max_files_per_trigger=1))
     late = read_if_present(spark, f"{work}/late")
     if late is None:
         return spark.createDataFrame([], LATE_EVENT_SCHEMA)

@@ -27,6 +27,19 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(as_glob(path))
 
 
+def order_files(spark: SparkSession, path: str) -> None:
+    """Give a folder's part files modification times in the order of their numbers, the order in which streams read them."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files = [f for f in fs.listStatus(folder) if f.getPath().getName().startswith("part-")]
+    files.sort(key=lambda f: int(f.getPath().getName().split("-")[1]))
+    first = max((f.getModificationTime() for f in files), default=0) // 1000 * 1000
+    for k, f in enumerate(files):
+        fs.setTimes(f.getPath(), first + 1000 * k, -1)
+        if fs.getFileStatus(f.getPath()).getModificationTime() != first + 1000 * k:
+            raise RuntimeError(f"{path}: this file system doesn't keep modification times")
+
+
 def read_table_stream(spark: SparkSession, path: str, schema: str,
                       max_files_per_trigger: int | None = None, folder: bool = False) -> DataFrame:
     """Any Parquet table as a stream, with an explicit schema.
