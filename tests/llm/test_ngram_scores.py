@@ -8,6 +8,7 @@ from math import isclose, log
 
 import pytest
 
+from trailmark.llm.jobs import document_language_scores
 from trailmark.llm.ngram_scores import score_by_ngrams
 
 
@@ -39,5 +40,12 @@ def test_scores_equal_dictionary_counts(spark, order):
         assert (found[i].mean_log_score is None) == (n == 0)
 
 
+def test_the_job_scores_words_by_the_two_before_them(spark, tmp_path):
+    texts = ["a b c", "a b c", "x b d", "x b d"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.log_score for r in document_language_scores(spark, str(tmp_path)).collect()}
+    assert all(isclose(found[i], score) for i, (_, score) in enumerate(by_dictionary(texts, 3)))
+
+
 def test_empty_table(spark):
     assert score_by_ngrams(spark.createDataFrame([], "doc_id long, text string, block int")).count() == 0

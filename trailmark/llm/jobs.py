@@ -88,5 +88,5 @@ def private_data_spans(spark: SparkSession, base: str) -> DataFrame:
 
 
 def document_language_scores(spark: SparkSession, base: str) -> DataFrame:
-    """Stupid-backoff score of every document under a bigram model of all documents."""
-    return score_by_ngrams(_table(spark, base, "documents"), order=2)
+    """Stupid-backoff score of every document under a trigram model of all documents."""
+    return score_by_ngrams(_table(spark, base, "documents"), order=3)
