@@ -6,41 +6,33 @@ on and has to place it before slot ceil((k + 1) * Q / c).  Filling every slot
 with the released block of the earliest deadline keeps each source less than
 one block from its target share at every point.  The schedule repeats every Q
 slots, so it is worked out once, for one cycle, and read off for any block.
+
+Sources worth less than two slots share lanes.  The turns of a shared lane are
+the slots of a cycle of its own, nested as often as needed, so that small
+sources too appear by their weights.  A nested source stays less than two
+blocks from its target share.  Shares are rounded to whole slots, one at least.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from trailmark.llm.ranks import even_part, running_total, shuffled
+from trailmark.runtime import saved
 
 CYCLE = 1000
 
 
-def source_shares(sizes: DataFrame, exponent: float, factors: dict[str, float] | None = None, cycle: int = CYCLE) -> DataFrame:
-    """(source, lane, slots): each source's lane and the lane's slots in a cycle.
-
-    A source's weight is ``factor * size ** exponent``.  Sources worth less
-    than two slots share lane 0, so that there are never more lanes than half
-    the slots, however many sources there are.  The slots add up to ``cycle``.
-    """
+def _weights(sizes: DataFrame, exponent: float, factors: dict[str, float] | None) -> DataFrame:
+    """(source, weight): ``factor * size ** exponent``."""
     factor = F.lit(1.0)
     for name, value in (factors or {}).items():
         factor = F.when(F.col("source").eqNullSafe(F.lit(name)), F.lit(float(value))).otherwise(factor)
-    weighed = sizes.select("source", (factor * F.pow(F.col("size").cast("double"), F.lit(exponent))).alias("weight"))
-    total = weighed.agg(F.sum("weight").alias("total"))
-    weighed = weighed.join(F.broadcast(total)).withColumn("weight", F.col("weight") / F.col("total")).drop("total")
-    small = F.col("weight") * cycle < 2
-    # The lane's key is a struct, as the source itself may be null.
-    weighed = weighed.withColumn("key", F.struct((~small).alias("own"), F.when(~small, F.col("source")).alias("name")))
-    lanes = weighed.groupBy("key").agg(F.sum("weight").alias("weight"))
-    order = Window.partitionBy(F.lit(0)).orderBy("key")
-    lanes = (lanes.withColumn("lane", F.row_number().over(order) - 1)
-             .withColumn("upto", F.greatest(F.round(F.sum("weight").over(order) * cycle), F.lit(1.0)).cast("int")))
-    lanes = lanes.withColumn("slots", F.col("upto") - F.coalesce(F.lag("upto").over(order), F.lit(0)))
-    return weighed.join(lanes.select("key", "lane", "slots"), "key").select("source", "lane", "slots")
+    return sizes.select("source", (factor * F.pow(F.col("size").cast("double"), F.lit(exponent))).alias("weight"))
 
 
 def _cycle_slots(shares: Column, cycle: int) -> Column:
@@ -61,12 +53,48 @@ def _cycle_slots(shares: Column, cycle: int) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(cycle - 1)), start, fill, lambda s: s["filled"])
 
 
-def cycle_schedule(shares: DataFrame, cycle: int = CYCLE) -> DataFrame:
-    """(lane, turn, slot): the slot of a cycle in which a lane has its turn, from 0."""
-    lanes = shares.select("lane", "slots").distinct().agg(F.array_sort(F.collect_list(F.struct("lane", "slots"))).alias("l"))
-    filled = (lanes.filter(F.size("l") > 0).select(F.posexplode(_cycle_slots(F.col("l.slots"), cycle)).alias("slot", "lane")))
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy("slot")) - 1
-    return filled.select("lane", turn.alias("turn"), "slot")
+def _lanes(sources: DataFrame, cycle: int) -> DataFrame:
+    """Deal the sources of each ``node``, a cycle, to its lanes: adds lane, sharing (sources in the lane) and turns (its slots)."""
+    whole = sources.groupBy("node").agg(F.sum("weight").alias("total"), F.count(F.lit(1)).alias("n"))
+    share = F.when(F.col("total") > 0, F.try_divide("weight", "total")).otherwise(1 / F.col("n"))
+    rows = sources.join(whole, "node").withColumn("share", share).drop("total", "n")
+    small = F.col("share") * cycle < 2
+    # Small sources are dealt to lanes of about a thirtieth of the cycle, by running totals in whole units.
+    units = F.when(small, F.ceil(F.col("share") * float(1 << 50))).otherwise(F.lit(0))
+    key = F.struct(F.col("source"))
+    rows = running_total(rows, ["node"], units, even_part(key), [shuffled(key), F.col("source")], "before")
+    shared = rows.groupBy("node").agg(F.sum(units).alias("shared"))
+    groups = F.greatest(F.floor(F.col("shared") / float(1 << 50) * cycle / max(4, cycle // 32)), F.lit(1))
+    group = F.least(F.floor(F.coalesce(F.try_divide(F.col("before") * groups.cast("double"), F.col("shared")), F.lit(0.0))), groups - 1)
+    # The lane's key is a struct, as the source itself may be null.
+    rows = rows.join(shared, "node").withColumn("key", F.struct(
+        (~small).alias("own"), F.when(small, group).alias("group"), F.when(~small, F.col("source")).alias("name"))).drop("before", "shared")
+    order = Window.partitionBy("node").orderBy("key")
+    lanes = (rows.groupBy("node", "key").agg(F.sum("share").alias("share"), F.count(F.lit(1)).alias("sharing"))
+             .withColumn("lane", F.row_number().over(order) - 1)
+             .withColumn("upto", F.greatest(F.round(F.sum("share").over(order) * cycle), F.lit(1.0)).cast("int")))
+    lanes = lanes.withColumn("slots", F.col("upto") - F.coalesce(F.lag("upto").over(order), F.lit(0)))
+    filled = (lanes.groupBy("node").agg(F.array_sort(F.collect_list(F.struct("lane", "slots"))).alias("l"))
+              .select("node", F.posexplode(_cycle_slots(F.col("l.slots"), cycle)).alias("slot", "lane")))
+    turns = filled.groupBy("node", "lane").agg(F.array_sort(F.collect_list("slot")).alias("turns"))
+    return (rows.join(lanes.select("node", "key", "lane", "sharing"), ["node", "key"]).join(turns, ["node", "lane"])
+            .select("source", "weight", "node", "levels", "lane", "sharing", "turns"))
+
+
+def source_schedule(sizes: DataFrame, exponent: float, factors: dict[str, float] | None = None, cycle: int = CYCLE) -> DataFrame:
+    """(source, levels): from the innermost cycle out, the slots in which the source, then its shared lanes, have their turns."""
+    if cycle < 8:
+        raise ValueError("a cycle needs 8 slots at least")
+    rows = _weights(sizes, exponent, factors).select("*", F.array().cast("array<int>").alias("node"),
+                                                     F.array().cast("array<array<int>>").alias("levels"))
+    done = []
+    while True:
+        dealt = saved(_lanes(rows, cycle), "lanes")
+        levels = F.concat(F.array("turns"), "levels").alias("levels")
+        done.append(dealt.filter("sharing = 1").select("source", levels))
+        rows = dealt.filter("sharing > 1").select("source", "weight", F.concat("node", F.array("lane")).alias("node"), levels)
+        if rows.isEmpty():
+            return reduce(DataFrame.unionAll, done)
 
 
 def mix_sources(documents: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source",
@@ -74,7 +102,7 @@ def mix_sources(documents: DataFrame, id: str = "doc_id", text: str = "text", so
                 cycle: int = CYCLE) -> DataFrame:
     """``documents`` with their place in the mix: (mix_lane, mix_block, mix_slot, mix_offset).
 
-    Sorting by (mix_slot, mix_offset) gives the mix.  Every row appears once:
+    Sorting by (mix_slot, mix_offset) gives the mix; ``mix_lane`` numbers the sources.  Every row appears once:
     when a source has no more blocks, the others go on in the same proportions.
     A source's documents are in random, repeatable order.  A document counts
     with its bytes plus one and belongs to the block in which it begins.  Null
@@ -83,14 +111,14 @@ def mix_sources(documents: DataFrame, id: str = "doc_id", text: str = "text", so
     new = ["mix_lane", "mix_block", "mix_slot", "mix_offset"]
     rows = documents.drop(*new).withColumn("_size", F.coalesce(F.octet_length(text), F.lit(0)) + 1)
     sizes = rows.groupBy(F.col(source).alias("source")).agg(F.sum("_size").alias("size"))
-    shares = source_shares(sizes, exponent, factors, cycle)
-    schedule = cycle_schedule(shares, cycle).withColumnRenamed("lane", "mix_lane")
-    lane_of = shares.select(F.struct(F.col("source")).alias("_source"), F.col("lane").alias("mix_lane"), "slots")
-    placed = rows.withColumn("_source", F.struct(F.col(source).alias("source"))).join(lane_of, "_source")
-    placed = running_total(placed, ["mix_lane"], F.col("_size"), even_part(F.col(id)), [shuffled(F.col(id)), F.col("_size")], "_before")
-    return (placed.withColumn("mix_block", F.floor(F.col("_before") / block_bytes))
-            .withColumn("mix_offset", F.col("_before") % block_bytes)
-            .withColumn("turn", (F.col("mix_block") % F.col("slots")).cast("int"))
-            .join(schedule, ["mix_lane", "turn"])
-            .withColumn("mix_slot", F.floor(F.col("mix_block") / F.col("slots")) * cycle + F.col("slot"))
+    schedule = source_schedule(sizes, exponent, factors, cycle).select(F.struct("source").alias("_source"), "levels")
+    schedule = saved(running_total(schedule, [], F.lit(1), even_part(F.col("_source")), [shuffled(F.col("_source")), F.col("_source")], "mix_lane")
+                     .withColumn("mix_lane", F.col("mix_lane").cast("int")), "schedule")
+    placed = rows.withColumn("_source", F.struct(F.col(source).alias("source")))
+    placed = running_total(placed, ["_source"], F.col("_size"), even_part(F.col(id)), [shuffled(F.col(id)), F.col("_size")], "_before")
+    # A lane's k-th turn is a slot of its cycle, and that slot's number is the turn of the lane around it.
+    slot = F.aggregate("levels", F.col("mix_block"), lambda turn, turns: (
+        F.floor(turn / F.size(turns)) * cycle + F.get(turns, (turn % F.size(turns)).cast("int"))))
+    return (placed.join(schedule, "_source").withColumn("mix_block", F.floor(F.col("_before") / block_bytes))
+            .withColumn("mix_offset", F.col("_before") % block_bytes).withColumn("mix_slot", slot)
             .select(*[c for c in documents.columns if c not in new], *new))
