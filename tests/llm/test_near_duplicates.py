@@ -7,7 +7,7 @@ import random
 import pytest
 
 from trailmark.llm import near_duplicates as near_duplicates_module
-from trailmark.llm.near_duplicates import fewest_matches, near_duplicates
+from trailmark.llm.near_duplicates import BAND_ROWS, band_count, fewest_matches, near_duplicates
 
 
 def brute_force(rows, percent):
@@ -72,3 +72,8 @@ def test_fewest_matches_keep_pairs_at_the_threshold():
     for n, fewest in fewest_matches(0.85, 1e-6).items():
         lost = sum(comb(n, m) * 0.85**m * 0.15**(n - m) for m in range(fewest))
         assert lost < 1e-5 and fewest > n // 4
+
+
+@pytest.mark.parametrize("threshold", [0.7, 0.8, 0.85, 1.0])
+def test_pairs_at_the_threshold_share_a_band(threshold):
+    assert (1 - threshold**BAND_ROWS) ** band_count(threshold, 1e-6) <= 1e-6

@@ -17,7 +17,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb
+from math import ceil, comb, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +29,22 @@ from trailmark.llm.words import mixed, shingle_hashes, slices, word_hashes
 from trailmark.operators.graphs import link_components
 from trailmark.runtime import saved
 
-BANDS, BAND_ROWS = 24, 5
-HASHES = BANDS * BAND_ROWS
-_MULTIPLIERS = np.random.default_rng(7).integers(1, 2**31, (2, HASHES), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+BAND_ROWS = 5
 _SHINGLES_AT_ONCE = 1 << 15
 # Signatures and shingles on each side of a cell.
 CELL_BYTES = 4 << 20
 
 
+def band_count(threshold: float, miss: float) -> int:
+    """The fewest bands with which a pair at the threshold shares none with a probability of ``miss`` at most."""
+    return ceil(log(miss) / log1p(-threshold**BAND_ROWS)) if threshold < 1 else 1
+
+
+def multipliers(hashes: int) -> np.ndarray:
+    """Two odd factors for each hash function."""
+    return np.random.default_rng(7).integers(1, 2**31, (2, hashes), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+
+
 def distinct_shingles(texts: pa.Array) -> list[np.ndarray]:
     """Each text's sorted distinct shingle hashes."""
     hashes, offsets = shingle_hashes(*word_hashes(texts))
@@ -49,29 +57,32 @@ def set_fingerprint(shingles: np.ndarray) -> bytes:
     return np.array([np.sum(shingles, dtype=np.uint64), np.sum(other, dtype=np.uint64)], dtype=">u8").tobytes()
 
 
-def minhash(shingles: np.ndarray) -> np.ndarray:
+def minhash(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """The smallest value of a non-empty set under each hash function."""
-    least = np.full(HASHES, 2**32 - 1, dtype=np.uint32)
+    least = np.full(factors.shape[1], 2**32 - 1, dtype=np.uint32)
     for low in range(0, len(shingles), _SHINGLES_AT_ONCE):
         part = shingles[low:low + _SHINGLES_AT_ONCE]
         high_half, low_half = (part >> np.uint64(32)).astype(np.uint32), part.astype(np.uint32)
         value, other = np.empty_like(high_half), np.empty_like(high_half)
-        for k in range(HASHES):
-            np.multiply(high_half, _MULTIPLIERS[0, k], out=value)
-            np.multiply(low_half, _MULTIPLIERS[1, k], out=other)
+        for k in range(factors.shape[1]):
+            np.multiply(high_half, factors[0, k], out=value)
+            np.multiply(low_half, factors[1, k], out=other)
             np.add(value, other, out=value)
             least[k] = min(least[k], value.min())
     return least
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        sets = distinct_shingles(batch.column("text"))
-        yield pa.RecordBatch.from_arrays([
-            batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
-            pa.array([set_fingerprint(s) if len(s) else None for s in sets], pa.binary()),
-            pa.array([minhash(s).tobytes() if len(s) else None for s in sets], pa.binary()),
-        ], ["id", "n_shingles", "node", "signature"])
+def _sketches(hashes: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factors = multipliers(hashes)
+        for batch in slices(batches, "text"):
+            sets = distinct_shingles(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([
+                batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([set_fingerprint(s) if len(s) else None for s in sets], pa.binary()),
+                pa.array([minhash(s, factors).tobytes() if len(s) else None for s in sets], pa.binary()),
+            ], ["id", "n_shingles", "node", "signature"])
+    return run
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +103,7 @@ def fewest_matches(threshold: float, miss: float, batch: int = BAND_ROWS * 4) ->
     most.  Pairs below ``miss`` go.
     """
     out = {}
-    for n in range(batch, HASHES + 1, batch):
+    for n in range(batch, band_count(threshold, miss) * BAND_ROWS + 1, batch):
         total = 0.0
         for m in range(n + 2):
             total += comb(n + 1, m) * threshold**m * (1 - threshold)**(n + 1 - m)
@@ -113,7 +124,8 @@ def _still_close(signatures: np.ndarray, left: np.ndarray, others: np.ndarray, r
 
 
 def _unpacked(signatures: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(signatures.to_pylist()), dtype=np.uint32).reshape(-1, HASHES)
+    rows = signatures.to_pylist()
+    return np.frombuffer(b"".join(rows), dtype=np.uint32).reshape(len(rows), len(rows[0]) // 4 if rows else 0)
 
 
 def _prune(needed: dict[int, int]):
@@ -174,7 +186,7 @@ def _cells(buckets: DataFrame, classes: DataFrame, components: DataFrame) -> Dat
     component with the j-th part of all members.  Of buckets with the same
     members one is enough.
     """
-    placed = (buckets.filter("size > 2").join(classes.select("node", (F.col("n_shingles") * 8 + HASHES * 4).alias("bytes")), "node")
+    placed = (buckets.filter("size > 2").join(classes.select("node", (F.col("n_shingles") * 8 + F.octet_length("signature")).alias("bytes")), "node")
               .join(components, "node", "left").select("bucket", "node", "bytes", F.coalesce("component", "node").alias("component")))
     of_component = placed.groupBy("bucket", "component").agg(
         F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes"), F.bit_xor(F.xxhash64("node")).alias("members"))
@@ -207,13 +219,14 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     """
     texts = documents.select(F.col(id).alias("id"), F.col(text).cast("binary").alias("text"))
     kind = dict(texts.dtypes)["id"]
-    sketches = saved(texts.mapInArrow(_sketches, f"id {kind}, n_shingles bigint, node binary, signature binary"),
+    n_bands = band_count(percent / 100, miss)
+    sketches = saved(texts.mapInArrow(_sketches(n_bands * BAND_ROWS), f"id {kind}, n_shingles bigint, node binary, signature binary"),
                      "sketches")
     classes = saved(sketches.filter("id is not null and node is not null").groupBy("node")
                     .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "classes")
 
     width = 4 * BAND_ROWS
-    bands = F.array(*[F.xxhash64(F.lit(b), F.substring("signature", b * width + 1, width)) for b in range(BANDS)])
+    bands = F.array(*[F.xxhash64(F.lit(b), F.substring("signature", b * width + 1, width)) for b in range(n_bands)])
     filed = classes.select("node", F.explode(bands).alias("bucket"))
     rank = F.shiftrightunsigned(F.xxhash64("node"), 11) / float(1 << 53)
     shared = filed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct(rank.alias("r"), "node"))["node"].alias("first"))
