@@ -10,10 +10,13 @@ from trailmark.llm.contamination import contained_items
 from trailmark.llm.line_dedup import drop_common_lines
 from trailmark.llm.mixing import mix_sources
 from trailmark.llm.near_duplicates import near_duplicates
+from trailmark.llm.nearest_vectors import nearest_vectors
 from trailmark.llm.ngram_scores import score_by_ngrams
 from trailmark.llm.sharding import shard_documents
 from trailmark.llm.similar_vectors import similar_vectors
 from trailmark.llm.url_rules import ALLOW, BLOCK, ListedRule, judge_urls
+from trailmark.llm.whitening import finite, fit_whitening, whiten
+from trailmark.runtime import saved
 
 URL_RULES = [
     ListedRule("org", "/", ALLOW),
@@ -90,3 +93,29 @@ def private_data_spans(spark: SparkSession, base: str) -> DataFrame:
 def document_language_scores(spark: SparkSession, base: str) -> DataFrame:
     """Stupid-backoff score of every document under a trigram model of all documents."""
     return score_by_ngrams(_table(spark, base, "documents"), order=3)
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest of all embeddings, by inner product, for every twentieth one: (query_id, rank, vec_id, score)."""
+    vectors = _table(spark, base, "embeddings")
+    return nearest_vectors(vectors.filter("vec_id % 20 = 0"), vectors, k=20).withColumnRenamed("id", "vec_id")
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every finite embedding along the first four principal components, one row for each: see ``fit_whitening``.
+
+    Entries are first rounded down to 256ths.  The fit takes each distinct
+    vector once.  ``deviation`` is the squared distance from the mean, times
+    the squared number of fitted vectors, exact; null beyond a BIGINT.
+    """
+    rows = (_table(spark, base, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+            .filter(finite(F.col("vector"))).withColumn("vector", F.transform("vector", lambda c: F.floor(c * 256))))
+    model = fit_whitening(saved(rows.select("vector").distinct(), "whitening-fit"))
+    if model is None:
+        return rows.sparkSession.createDataFrame([], "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double")
+    offset = F.zip_with("vector", F.array(*[F.lit(s).cast("bigint") for s in model.sums]), lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(model.n).cast("bigint")), s))
+    deviation = F.aggregate(offset, F.lit(0).cast("bigint"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.array(*[F.lit(float(e)) for e in model.explained[:4]]).cast("array<double>")
+    return (whiten(rows, model).select("vec_id", deviation.alias("deviation"), F.posexplode(F.slice("whitened", 1, 4)).alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error")))
