@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 from trailmark.operators import approx, graphs
 from trailmark.operators import attribution as attr
 from trailmark.operators import dimensions as dims
+from trailmark.operators import early_answers
 from trailmark.operators import models
 from trailmark.operators import reports
 from trailmark.operators import session_views as sv
@@ -172,6 +173,11 @@ def lookback_interval_attribution(spark: SparkSession, base_dir: str,
     return attr.lookback_attribution(clicks, checkouts, lookback_seconds)
 
 
+def early_answer_revisions(spark: SparkSession, base_dir: str, timer_seconds: float = 5.0) -> DataFrame:
+    """How often a session's early answers are revised, and when they settle, with a timer of five seconds."""
+    return early_answers.early_answer_revisions(load_events(spark, base_dir, distinct=False), timer_seconds)
+
+
 # ---- dimensions ----------------------------------------------------------------------------
 
 def _write_snapshot(spark: SparkSession, snapshot: DataFrame, label: str) -> DataFrame:
