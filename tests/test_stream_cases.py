@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import json
 import os
+import random
 import re
 import tempfile
+import time
 from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
@@ -21,6 +23,8 @@ import pytest
 
 from trailmark.sinks.attribution_table import create_attribution_table
 from trailmark.streaming import attribution as sa
+from trailmark.streaming.open_sessions import Session, add_events
+from trailmark.streaming.windows import start_late_event_capture
 
 BASE = datetime(2024, 3, 4, tzinfo=timezone.utc)
 TOKEN = re.compile(r"([ck])(\d+)@([\d.]+)(?:/(\w+)/(\w+))?$")
@@ -49,14 +53,19 @@ def _write_batches(root: str, batches: list[str], start_index: int = 0) -> tuple
     return clicks, checkouts
 
 
-def _run(spark, mode: str, clicks: str, checkouts: str, table: str, checkpoint: str, delay: str):
+def _run(spark, mode: str, clicks: str, checkouts: str, table: str, checkpoint: str, delay: str, **options) -> int:
+    """Run a stream over all files; returns how many rows came too late."""
     start = sa.start_final_attribution if mode == "final" else sa.start_early_attribution
     users = spark.createDataFrame([("1", "ann"), ("2", "bo")], "user_id string, user_name string")
+    late = sa.LateRowCounter()
+    spark.streams.addListener(late)
     query = start(spark, clicks, checkouts, table, lambda: users, checkpoint,
-                  watermark_delay=delay, max_files_per_trigger=1)
+                  watermark_delay=delay, max_files_per_trigger=1, **options)
     query.awaitTermination()
     assert query.exception() is None
-    return query
+    total = late.total(query)
+    spark.streams.removeListener(late)
+    return total
 
 
 def _panes(spark, table: str) -> dict[int, list[str]]:
@@ -112,59 +121,84 @@ def test_late_rows_dropped_open_window_kept(spark, mode):
     batches = ["c801@50000/7/x k802@50000/8/x", "c803@50001/7/x k804@50001/8/x",
                "c1@9000 k1@9010 c2@49000/2/p k2@49010/2/p", FLUSH]
     clicks, checkouts = _write_batches(root, batches)
-    query = _run(spark, mode, clicks, checkouts, table, os.path.join(root, "ck"), "0 seconds")
+    late = _run(spark, mode, clicks, checkouts, table, os.path.join(root, "ck"), "0 seconds")
     got = sorted(sum(_panes(spark, table).values(), []))
     assert got == ["k2:c2"]
-    assert sa.late_rows_dropped(query) >= 2
-
-
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_bucket_step_matches_resessionizing_everything(seed):
-    import random
-
-    import pandas as pd
-
-    rnd = random.Random(seed)
-    gap = 3_600_000_000
-    keys = [("1", "p"), ("1", "q"), ("2", "p"), ("7", "hot")]
-    batches = []
-    for _ in range(5):
-        rows = []
-        for _ in range(rnd.randint(0, 60)):
-            user, product = rnd.choice(keys)
-            rows.append((user, product, rnd.choice(["click", "checkout"]), f"e{rnd.randint(0, 999)}",
-                         f"2024-01-01 00:{rnd.randint(10, 59)}:00.000", rnd.randint(0, 40) * 900_000_000))
-        batches.append(pd.DataFrame(rows, columns=["user_id", "product_id", "event_type", "event_id",
-                                                   "datetime_occured", "publish_micros"]))
-    stored = pd.DataFrame({f: [] for f in sa.SESSION_FIELDS})
-    stored[["start", "end"]] = stored[["start", "end"]].astype("int64")
-    seen = []
-    for b, new in enumerate(batches):
-        panes, stored = sa.advance_sessions(stored, new, gap, -(2 ** 62))
-        seen.extend((b, r) for r in new.itertuples(index=False))
-        want = set()
-        for key in keys:
-            rows = sorted((r for _, r in seen if (r.user_id, r.product_id) == key), key=lambda r: r.publish_micros)
-            sessions, last = [], None
-            for r in rows:
-                if last is None or r.publish_micros - last >= gap:
-                    sessions.append([])
-                sessions[-1].append(r)
-                last = r.publish_micros
-            for members in sessions:
-                if not any(m in set(new.itertuples(index=False)) for m in members):
-                    continue
-                clicks = [(m.datetime_occured, m.event_id) for m in members if m.event_type == "click"]
-                checkouts = [(m.datetime_occured, m.event_id) for m in members if m.event_type == "checkout"]
-                if clicks and checkouts:
-                    want.add((min(checkouts)[1], min(clicks)[1], key[0]))
-        got = {(r.checkout_id, r.click_id, r.user_id) for r in panes.itertuples(index=False)}
-        assert got == want, b
+    assert late == 2
 
 
-def test_late_events_go_to_side_table(spark):
-    from trailmark.streaming.windows import start_late_event_capture
+def test_only_touched_sessions_are_written_to_state(spark):
+    root, table = _fresh(spark, "state")
+    clicks, checkouts = _write_batches(root, [" ".join(f"c{i}@{i}/{i}/p k{i}@{i}/{i}/p" for i in range(1, 200)), "c500@300/7/p"])
+    checkpoint = os.path.join(root, "ck")
+    _run(spark, "early", clicks, checkouts, table, checkpoint, "1 day")
+    assert _panes(spark, table)[1] == ["k7:c7"]
+    written = spark.read.format("statestore").option("stateVarName", "sessions").option("readChangeFeed", True).option("changeStartBatchId", 1).option("changeEndBatchId", 1)
+    assert written.load(checkpoint).count() == 1
+
+
+def test_panes_come_every_few_seconds_before_the_session_closes(spark):
+    root, table = _fresh(spark, "trigger")
+    clicks, checkouts = _write_batches(root, ["c1@0 k1@10"])
+    users = spark.createDataFrame([("1", "ann")], "user_id string, user_name string")
+    query = sa.start_early_attribution(spark, clicks, checkouts, table, lambda: users, os.path.join(root, "ck"), available_now=False)
+    try:
+        for new in ([], ["c2@5 k2@1"]):
+            _write_batches(root, new, start_index=1)
+            wanted = len(_panes(spark, table)) + 1
+            deadline = time.monotonic() + 90
+            while len(_panes(spark, table)) < wanted and time.monotonic() < deadline:
+                time.sleep(0.5)
+        assert list(_panes(spark, table).values()) == [["k1:c1"], ["k2:c1"]]
+    finally:
+        query.stop()
+
+
+def test_silent_feed_holds_sessions_open_for_the_idle_time_only(spark):
+    root, table = _fresh(spark, "silent")
+    batches = ["c1@0 k1@10", "c2@4000/8/x", "c3@4300/8/x", "c4@4400/8/x", "k3@20"]
+    clicks, checkouts = _write_batches(root, batches[:2])
+    checkpoint = os.path.join(root, "ck")
+    _run(spark, "final", clicks, checkouts, table, checkpoint, "0 seconds", idle_seconds=600)
+    assert _panes(spark, table) == {}  # the watermark is 3400, the session ends at 3610
+    _write_batches(root, batches[2:], start_index=2)
+    assert _run(spark, "final", clicks, checkouts, table, checkpoint, "0 seconds", idle_seconds=600) == 1
+    assert sum(_panes(spark, table).values(), []) == ["k1:c1"]
+    late = start_late_event_capture(spark, clicks, checkouts, f"{root}/late", f"{root}/frontier", f"{root}/late-ck", idle_seconds=600, max_files_per_trigger=1)
+    late.awaitTermination()
+    assert [r.event_id for r in spark.read.parquet(f"{root}/late").collect()] == ["k3"]
+
+
+def test_bad_messages_of_later_batches_are_quarantined(spark):
+    root, _ = _fresh(spark, "quarantine")
+    clicks, checkouts = _write_batches(root, ["c1@0", "c2@1", ""])
+    bad = [("bad", BASE, b"{'made up': 1}")] * 2  # invalid on purpose
+    pq.write_table(pa.table([list(c) for c in zip(*bad)], schema=ENVELOPE), f"{clicks}/batch-0002.parquet")
+    for _ in range(2):
+        query = sa.start_quarantine(spark, clicks, checkouts, f"{root}/bad", f"{root}/ck", max_files_per_trigger=1)
+        query.awaitTermination()
+        assert [(r.feed, r.message_id, r.reason) for r in spark.read.parquet(f"{root}/bad").collect()] == [("click", "bad", "invalid_json")]
+
+
+def test_merging_step_by_step_equals_sorting_all_events():
+    rng = random.Random(1)
+    for _ in range(200):
+        gap, events = 10, [(rng.randrange(200), rng.choice("ck"), (str(rng.randrange(9)), f"e{i}")) for i in range(30)]
+        stored = []
+        for at, kind, stamp in events:
+            add_events(stored, [Session(at, at + gap, stamp if kind == "c" else None, stamp if kind == "k" else None)])
+        expected, last = [], None
+        for at, kind, stamp in sorted(events):
+            if last is None or at - last >= gap:
+                expected.append([at, None, {"c": [], "k": []}])
+            expected[-1][1] = at + gap
+            expected[-1][2][kind].append(stamp)
+            last = at
+        assert [(s.start, s.end, s.click, s.checkout) for s in stored] == [
+            (start, end, min(of["c"], default=None), min(of["k"], default=None)) for start, end, of in expected]
 
+
+def test_late_events_go_to_side_table(spark):
     root = tempfile.mkdtemp(prefix="run-latecap-", dir="/tmp")
     batches = ["c801@50000/7/x k802@50000/8/x", "c803@50001/7/x k804@50001/8/x",
                "c1@9000 k1@9010 c2@49000/2/p k2@49010/2/p"]

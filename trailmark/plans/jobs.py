@@ -401,21 +401,23 @@ def payload_time_late_events(spark: SparkSession, base_dir: str, delay_seconds:
 
 # ---- streaming -----------------------------------------------------------------------------
 
-def _stream_attribution(spark: SparkSession, base_dir: str, start) -> DataFrame:
+def _stream_attribution(spark: SparkSession, base_dir: str, start, **options) -> DataFrame:
+    """Run an attribution stream beside the stream that quarantines bad messages; store how many rows came too late."""
     work = new_work_dir(spark, "attribution-stream")
     table = unique_name("attribution")
     create_attribution_table(spark, table, f"{work}/table")
+    feeds = table_path(base_dir, "click_feed"), table_path(base_dir, "checkout_feed")
     late = stream_attr.LateRowCounter()
     spark.streams.addListener(late)
-    quarantined = message_rejects(spark, base_dir)
-    query = start(spark, table_path(base_dir, "click_feed"), table_path(base_dir, "checkout_feed"), table,
-                  lambda: read_users(spark, base_dir), f"{work}/checkpoint")
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
-    spark.streams.removeListener(late)
-    LOG.info("attribution stream into %s dropped %d late rows; quarantine in %s", table,
-             sum(late.dropped.values()), quarantined.inputFiles()[:1])
+    try:
+        quarantine = stream_attr.start_quarantine(spark, *feeds, f"{work}/quarantine", f"{work}/quarantine-checkpoint")
+        query = start(spark, *feeds, table, lambda: read_users(spark, base_dir), f"{work}/checkpoint", **options)
+        await_all([query, quarantine])
+        dropped = late.total(query)
+    finally:
+        spark.streams.removeListener(late)
+    spark.createDataFrame([(table, dropped)], "table_name string, late_rows bigint").write.parquet(f"{work}/late-rows")
+    LOG.info("attribution stream into %s dropped %d late rows; quarantine in %s/quarantine", table, dropped, work)
     return spark.table(table).select(*ATTRIBUTION_COLUMNS)
 
 
@@ -429,6 +431,19 @@ def first_click_attribution_early_panes(spark: SparkSession, base_dir: str) -> D
     return _stream_attribution(spark, base_dir, stream_attr.start_early_attribution)
 
 
+def first_click_attribution_silent_feed(spark: SparkSession, base_dir: str, idle_seconds: float = 600.0) -> DataFrame:
+    """The closed-session stream, in which a silent feed holds sessions open for ten minutes at most.
+
+    Events of a feed that resumes after its sessions have closed go to a side table.
+    """
+    side = new_work_dir(spark, "resumed-feed")
+    late = win.start_late_event_capture(spark, _feed(base_dir, "click"), _feed(base_dir, "checkout"), f"{side}/late", f"{side}/frontier",
+                                        f"{side}/checkpoint", idle_seconds=idle_seconds)
+    rows = _stream_attribution(spark, base_dir, stream_attr.start_final_attribution, idle_seconds=idle_seconds)
+    _await(late)
+    return rows
+
+
 def _await(query) -> None:
     query.awaitTermination()
     if query.exception():
