@@ -13,6 +13,7 @@ from trailmark.plans import expected_sql as sql
 from trailmark.plans import jobs
 
 CASES = {
+    "session_emission_delay": (jobs.session_emission_delay, sql.SESSION_EMISSION_DELAY),
     "parse_click_events": (jobs.parse_click_events, sql.PARSE_CLICK_EVENTS),
     "parse_checkout_events": (jobs.parse_checkout_events, sql.PARSE_CHECKOUT_EVENTS),
     "message_rejects": (jobs.message_rejects, sql.MESSAGE_REJECTS),

@@ -623,3 +623,22 @@ SESSION_STATE_SIZE_FORECAST = EVENTS + """
 SELECT delay_seconds, hour_start, opened, closed, open_at_end,
        max(open_at_end) OVER (PARTITION BY delay_seconds) AS peak_open
 FROM totals"""
+
+SESSION_EMISSION_DELAY = EVENTS + """
+, times AS (
+  SELECT publish_time AS t, max(max(publish_time) FILTER (WHERE event_type = 'click')) OVER w AS click_t,
+         max(max(publish_time) FILTER (WHERE event_type = 'checkout')) OVER w AS checkout_t
+  FROM events GROUP BY publish_time WINDOW w AS (ORDER BY publish_time)
+), watermarks AS (
+  SELECT least(click_t, checkout_t) AS reached, min(t) AS t FROM times
+  WHERE click_t IS NOT NULL AND checkout_t IS NOT NULL GROUP BY 1
+), ends AS (
+  SELECT session_end, session_end - INTERVAL 3600 SECOND AS last_t, d AS delay_s, session_end + to_seconds(d) AS needed
+  FROM (SELECT DISTINCT user_id, product_id, session_start, session_end FROM members), (SELECT unnest([0, 300, 3600, 86400]) AS d)
+), waits AS (
+  SELECT CAST(last_t AS DATE) AS day, CAST(delay_s AS BIGINT) AS delay_s, (epoch_us(w.t) - epoch_us(last_t)) // 1000 AS ms
+  FROM ends ASOF LEFT JOIN watermarks w ON ends.needed <= w.reached
+)
+SELECT day, delay_s, count(*) AS sessions, count(*) - count(ms) AS still_open, quantile_disc(ms, 0.5) AS p50_ms,
+       quantile_disc(ms, 0.95) AS p95_ms, max(ms) AS max_ms
+FROM waits GROUP BY day, delay_s"""

@@ -17,6 +17,7 @@ from trailmark.operators import approx, graphs
 from trailmark.operators import attribution as attr
 from trailmark.operators import dimensions as dims
 from trailmark.operators import early_answers
+from trailmark.operators import emission, journeys
 from trailmark.operators import models
 from trailmark.operators import reports
 from trailmark.operators import session_views as sv
@@ -291,6 +292,17 @@ def revenue_by_traffic_source(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.revenue_by_traffic_source(_attributed(spark, base_dir))
 
 
+def data_driven_channel_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases credited to traffic sources by how many would be lost without each of them."""
+    clicks, checkouts = (parse_events(read_envelopes(spark, base_dir, kind.feed), kind, distinct=False) for kind in (CLICK, CHECKOUT))
+    return journeys.channel_credit(saved(journeys.user_steps(clicks, checkouts), "user-steps"))
+
+
+def session_emission_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day and watermark delay, how long after its last event a session's result can be emitted."""
+    return emission.session_emission_delay(load_events(spark, base_dir, distinct=False))
+
+
 def conversion_rate_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of browsing sessions that convert, per product."""
     return reports.conversion_rate_by_product(_sessions(spark, base_dir), read_products(spark, base_dir))
