@@ -30,6 +30,7 @@ def spark():
     builder = (SparkSession.builder.master("local[8]").appName("trailmark-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="run-warehouse-", dir="/tmp"))
                .config("spark.driver.memory", "8g"))
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
