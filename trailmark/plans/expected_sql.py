@@ -642,3 +642,8 @@ SESSION_EMISSION_DELAY = EVENTS + """
 SELECT day, delay_s, count(*) AS sessions, count(*) - count(ms) AS still_open, quantile_disc(ms, 0.5) AS p50_ms,
        quantile_disc(ms, 0.95) AS p95_ms, max(ms) AS max_ms
 FROM waits GROUP BY day, delay_s"""
+
+ATTRIBUTION_DAILY_LOAD = EVENTS + """
+SELECT a.checkout_id, a.click_id, a.user_id, a.checkout_time, a.click_time, u.user_name, CAST(s.session_end AS DATE) AS load_date
+FROM attributed a JOIN (SELECT DISTINCT user_id, product_id, session_no, session_end FROM members) s USING (user_id, product_id, session_no)
+LEFT JOIN user_profiles u ON u.user_id = a.user_id"""

@@ -8,6 +8,7 @@ session's shared checkpoint folder and return the written result read back.
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from trailmark.operators.events import first_copies, load_events
 from trailmark.operators.parse import message_status, parse_events, reject_messages
 from trailmark.operators.publish import to_messages, write_messages
 from trailmark.operators.sessions import SessionSpec
+from trailmark.plans.daily_load import days_with_messages, load_day
 from trailmark.runtime import new_work_dir, saved, unique_name
 from trailmark.schemas import ATTRIBUTION_COLUMNS, CHECKOUT, CLICK, KINDS
 from trailmark.sinks.attribution_table import append_attributions, create_attribution_table
@@ -108,6 +110,19 @@ def first_click_attribution(spark: SparkSession, base_dir: str, table: str | Non
     return spark.table(table).select(*ATTRIBUTION_COLUMNS)
 
 
+def attribution_daily_load(spark: SparkSession, base_dir: str, table: str | None = None, load_date: date | None = None) -> DataFrame:
+    """Attribute the sessions that end on ``load_date`` into an existing table; without a date, on each date there is.
+
+    Without a table's name a new one is filled.  Returns the whole table.
+    """
+    if table is None:
+        table = unique_name("attribution")
+        create_attribution_table(spark, table, new_work_dir(spark, "attribution"))
+    for day in [load_date] if load_date else days_with_messages(spark, base_dir):
+        load_day(spark, base_dir, table, day)
+    return spark.table(table).select(*ATTRIBUTION_COLUMNS, F.date_from_unix_date(F.col("batch_id").cast("int")).alias("load_date"))
+
+
 def create_attribution_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Create the table, fill it, then create it again: the second run changes nothing."""
     work = new_work_dir(spark, "attribution")
