@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import tempfile
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -18,6 +19,7 @@ from trailmark.operators.parse import annotate_messages, parse_events, reject_me
 from trailmark.schemas import CHECKOUT, CLICK
 from trailmark.sinks.attribution_table import (MissingTableError, append_attributions, create_attribution_table,
                                                table_properties)
+from trailmark.sinks.event_tables import append_new_messages, known_messages
 from trailmark.streaming.ingest import await_all, start_ingest_stream
 
 T0 = datetime(2024, 3, 4, 12, tzinfo=timezone.utc)
@@ -38,6 +40,8 @@ REASONS = [
     (json.dumps(GOOD).encode() * 2, "invalid_json"),
     (json.dumps(GOOD).encode() + b"}", "invalid_json"),
     (json.dumps(GOOD).encode() + b", 1", "invalid_json"),
+    (json.dumps(GOOD).encode() + b',"end"] junk', "invalid_json"),
+    (json.dumps(GOOD).encode() + b"] junk", "invalid_json"),
     (b"[1] x", "invalid_json"),
     (b"12 abc", "invalid_json"),
     ({**GOOD, "user_id": 7.0}, "bad_type"),
@@ -62,6 +66,19 @@ def test_reject_reasons(spark, body, reason):
     assert got == reason
 
 
+def test_appending_reads_the_touched_dates_only(spark, tmp_path, monkeypatch):
+    rows = lambda ids, day: spark.createDataFrame([(i, date(2024, 3, day)) for i in ids], "message_id string, event_date date")
+    path = str(tmp_path / "events")
+    for day in range(1, 6):
+        append_new_messages(spark, rows(["1", "2"], day), path)
+    known = known_messages(spark, rows(["2", "3"], 4), path)
+    read = {os.path.basename(os.path.dirname(f)) for f in known.select(F.input_file_name()).distinct().toPandas().iloc[:, 0]}
+    plan = known._jdf.queryExecution().executedPlan().toString()
+    assert read == {"event_date=2024-03-04"} and re.search(r"PartitionFilters: \[[^]]*event_date#\d+ (=|IN)", plan)
+    append_new_messages(spark, rows(["2", "3"], 4), path)
+    assert sorted(r.message_id for r in spark.read.parquet(path).filter("event_date = '2024-03-04'").collect()) == ["1", "2", "3"]
+
+
 def test_user_id_text_and_integer_are_one_key(spark):
     rows = parse_events(_envelopes(spark, [GOOD, {**GOOD, "user_id": "7"}]), CLICK).collect()
     assert {r["user_id"] for r in rows} == {"7"}

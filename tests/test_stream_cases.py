@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from trailmark.plans.jobs import stream_late_event_capture
 from trailmark.sinks.attribution_table import create_attribution_table
 from trailmark.streaming import attribution as sa
 from trailmark.streaming.open_sessions import Session, add_events
@@ -212,15 +213,21 @@ def test_late_events_go_to_side_table(spark):
         ("checkout", "k1", 2), ("click", "c1", 2)]
 
 
-def test_late_event_job_finds_late_rows_of_a_single_file(spark):
-    from trailmark.plans.jobs import stream_late_event_capture
-
-    root = tempfile.mkdtemp(prefix="run-latejob-", dir="/tmp")
-    feeds = _write_batches(root, ["c1@50000 c2@50001/2/p c3@9000 c4@49000 k1@50000 k2@50001/2/p k3@9010 k4@49010"])
+def test_late_events_do_not_depend_on_the_number_of_batches(spark):
+    rng, root = random.Random(4), tempfile.mkdtemp(prefix="run-latejob-", dir="/tmp")
+    times = {kind: [at + (rng.randrange(-20000, 0) if rng.random() < 0.2 else 0) for at in range(30000, 90000, step)] for kind, step in (("c", 1000), ("k", 1700))}
+    feeds = _write_batches(root, [" ".join(f"{kind}{i}@{at}/{i}/x" for kind, own in times.items() for i, at in enumerate(own))])
     for path, name in zip(feeds, ("click_feed", "checkout_feed")):
         spark.read.parquet(path).write.parquet(f"{root}/{name}.parquet")
-    late = stream_late_event_capture(spark, root).collect()
-    assert sorted((r["event_type"], r["event_id"]) for r in late) == [("checkout", "k3"), ("click", "c3")]
+    late, latest = [], {}
+    for _, name, i, kind, at in sorted((i / len(own), {"c": "click", "k": "checkout"}[kind], i, kind, at) for kind, own in times.items() for i, at in enumerate(own)):
+        order = min(latest.values()) if len(latest) == 2 else None
+        if order is not None and at + 3600 <= order:
+            late.append(f"{kind}{i}")
+        latest[kind] = max(latest.get(kind, 0), at)
+    assert len(late) > 5
+    for steps in (1, 7, 30):
+        assert sorted(r.event_id for r in stream_late_event_capture(spark, root, steps).collect()) == sorted(late)
 
 
 def test_rename_between_batches_reaches_later_rows_only(spark):

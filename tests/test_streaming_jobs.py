@@ -10,6 +10,7 @@ from trailmark.plans import jobs
 
 CASES = {
     "first_click_attribution_stream": (jobs.first_click_attribution_stream, sql.FIRST_CLICK_ATTRIBUTION_STREAM),
+    "first_click_attribution_silent_feed": (jobs.first_click_attribution_silent_feed, sql.FIRST_CLICK_ATTRIBUTION_SILENT_FEED),
     "stream_product_click_counts": (jobs.stream_product_click_counts, sql.STREAM_PRODUCT_CLICK_COUNTS),
     "stream_trending_products": (jobs.stream_trending_products, sql.STREAM_TRENDING_PRODUCTS),
     "stream_click_burst_alerts": (jobs.stream_click_burst_alerts, sql.STREAM_CLICK_BURST_ALERTS),

@@ -26,19 +26,23 @@ def body_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def end_mark(text: Column) -> Column:
+    """A mark that the body can't contain, as it is the body's own checksum."""
+    return F.sha2(text, 256)
+
+
 def parse_body(text: Column) -> Column:
-    """VARIANT array of the body and an end mark, NULL when the body is not strict JSON.
+    """VARIANT array of the body and its end mark, NULL when the body is not strict JSON.
 
     The parser ignores what follows the first value, so the body is put in an
     array: only a body that is exactly one value leaves the mark in second place.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end_mark(text), F.lit('"]')))
 
 
-def is_one_value(doc: Column) -> Column:
-    """Whether ``parse_body`` has found exactly one JSON value."""
-    mark = F.try_variant_get(doc, "$[1]", "string")
-    return F.coalesce((mark == "end") & F.variant_get(doc, "$[2]", "variant").isNull(), F.lit(False))
+def is_one_value(doc: Column, text: Column) -> Column:
+    """Whether ``parse_body`` has found exactly one JSON value in ``text``."""
+    return F.coalesce(F.try_variant_get(doc, "$[1]", "string") == end_mark(text), F.lit(False))
 
 
 def field_kind(doc: Column, field: str) -> Column:
@@ -90,7 +94,7 @@ def reject_reason(value: Column, doc: Column, kind: EventKind, kinds: Column | N
     bad_number = _any([~is_absent(kinds[f]) & ~is_number_kind(kinds[f]) for f in kind.numbers])
     return (
         F.when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
-        .when(~is_one_value(doc), F.lit("invalid_json"))
+        .when(~is_one_value(doc, text), F.lit("invalid_json"))
         .when(~opens_object, F.lit("not_object"))
         .when(missing, F.lit("missing_field"))
         .when(bad_required | bad_text | bad_number, F.lit("bad_type"))

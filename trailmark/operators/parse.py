@@ -26,20 +26,18 @@ def annotate_messages(envelopes: DataFrame, kind: EventKind) -> DataFrame:
     check and field reads those.  Both are emitted by generators (one-element
     ``explode``): the optimizer never pushes a filter below a generator's
     output, so a later validity filter cannot inline the parse or the type
-    reads into each of its checks.
+    reads into each of its checks.  Further envelope columns are kept.
     """
     parsed = envelopes.select(
-        "message_id", "publish_time", "value",
+        *envelopes.columns,
         F.explode(F.array(parse_body(body_text(F.col("value"))))).alias("_doc"),
     )
     typed = parsed.select(
-        "message_id", "publish_time", "value", "_doc",
+        *envelopes.columns, "_doc",
         F.explode(F.array(field_kinds(F.col("_doc"), kind))).alias("_kinds"),
     )
     return typed.select(
-        "message_id",
-        "publish_time",
-        "value",
+        *envelopes.columns,
         reject_reason(F.col("value"), F.col("_doc"), kind, F.col("_kinds")).alias("reason"),
         *typed_fields(F.col("_doc"), kind),
     )
@@ -54,8 +52,8 @@ def _fail_on_reject(kind: EventKind) -> Column:
 
 
 def parse_events(envelopes: DataFrame, kind: EventKind, *, distinct: bool = True,
-                 strict: bool = False) -> DataFrame:
-    """Typed valid events of one feed: ``message_id, publish_time`` and the body fields.
+                 strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed valid events of one feed: ``message_id, publish_time``, the body fields and the envelope columns ``keep``.
 
     ``distinct`` keeps one row per ``message_id``; callers whose result cannot
     change under exact copies may skip that shuffle.  ``strict`` fails the job
@@ -64,7 +62,7 @@ def parse_events(envelopes: DataFrame, kind: EventKind, *, distinct: bool = True
     annotated = annotate_messages(envelopes, kind)
     if strict:
         annotated = annotated.withColumn("reason", F.coalesce(_fail_on_reject(kind), F.col("reason")))
-    valid = annotated.filter(F.col("reason").isNull()).select(*kind.parsed_columns)
+    valid = annotated.filter(F.col("reason").isNull()).select(*kind.parsed_columns, *keep)
     # Copies of a message are whole-row copies, so a plain distinct (a hash
     # aggregate on the row) keeps one per message_id.
     return valid.distinct() if distinct else valid

@@ -647,3 +647,12 @@ ATTRIBUTION_DAILY_LOAD = EVENTS + """
 SELECT a.checkout_id, a.click_id, a.user_id, a.checkout_time, a.click_time, u.user_name, CAST(s.session_end AS DATE) AS load_date
 FROM attributed a JOIN (SELECT DISTINCT user_id, product_id, session_no, session_end FROM members) s USING (user_id, product_id, session_no)
 LEFT JOIN user_profiles u ON u.user_id = a.user_id"""
+
+# A silent feed holds sessions open for ten minutes at most.
+FIRST_CLICK_ATTRIBUTION_SILENT_FEED = EVENTS + """
+, latest AS (SELECT event_type, max(publish_time) AS t FROM events GROUP BY event_type)
+SELECT a.checkout_id, a.click_id, a.user_id, a.checkout_time, a.click_time, u.user_name
+FROM attributed a
+JOIN (SELECT DISTINCT user_id, product_id, session_no, session_end FROM members) s USING (user_id, product_id, session_no)
+LEFT JOIN user_profiles u ON u.user_id = a.user_id
+WHERE s.session_end <= (SELECT greatest(min(t), max(t) - INTERVAL 600 SECOND) FROM latest)"""

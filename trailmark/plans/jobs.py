@@ -542,7 +542,7 @@ def stream_user_dimension_upserts(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def _write_steps(envelopes: DataFrame, path: str, steps: int) -> None:
-    """Write a feed in ``steps`` files of equal row counts that a stream reads one after another, in order of arrival.
+    """Write a feed for a replay: ``steps`` batches of files, with each row's place in the order of arrival, from 0 to 1.
 
     The feed's own files arrive in the order in which a stream reads them, by modification time.
     """
@@ -553,26 +553,25 @@ def _write_steps(envelopes: DataFrame, path: str, steps: int) -> None:
     before = whole.orderBy("_file_modification_time", "_file_path").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("_file_path", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"),
                          F.sum("_rows").over(whole).alias("_total"))
-    step = F.floor((F.col("_start") + F.col("_row_index")) * steps / F.col("_total")).cast("int")
-    (placed.join(F.broadcast(files), "_file_path").repartitionById(steps, step).select(*envelopes.columns)
-     .write.parquet(path))
+    arrival = (F.col("_start") + F.col("_row_index")) / F.col("_total")
+    rows = placed.join(files, "_file_path").select(*envelopes.columns, arrival.alias("arrival"))
+    if steps > 1:
+        rows = rows.repartitionById(steps, F.floor(F.col("arrival") * steps).cast("int"))
+    rows.write.parquet(path)
     order_files(envelopes.sparkSession, path)
 
 
-def stream_late_event_capture(spark: SparkSession, base_dir: str, steps: int = 200) -> DataFrame:
+def stream_late_event_capture(spark: SparkSession, base_dir: str, steps: int = 1) -> DataFrame:
     """Events arriving after their session closed, kept in a side table.
 
-    An event can only be late if others came in an earlier batch, so both
-    feeds are replayed in order of arrival, one batch for each step.
+    Both feeds are replayed in order of arrival, each event judged by those
+    before it, so the number of ``steps``, batches, doesn't change the answer.
     """
     work = new_work_dir(spark, "late-events")
-    feeds = {feed: read_envelopes(spark, base_dir, feed) for feed in ("click", "checkout")}
-    # No step is empty, so that both feeds keep pace.
-    steps = max(1, min(steps, *(feed.count() for feed in feeds.values())))
-    for name, feed in feeds.items():
-        _write_steps(feed, f"{work}/{name}", steps)
+    for name in ("click", "checkout"):
+        _write_steps(read_envelopes(spark, base_dir, name), f"{work}/{name}", steps)
     _await(win.start_late_event_capture(spark, f"{work}/click", f"{work}/checkout", f"{work}/late", f"{work}/frontier",
-                                        f"{work}/checkpoint", max_files_per_trigger=1))
+                                        f"{work}/checkpoint", max_files_per_trigger=1 if steps > 1 else None, arrival=True))
     late = read_if_present(spark, f"{work}/late")
     if late is None:
         return spark.createDataFrame([], LATE_EVENT_SCHEMA)

@@ -19,9 +19,9 @@ def as_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Envelopes ``(message_id, publish_time, value)`` of a feed as a stream."""
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, arrival: bool = False) -> DataFrame:
+    """Envelopes ``(message_id, publish_time, value)`` of a feed as a stream, with the column ``arrival`` if the feed has it."""
+    reader = spark.readStream.schema(f"{ENVELOPE_SCHEMA}, arrival DOUBLE" if arrival else ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(as_glob(path))
