@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir, normalized
 from trailmark.plans import expected_sql as sql
 from trailmark.plans import jobs
+from trailmark.streaming.windows import latest_snapshot, start_user_dimension_stream
 
 CASES = {
     "first_click_attribution_stream": (jobs.first_click_attribution_stream, sql.FIRST_CLICK_ATTRIBUTION_STREAM),
@@ -56,7 +59,6 @@ def test_user_dimension_stream_any_split_and_order(spark, seed):
     import pyarrow.parquet as pq
 
     from trailmark.sources.tables import read_users, table_path
-    from trailmark.streaming.windows import latest_snapshot, start_user_dimension_stream
 
     base = data_dir("odd")
     root = tempfile.mkdtemp(prefix="run-dim-", dir="/tmp")
@@ -80,6 +82,21 @@ def test_user_dimension_stream_any_split_and_order(spark, seed):
     assert normalized(got.collect()) == normalized(want.collect())
 
 
+def test_user_dimension_stream_rewrites_touched_buckets_only(spark, tmp_path):
+    profiles = spark.createDataFrame([(str(i), f"n{i}") for i in range(500)], "user_id string, user_name string")
+    root, changes = str(tmp_path), str(tmp_path / "changes")
+    for batch, user in enumerate(["3", "3", "4", "3", "new"]):
+        row = [(batch, user, f"changed {batch}", "admin", datetime(2024, 3, 4, batch))]
+        spark.createDataFrame(row, jobs.USER_CHANGES_SCHEMA).coalesce(1).write.mode("append").parquet(changes)
+    start_user_dimension_stream(spark, changes, jobs.USER_CHANGES_SCHEMA, profiles, f"{root}/users", f"{root}/ck",
+                                max_files_per_trigger=1).awaitTermination()
+    names = {r.user_id: r.user_name for r in latest_snapshot(spark, f"{root}/users").collect()}
+    assert names == {str(i): f"n{i}" for i in range(500)} | {"3": "changed 3", "4": "changed 2", "new": "changed 4"}
+    buckets = {v: len(list((tmp_path / "users" / "data" / f"version={v}").glob("bucket=*"))) for v in range(5)}
+    # Version 1 held one bucket, which version 3 has replaced; every later batch wrote one.
+    assert buckets[0] < 64 and [buckets[v] for v in range(1, 5)] == [0, 1, 1, 1]
+
+
 def test_windowed_stream_restart_equals_single_pass(spark):
     import os
     import tempfile
