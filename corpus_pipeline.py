@@ -13,10 +13,13 @@ copies or for benchmark text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark.llm import toxicity as classifier
+from trailmark.llm.columns import with_own_columns
 from trailmark.llm.contamination import contained_items
 from trailmark.llm.mixing import mix_sources
 from trailmark.llm.near_duplicates import near_duplicates
@@ -56,15 +59,19 @@ def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A shard's slots follow the order of the mix, which is the order of the rows
     in the Parquet files that ``docs`` are read from.
     """
-    name = F.col("_metadata.file_name")
-    number = lambda pattern: F.regexp_extract(name, pattern, 1).try_cast("bigint")
+    file_name = F.col("_metadata.file_name")
+    number = lambda pattern: F.regexp_extract(file_name, pattern, 1).try_cast("bigint")
     # Spark numbers the files of a sorted table, and the pieces into which a long one is cut.
     file = F.struct(number(r"^part-(\d+)").alias("part"), number(r"-c(\d+)").alias("piece"), F.xxhash64("_metadata.file_path").alias("path"))
-    rows = docs.withColumns({"_file": file, "_row": F.col("_metadata.row_index")})
-    placed = shard_documents(rows.select("doc_id", "text", "_file", "_row"), 16, keep=["_file", "_row"]).drop("slot")
-    placed = running_total(placed, ["shard"], F.lit(1), F.col("_file"), [F.col("_row")], "slot")
     new = ["size", "text_crc32", "shard", "slot"]
-    return rows.drop(*new).join(placed, ["_file", "_row"]).select(*[c for c in docs.columns if c not in new], *new)
+
+    def placed(rows: DataFrame, name: Callable[[str], str]) -> DataFrame:
+        rows = rows.withColumns({"file": file, "row": F.col("_metadata.row_index")})
+        shards = shard_documents(rows.select(name("doc_id"), name("text"), "file", "row"), 16, name("doc_id"), name("text"), keep=["file", "row"])
+        shards = running_total(shards.drop("slot"), ["shard"], F.lit(1), F.col("file"), [F.col("row")], "slot")
+        return rows.join(shards.select("file", "row", *new), ["file", "row"])
+
+    return with_own_columns(docs, placed, new)
 
 
 STAGES = [

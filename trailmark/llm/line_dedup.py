@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailmark.llm.columns import with_own_columns
 from trailmark.llm.url_rules import ascii_lower
+from trailmark.runtime import saved
 
 
 def line_key(line: Column) -> Column:
@@ -28,13 +30,20 @@ def drop_common_lines(documents: DataFrame, id: str = "doc_id", text: str = "tex
     documents are counted; rows without one are cleaned but not counted.
     Input columns named ``n_lines`` or ``n_dropped`` are replaced.
     """
-    rows = (documents.drop("n_lines", "n_dropped").withColumn(text, F.coalesce(text, F.lit("")))
+    return with_own_columns(documents, lambda rows, name: _without_common_lines(rows, name(id), name(text), min_documents, min_chars),
+                            ["n_lines", "n_dropped"])
+
+
+def _without_common_lines(documents: DataFrame, id: str, text: str, min_documents: int, min_chars: int) -> DataFrame:
+    rows = (documents.withColumn(text, F.coalesce(text, F.lit("")))
             .withColumn("_text", _pair("text", F.col(text))))
     lines = (rows.select(F.col(id).alias("id"), "_text", F.posexplode(F.split(text, "\n", -1)).alias("at", "line"))
              .withColumn("key", line_key(F.col("line"))).filter(F.char_length("key") >= max(min_chars, 1))
              .select("id", "_text", "at", _pair("line", F.col("key")).alias("line")))
     common = (lines.select("line", "id").distinct().groupBy("line").agg(F.count("id").alias("n"))
               .filter(F.col("n") >= min_documents).select("line"))
+    # Saved first, so that Spark knows its size and can split the join where one line is in very many texts.
+    common = saved(common, "common-lines")
     # Equal texts lose the same lines, so positions are gathered once for each different text.
     dropped = (lines.join(common, "line", "left_semi").groupBy("_text").agg(F.collect_set("at").alias("_dropped")))
     parts = F.split(text, "\n", -1)
@@ -43,5 +52,4 @@ def drop_common_lines(documents: DataFrame, id: str = "doc_id", text: str = "tex
             .withColumn("n_lines", F.size(parts).cast("bigint"))
             .withColumn("n_dropped", F.coalesce(F.size("_dropped"), F.lit(0)).cast("bigint"))
             .withColumn("_lines", F.when(F.col("n_dropped") > 0, parts))
-            .withColumn(text, F.when(F.col("n_dropped") > 0, F.array_join(kept, "\n")).otherwise(F.col(text)))
-            .select(*[c for c in documents.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped"))
+            .withColumn(text, F.when(F.col("n_dropped") > 0, F.array_join(kept, "\n")).otherwise(F.col(text))))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from trailmark.llm.columns import with_own_columns
 from trailmark.llm.ranks import even_part, running_total, shuffled
 from trailmark.runtime import saved
 
@@ -108,8 +109,13 @@ def mix_sources(documents: DataFrame, id: str = "doc_id", text: str = "text", so
     with its bytes plus one and belongs to the block in which it begins.  Null
     is a source like others; input columns with the new names are replaced.
     """
-    new = ["mix_lane", "mix_block", "mix_slot", "mix_offset"]
-    rows = documents.drop(*new).withColumn("_size", F.coalesce(F.octet_length(text), F.lit(0)) + 1)
+    return with_own_columns(documents, lambda rows, name: _mixed(rows, name(id), name(text), name(source), exponent, factors, block_bytes, cycle),
+                            ["mix_lane", "mix_block", "mix_slot", "mix_offset"])
+
+
+def _mixed(documents: DataFrame, id: str, text: str, source: str, exponent: float, factors: dict[str, float] | None, block_bytes: int,
+           cycle: int) -> DataFrame:
+    rows = documents.withColumn("_size", F.coalesce(F.octet_length(text), F.lit(0)) + 1)
     sizes = rows.groupBy(F.col(source).alias("source")).agg(F.sum("_size").alias("size"))
     schedule = source_schedule(sizes, exponent, factors, cycle).select(F.struct("source").alias("_source"), "levels")
     schedule = saved(running_total(schedule, [], F.lit(1), even_part(F.col("_source")), [shuffled(F.col("_source")), F.col("_source")], "mix_lane")
@@ -120,5 +126,4 @@ def mix_sources(documents: DataFrame, id: str = "doc_id", text: str = "text", so
     slot = F.aggregate("levels", F.col("mix_block"), lambda turn, turns: (
         F.floor(turn / F.size(turns)) * cycle + F.get(turns, (turn % F.size(turns)).cast("int"))))
     return (placed.join(schedule, "_source").withColumn("mix_block", F.floor(F.col("_before") / block_bytes))
-            .withColumn("mix_offset", F.col("_before") % block_bytes).withColumn("mix_slot", slot)
-            .select(*[c for c in documents.columns if c not in new], *new))
+            .withColumn("mix_offset", F.col("_before") % block_bytes).withColumn("mix_slot", slot))

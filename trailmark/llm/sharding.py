@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from trailmark.llm.columns import with_own_columns
 from trailmark.llm.ranks import even_part, running_total, shuffled
 from trailmark.runtime import saved
 
@@ -22,7 +23,7 @@ def _round(linked: DataFrame, number: int, capacity: float) -> DataFrame:
     held = linked.groupBy("group", "shard").agg(F.count(F.lit(1)).alias("n"))
     # Among equally full shards each group prefers another one, so that no shard attracts all.
     wish = held.groupBy("group").agg(F.max(F.struct("n", F.xxhash64("group", "shard").alias("h"), "shard"))["shard"].alias("to"))
-    movers = linked.join(wish, "group")
+    movers = linked.join(saved(wish, "wishes"), "group")
     wanted = movers.groupBy("shard", "to").agg(F.count(F.lit(1)).alias("n"))
     room = (wanted.groupBy("shard").agg(F.greatest(capacity - F.sum("n"), F.lit(0.0)).alias("room"))
             .withColumnRenamed("shard", "to"))
@@ -43,13 +44,18 @@ def shard_documents(documents: DataFrame, shards: int = 16, id: str = "doc_id",
     group too large for one shard takes up several.  Repeated rows are kept.
     Input columns with the new names are replaced.
     """
+    return with_own_columns(documents, lambda rows, name: _sharded(rows, shards, name(id), name(text), rounds, [name(c) for c in keep or documents.columns]),
+                            ["size", "text_crc32", "shard", "slot"])
+
+
+def _sharded(documents: DataFrame, shards: int, id: str, text: str, rounds: int, kept: list[str]) -> DataFrame:
     new = ["size", "text_crc32", "shard", "slot"]
-    kept = [c for c in keep or documents.columns if c not in new]
     content = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
-    rows = documents.drop(*new).withColumns({
+    rows = documents.withColumns({
         "size": F.octet_length(content).cast("bigint") + 1, "text_crc32": F.crc32(content),
         "group": F.struct(F.xxhash64(F.lit(1), text).alias("a"), F.xxhash64(F.lit(2), text).alias("b"))})
-    repeated = rows.groupBy("group").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("group", F.lit(True).alias("linked"))
+    # Saved first, so that Spark knows its size and can split the join where one text has very many copies.
+    repeated = saved(rows.groupBy("group").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("group", F.lit(True).alias("linked")), "repeated")
     key = F.xxhash64(id, "text_crc32")
     rows = (rows.withColumn("row_key", key).select(*kept, "size", "text_crc32", "group", "row_key").join(repeated, "group", "left")
             .withColumn("shard", F.pmod(F.xxhash64(F.lit("start"), "row_key"), F.lit(shards)).cast("int")))

@@ -15,6 +15,10 @@ from dataclasses import dataclass
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from trailmark.llm.columns import with_own_columns
+from trailmark.runtime import saved
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -61,37 +65,57 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.concat(words("h:", host), words("p:", ascii_lower(path)))))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.8) -> DataFrame:
-    """Rules (tokens, label, confidence, support, filed_under) from rows (tokens, label).
+def equal_tokens(labelled: DataFrame, min_support: float) -> DataFrame:
+    """(token, item, token_freq) for tokens in ``min_support`` of the rows; tokens of exactly the same rows share one item.
+
+    A long URL that is repeated often would otherwise give a rule for every
+    combination of its words.
+    """
+    total = labelled.count()
+    of_rows = lambda seed: F.sum(F.xxhash64(F.lit(seed), "tokens").cast("decimal(20,0)"))
+    tokens = (labelled.select("tokens", F.explode("tokens").alias("token")).groupBy("token")
+              .agg(F.count(F.lit(1)).alias("token_freq"), F.struct(F.count(F.lit(1)), of_rows(1), of_rows(2)).alias("rows"))
+              .filter(F.col("token_freq") >= min_support * total))
+    return saved(tokens.select("token", F.min("token").over(Window.partitionBy("rows")).alias("item"), "token_freq"), "tokens")
+
+
+def mine_rules(labelled: DataFrame, tokens: DataFrame, min_support: float = 0.01, min_confidence: float = 0.8) -> DataFrame:
+    """Rules (items, label, confidence, support, filed_under) from rows (tokens, label) and their ``equal_tokens``.
 
     A combination must occur, with its label, in ``min_support`` of the
     labelled rows, and carry that label in ``min_confidence`` of the rows that
     hold it.  A rule that has a shorter one of the same label and at least its
     confidence inside it adds nothing, but does no harm, and stays.
     """
-    baskets = labelled.select(F.concat("tokens", F.array(F.concat(F.lit("label="), "label"))).alias("items"))
+    # Few tokens can be in a hundredth of all URLs, so that their list is short.
+    items = [r["item"] for r in tokens.select("item").distinct().collect()]
+    known = F.array(*map(F.lit, items)).cast("array<string>")
+    baskets = labelled.select(F.concat(F.array_intersect("tokens", known), F.array(F.concat(F.lit("label="), "label"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    counts = (model.freqItemsets.filter(F.size("items") == 1)
-              .select(F.col("items")[0].alias("token"), F.col("freq").alias("token_freq")))
     rules = (model.associationRules
              .filter(F.col("consequent")[0].startswith("label=")).filter(~F.exists("antecedent", lambda t: t.startswith("label=")))
-             .select(F.array_sort("antecedent").alias("rule_tokens"), F.substring(F.col("consequent")[0], 7, 1 << 20).alias("label"),
+             .select(F.array_sort("antecedent").alias("items"), F.substring(F.col("consequent")[0], 7, 1 << 20).alias("label"),
                      "confidence", "support"))
-    # Within one rule the rarest token has the fewest URLs to be compared with.
-    rarest = (rules.select("rule_tokens", F.explode("rule_tokens").alias("token")).distinct().join(counts, "token")
-              .groupBy("rule_tokens").agg(F.min(F.struct("token_freq", "token"))["token"].alias("filed_under")))
-    return rules.join(rarest, "rule_tokens")
+    # Within one rule the rarest item has the fewest URLs to be compared with.
+    counts = tokens.filter("token = item").select("item", "token_freq")
+    rarest = (rules.select("items", F.explode("items").alias("item")).distinct().join(counts, "item")
+              .groupBy("items").agg(F.min(F.struct("token_freq", "item"))["item"].alias("filed_under")))
+    return rules.join(rarest, "items")
 
 
-def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+def match_rules(urls: DataFrame, rules: DataFrame, tokens: DataFrame) -> DataFrame:
     """For each distinct ``tokens`` of ``urls`` that some rule fits: the label of the most confident one.
 
-    Ties go to the rule with more support, then more tokens, then the first in
+    Of equal tokens any one will do.  Ties go to the rule with more support,
+    then more of the URL's tokens, then the last label and tokens in
     alphabetical order.  Returns (tokens, label, matched).
     """
-    strength = F.struct("confidence", "support", F.size("rule_tokens").alias("n"), "label", F.col("rule_tokens").alias("matched"))
-    return (urls.select("tokens").distinct().withColumn("filed_under", F.explode("tokens"))
-            .join(rules, "filed_under").filter(F.size(F.array_except("rule_tokens", "tokens")) == 0)
+    own = (urls.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token")).join(tokens.select("token", "item"), "token")
+           .groupBy("tokens").agg(F.collect_list(F.struct("token", "item")).alias("own")))
+    matched = F.array_sort(F.transform(F.filter("own", lambda t: F.array_contains("items", t["item"])), lambda t: t["token"]))
+    strength = F.struct("confidence", "support", F.size("matched").alias("n"), "label", "matched")
+    return (own.withColumn("filed_under", F.explode(F.array_distinct(F.col("own.item")))).join(rules, "filed_under")
+            .filter(F.size(F.array_except("items", F.col("own.item"))) == 0).withColumn("matched", matched)
             .groupBy("tokens").agg(F.max(strength).alias("best"))
             .select("tokens", F.col("best.label").alias("label"), F.col("best.matched").alias("matched")))
 
@@ -107,8 +131,12 @@ def judge_urls(pages: DataFrame, rules: list[ListedRule], url: str = "url", labe
     have an empty host and path.  Every row comes back once; columns of the
     input that clash with the new ones are replaced.
     """
-    new = ["host", "path", "rule", "verdict", "matched"]
-    rows = (pages.select(*[c for c in pages.columns if c not in new], url_host(F.col(url)).alias("host"),
+    return with_own_columns(pages, lambda rows, name: _judged(rows, rules, name(url), labelled, min_support, min_confidence),
+                            ["host", "path", "rule", "verdict", "matched"])
+
+
+def _judged(pages: DataFrame, rules: list[ListedRule], url: str, labelled: DataFrame | None, min_support: float, min_confidence: float) -> DataFrame:
+    rows = (pages.select("*", url_host(F.col(url)).alias("host"),
                          url_path(F.col(url)).alias("path"))
             .withColumn("_listed", _listed(rules, F.col("host"), F.col("path")))
             .withColumn("_tokens", url_tokens(F.col("host"), F.col("path"))))
@@ -118,7 +146,8 @@ def judge_urls(pages: DataFrame, rules: list[ListedRule], url: str = "url", labe
         known = (labelled.filter(F.col("label").isin(ALLOW, BLOCK))
                  .select(url_tokens(url_host(F.col("url")), url_path(F.col("url"))).alias("tokens"), "label"))
     open_urls = rows.filter("_listed is null").select(F.col("_tokens").alias("tokens"))
-    mined = match_rules(open_urls, mine_rules(known, min_support, min_confidence)).select(
+    tokens = equal_tokens(known, min_support)
+    mined = match_rules(open_urls, mine_rules(known, tokens, min_support, min_confidence), tokens).select(
         F.col("tokens").alias("_tokens"), F.col("label").alias("_label"), "matched")
     return (rows.join(mined, "_tokens", "left")
             .withColumn("rule", F.col("_listed.rule"))
