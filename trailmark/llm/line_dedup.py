@@ -42,10 +42,11 @@ def _without_common_lines(documents: DataFrame, id: str, text: str, min_document
              .select("id", "_text", "at", _pair("line", F.col("key")).alias("line")))
     common = (lines.select("line", "id").distinct().groupBy("line").agg(F.count("id").alias("n"))
               .filter(F.col("n") >= min_documents).select("line"))
-    # Saved first, so that Spark knows its size and can split the join where one line is in very many texts.
+    # Both sides of later joins are saved first, so that Spark knows their sizes and can split
+    # the joins where one line or one text is found very many times.
     common = saved(common, "common-lines")
     # Equal texts lose the same lines, so positions are gathered once for each different text.
-    dropped = (lines.join(common, "line", "left_semi").groupBy("_text").agg(F.collect_set("at").alias("_dropped")))
+    dropped = saved(lines.join(common, "line", "left_semi").groupBy("_text").agg(F.collect_set("at").alias("_dropped")), "dropped-lines")
     parts = F.split(text, "\n", -1)
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "_dropped"), lambda i: F.get(F.col("_lines"), i))
     return (rows.join(dropped, "_text", "left")

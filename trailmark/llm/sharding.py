@@ -30,7 +30,7 @@ def _round(linked: DataFrame, number: int, capacity: float) -> DataFrame:
     share = (wanted.filter("shard != to").groupBy("to").agg(F.sum("n").alias("n")).join(room, "to", "left")
              .select("to", (F.coalesce("room", F.lit(float(capacity))) / F.col("n")).alias("share")))
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(number), "row_key"), 11) / float(1 << 53)
-    return (movers.join(share, "to", "left")
+    return (movers.join(saved(share, "shares"), "to", "left")
             .withColumn("shard", F.when(chance < F.col("share"), F.col("to")).otherwise(F.col("shard")))
             .select(*linked.columns))
 
