@@ -1,31 +1,34 @@
 """Interleaving sources by target weights with Pfair scheduling.
 
-Each source is cut into blocks of equal text size.  A source with c of the Q
-slots of a cycle may place its k-th block (from 0) from slot floor(k * Q / c)
-on and has to place it before slot ceil((k + 1) * Q / c).  Filling every slot
-with the released block of the earliest deadline keeps each source less than
-one block from its target share at every point.  The schedule repeats every Q
-slots, so it is worked out once, for one cycle, and read off for any block.
-
-Sources worth less than two slots share lanes.  The turns of a shared lane are
-the slots of a cycle of its own, nested as often as needed, so that small
-sources too appear by their weights.  A nested source stays less than two
-blocks from its target share.  Shares are rounded to whole slots, one at least.
+A source of weight w may place its k-th piece of text (from 0) from slot
+floor(k / w) on and has to place it before slot ceil((k + 1) / w).  For two
+sources, the rule of the earliest deadline has a closed form: after n slots the
+first has had n * w pieces, rounded.  More sources are split in two again and
+again, down a binary tree over their weights, and each split schedules its two
+sides in the turns it gets itself.  So the slot of any piece follows from its
+number and its source's path through the tree.  No schedule is written out or
+repeated, and weights hold to a billionth of their sum, so that small sources
+too get what they are worth.
+
+Every split adds half a piece to the deviation at most, and passes on only a
+side's share of what it got.  Sources of like weight stand together in the
+tree, which keeps the sum under two pieces.  A piece is half a block, so each
+source stays within one block of its target at every point.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from trailmark.llm.columns import with_own_columns
-from trailmark.llm.ranks import even_part, running_total, shuffled
+from trailmark.llm.ranks import PARTS, even_part, running_total, shuffled
 from trailmark.runtime import saved
 
-CYCLE = 1000
+# Weights are counted in whole units, of which their sum has this many; every source gets one at least.
+UNIT = 1 << 30
+# Binary digits of a source's place on the line of all weights, twice as fine as the units.
+DIGITS = 33
 
 
 def _weights(sizes: DataFrame, exponent: float, factors: dict[str, float] | None) -> DataFrame:
@@ -36,94 +39,65 @@ def _weights(sizes: DataFrame, exponent: float, factors: dict[str, float] | None
     return sizes.select("source", (factor * F.pow(F.col("size").cast("double"), F.lit(exponent))).alias("weight"))
 
 
-def _cycle_slots(shares: Column, cycle: int) -> Column:
-    """For each slot of a cycle, the number in ``shares`` (slots per lane) of the lane that fills it."""
-    used = F.transform(shares, lambda _: F.lit(0))
-    start = F.struct(used.alias("used"), F.array().cast("array<int>").alias("filled"))
-
-    def fill(state: Column, slot: Column) -> Column:
-        due = F.transform(shares, lambda c, i: F.when(
-            F.floor(F.get(state["used"], i) * cycle / c) <= slot,
-            F.struct(F.ceil((F.get(state["used"], i) + 1) * cycle / c).alias("deadline"), i.alias("lane"))))
-        lane = F.array_min(due)["lane"]
-        # A one-element generator keeps the choice from being worked out again for each use.
-        return F.element_at(F.transform(F.array(lane), lambda x: F.struct(
-            F.transform(state["used"], lambda n, i: F.when(i == x, n + 1).otherwise(n)).alias("used"),
-            F.concat(state["filled"], F.array(x)).alias("filled"))), 1)
-
-    return F.aggregate(F.sequence(F.lit(0), F.lit(cycle - 1)), start, fill, lambda s: s["filled"])
-
-
-def _lanes(sources: DataFrame, cycle: int) -> DataFrame:
-    """Deal the sources of each ``node``, a cycle, to its lanes: adds lane, sharing (sources in the lane) and turns (its slots)."""
-    whole = sources.groupBy("node").agg(F.sum("weight").alias("total"), F.count(F.lit(1)).alias("n"))
-    share = F.when(F.col("total") > 0, F.try_divide("weight", "total")).otherwise(1 / F.col("n"))
-    rows = sources.join(whole, "node").withColumn("share", share).drop("total", "n")
-    small = F.col("share") * cycle < 2
-    # Small sources are dealt to lanes of about a thirtieth of the cycle, by running totals in whole units.
-    units = F.when(small, F.ceil(F.col("share") * float(1 << 50))).otherwise(F.lit(0))
-    key = F.struct(F.col("source"))
-    rows = running_total(rows, ["node"], units, even_part(key), [shuffled(key), F.col("source")], "before")
-    shared = rows.groupBy("node").agg(F.sum(units).alias("shared"))
-    groups = F.greatest(F.floor(F.col("shared") / float(1 << 50) * cycle / max(4, cycle // 32)), F.lit(1))
-    group = F.least(F.floor(F.coalesce(F.try_divide(F.col("before") * groups.cast("double"), F.col("shared")), F.lit(0.0))), groups - 1)
-    # The lane's key is a struct, as the source itself may be null.
-    rows = rows.join(shared, "node").withColumn("key", F.struct(
-        (~small).alias("own"), F.when(small, group).alias("group"), F.when(~small, F.col("source")).alias("name"))).drop("before", "shared")
-    order = Window.partitionBy("node").orderBy("key")
-    lanes = (rows.groupBy("node", "key").agg(F.sum("share").alias("share"), F.count(F.lit(1)).alias("sharing"))
-             .withColumn("lane", F.row_number().over(order) - 1)
-             .withColumn("upto", F.greatest(F.round(F.sum("share").over(order) * cycle), F.lit(1.0)).cast("int")))
-    lanes = lanes.withColumn("slots", F.col("upto") - F.coalesce(F.lag("upto").over(order), F.lit(0)))
-    filled = (lanes.groupBy("node").agg(F.array_sort(F.collect_list(F.struct("lane", "slots"))).alias("l"))
-              .select("node", F.posexplode(_cycle_slots(F.col("l.slots"), cycle)).alias("slot", "lane")))
-    turns = filled.groupBy("node", "lane").agg(F.array_sort(F.collect_list("slot")).alias("turns"))
-    return (rows.join(lanes.select("node", "key", "lane", "sharing"), ["node", "key"]).join(turns, ["node", "lane"])
-            .select("source", "weight", "node", "levels", "lane", "sharing", "turns"))
-
-
-def source_schedule(sizes: DataFrame, exponent: float, factors: dict[str, float] | None = None, cycle: int = CYCLE) -> DataFrame:
-    """(source, levels): from the innermost cycle out, the slots in which the source, then its shared lanes, have their turns."""
-    if cycle < 8:
-        raise ValueError("a cycle needs 8 slots at least")
-    rows = _weights(sizes, exponent, factors).select("*", F.array().cast("array<int>").alias("node"),
-                                                     F.array().cast("array<array<int>>").alias("levels"))
-    done = []
-    while True:
-        dealt = saved(_lanes(rows, cycle), "lanes")
-        levels = F.concat(F.array("turns"), "levels").alias("levels")
-        done.append(dealt.filter("sharing = 1").select("source", levels))
-        rows = dealt.filter("sharing > 1").select("source", "weight", F.concat("node", F.array("lane")).alias("node"), levels)
-        if rows.isEmpty():
-            return reduce(DataFrame.unionAll, done)
+def _units(weights: DataFrame) -> DataFrame:
+    """(source, units, middle): weights as whole units, and twice the middle of each source's range among all units."""
+    total, n = weights.agg(F.sum("weight"), F.count(F.lit(1))).first()
+    share = F.col("weight") / total if total else F.lit(1 / max(n, 1))
+    rows = weights.select("source", F.greatest(F.round(share * UNIT).cast("bigint"), F.lit(1).cast("bigint")).alias("units"))
+    # Heavy sources come first, in classes of powers of two; each class is sorted in parts.
+    key = F.struct("source")
+    part = -F.floor(F.log2("units")).cast("int") * PARTS + even_part(key)
+    placed = running_total(rows, [], F.col("units"), part, [shuffled(key), F.col("source")], "before")
+    return placed.select("source", "units", (2 * F.col("before") + F.col("units")).alias("middle"))
+
+
+def source_schedule(sizes: DataFrame, exponent: float, factors: dict[str, float] | None = None) -> DataFrame:
+    """(source, splits): the splits above each source, innermost first, as (whole, own, shift).
+
+    ``whole`` are the units below the split and ``own`` those of the source's
+    side, which has had ``(n * own + shift - 1) div whole`` of the first n turns.
+    """
+    rows = saved(_units(saved(_weights(sizes, exponent, factors), "weights")), "places")
+    steps = (rows.select("source", "units", "middle", F.explode(F.sequence(F.lit(1), F.lit(DIGITS))).alias("left"))
+             .select("source", "units", F.struct(F.col("left"), F.expr("shiftright(middle, left)").alias("range")).alias("node"),
+                     F.expr("shiftright(middle, left - 1) % 2 = 1").alias("upper")))
+    nodes = (steps.groupBy("node").agg(F.sum("units").alias("whole"), F.sum(F.when(F.col("upper"), F.col("units")).otherwise(0)).alias("above"))
+             .filter("above > 0 and above < whole"))
+    half = F.expr("whole div 2")
+    split = F.struct(F.col("node.left").alias("left"), F.col("whole"), F.when(F.col("upper"), F.col("above")).otherwise(F.col("whole") - F.col("above")).alias("own"),
+                     F.when(F.col("upper"), F.col("whole") - half).otherwise(half + 1).alias("shift"))
+    paths = (steps.join(saved(nodes, "splits"), "node").groupBy(F.struct("source").alias("key"))
+             .agg(F.array_sort(F.collect_list(split)).alias("splits")))
+    return (rows.select("source", F.struct("source").alias("key")).join(paths, "key", "left")
+            .select("source", F.coalesce("splits", F.array().cast(paths.schema["splits"].dataType)).alias("splits")))
 
 
 def mix_sources(documents: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source",
-                exponent: float = 0.7, factors: dict[str, float] | None = None, block_bytes: int = 1 << 20,
-                cycle: int = CYCLE) -> DataFrame:
+                exponent: float = 0.7, factors: dict[str, float] | None = None, block_bytes: int = 1 << 20) -> DataFrame:
     """``documents`` with their place in the mix: (mix_lane, mix_block, mix_slot, mix_offset).
 
     Sorting by (mix_slot, mix_offset) gives the mix; ``mix_lane`` numbers the sources.  Every row appears once:
     when a source has no more blocks, the others go on in the same proportions.
     A source's documents are in random, repeatable order.  A document counts
-    with its bytes plus one and belongs to the block in which it begins.  Null
+    with its bytes plus one and belongs to the piece, half a block, in which it
+    begins: ``mix_slot`` is that piece's place and ``mix_offset`` the place in it.  Null
     is a source like others; input columns with the new names are replaced.
     """
-    return with_own_columns(documents, lambda rows, name: _mixed(rows, name(id), name(text), name(source), exponent, factors, block_bytes, cycle),
+    return with_own_columns(documents, lambda rows, name: _mixed(rows, name(id), name(text), name(source), exponent, factors, block_bytes),
                             ["mix_lane", "mix_block", "mix_slot", "mix_offset"])
 
 
-def _mixed(documents: DataFrame, id: str, text: str, source: str, exponent: float, factors: dict[str, float] | None, block_bytes: int,
-           cycle: int) -> DataFrame:
+def _mixed(documents: DataFrame, id: str, text: str, source: str, exponent: float, factors: dict[str, float] | None, block_bytes: int) -> DataFrame:
     rows = documents.withColumn("_size", F.coalesce(F.octet_length(text), F.lit(0)) + 1)
     sizes = rows.groupBy(F.col(source).alias("source")).agg(F.sum("_size").alias("size"))
-    schedule = source_schedule(sizes, exponent, factors, cycle).select(F.struct("source").alias("_source"), "levels")
+    schedule = source_schedule(sizes, exponent, factors).select(F.struct("source").alias("_source"), "splits")
     schedule = saved(running_total(schedule, [], F.lit(1), even_part(F.col("_source")), [shuffled(F.col("_source")), F.col("_source")], "mix_lane")
                      .withColumn("mix_lane", F.col("mix_lane").cast("int")), "schedule")
     placed = rows.withColumn("_source", F.struct(F.col(source).alias("source")))
     placed = running_total(placed, ["_source"], F.col("_size"), even_part(F.col(id)), [shuffled(F.col(id)), F.col("_size")], "_before")
-    # A lane's k-th turn is a slot of its cycle, and that slot's number is the turn of the lane around it.
-    slot = F.aggregate("levels", F.col("mix_block"), lambda turn, turns: (
-        F.floor(turn / F.size(turns)) * cycle + F.get(turns, (turn % F.size(turns)).cast("int"))))
+    piece = max(block_bytes // 2, 1)
+    # From the innermost split out, the side's k-th turn (from 0) is the turn of both sides in which it comes up.
+    # That is ((k + 1) * whole - shift) div own, here without a product that could exceed a BIGINT.
+    slot = F.expr("aggregate(splits, turn, (k, s) -> (k div s.own) * s.whole + ((k % s.own + 1) * s.whole - s.shift) div s.own)")
     return (placed.join(schedule, "_source").withColumn("mix_block", F.floor(F.col("_before") / block_bytes))
-            .withColumn("mix_offset", F.col("_before") % block_bytes).withColumn("mix_slot", slot))
+            .withColumn("turn", F.floor(F.col("_before") / piece)).withColumn("mix_offset", F.col("_before") % piece).withColumn("mix_slot", slot))
