@@ -61,6 +61,8 @@ CASES = {
     "user_product_key_collisions": (jobs.user_product_key_collisions, sql.USER_PRODUCT_KEY_COLLISIONS),
     "product_pair_affinity": (jobs.product_pair_affinity, sql.PRODUCT_PAIR_AFFINITY),
     "product_transition_counts": (jobs.product_transition_counts, sql.PRODUCT_TRANSITION_COUNTS),
+    "conversion_paths": (jobs.conversion_paths, sql.CONVERSION_PATHS),
+    "price_change_effect": (jobs.price_change_effect, sql.PRICE_CHANGE_EFFECT),
     "payload_time_late_events": (jobs.payload_time_late_events, sql.PAYLOAD_TIME_LATE_EVENTS),
 }
 

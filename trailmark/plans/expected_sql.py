@@ -656,3 +656,54 @@ FROM attributed a
 JOIN (SELECT DISTINCT user_id, product_id, session_no, session_end FROM members) s USING (user_id, product_id, session_no)
 LEFT JOIN user_profiles u ON u.user_id = a.user_id
 WHERE s.session_end <= (SELECT greatest(min(t), max(t) - INTERVAL 600 SECOND) FROM latest)"""
+
+CONVERSION_PATHS = VALID_EVENTS + """
+, steps AS (
+  SELECT * FROM (
+    SELECT user_id, publish_time, 0 AS place, click_id AS id, CAST(NULL AS DOUBLE) AS amount,
+           CASE WHEN url IS NULL THEN 'unknown'
+                WHEN regexp_matches(url, '^[^?#]*\\?(?:[^#]*?&)?utm_source=([^&#]*)')
+                THEN regexp_extract(url, '^[^?#]*\\?(?:[^#]*?&)?utm_source=([^&#]*)', 1)
+                ELSE 'direct' END AS source
+    FROM clicks QUALIFY row_number() OVER (PARTITION BY click_id ORDER BY publish_time, message_id) = 1)
+  UNION ALL
+  SELECT * FROM (
+    SELECT user_id, publish_time, 1, checkout_id, total_amount, NULL
+    FROM checkouts QUALIFY row_number() OVER (PARTITION BY checkout_id ORDER BY publish_time, message_id) = 1)
+), numbered AS (
+  -- A checkout belongs to the clicks before it, so it counts from the next row on.
+  SELECT *, coalesce(sum(place) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS journey,
+         lag(source) OVER w AS before
+  FROM steps WINDOW w AS (PARTITION BY user_id ORDER BY publish_time, place, id)
+), per_journey AS (
+  SELECT string_agg(source, ' > ' ORDER BY publish_time, id) FILTER (WHERE place = 0 AND before IS DISTINCT FROM source) AS path,
+         max(place) = 1 AS converted, max(amount) AS amount,
+         (epoch_us(max(publish_time) FILTER (WHERE place = 1)) - epoch_us(min(publish_time))) // 1000 AS ms
+  FROM numbered GROUP BY user_id, journey HAVING min(place) = 0
+)
+SELECT path, count(*) AS journeys, count(*) FILTER (WHERE converted) AS converted,
+       count(*) FILTER (WHERE converted) / count(*) AS rate, sum(amount) AS revenue,
+       quantile_disc(ms, 0.5) AS p50_ms
+FROM per_journey GROUP BY path"""
+
+PRICE_CHANGE_EFFECT = _SESSIONS + """
+, prices AS (
+  SELECT product_id, TIMESTAMPTZ '0001-01-01 00:00:00+00' AS since, price FROM product_catalog WHERE price IS NOT NULL
+  UNION ALL
+  SELECT product_id, changed_at, arg_max(price, change_id) FROM product_changes WHERE price IS NOT NULL GROUP BY ALL
+), starts AS (
+  SELECT * FROM prices QUALIFY lag(price) OVER (PARTITION BY product_id ORDER BY since) IS DISTINCT FROM price
+), periods AS (
+  SELECT *, lead(since) OVER (PARTITION BY product_id ORDER BY since) AS until FROM starts
+), counted AS (
+  SELECT p.product_id, p.since, p.price, count(s.product_id) AS n, count(s.product_id) FILTER (WHERE s.checkout_count > 0) AS bought
+  FROM periods p LEFT JOIN sessions s ON s.product_id = p.product_id AND s.click_count > 0
+       AND s.session_start >= p.since AND (p.until IS NULL OR s.session_start < p.until)
+  GROUP BY ALL
+)
+SELECT product_id, since AS changed_at, lag(price) OVER w AS old_price, price AS new_price,
+       lag(n) OVER w AS sessions_before, lag(bought) OVER w AS converted_before,
+       lag(bought) OVER w / nullif(lag(n) OVER w, 0) AS rate_before,
+       n AS sessions_after, bought AS converted_after, bought / nullif(n, 0) AS rate_after
+FROM counted WINDOW w AS (PARTITION BY product_id ORDER BY since)
+QUALIFY lag(price) OVER w IS NOT NULL"""

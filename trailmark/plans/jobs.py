@@ -19,7 +19,7 @@ from trailmark.operators import attribution as attr
 from trailmark.operators import dimensions as dims
 from trailmark.operators import early_answers
 from trailmark.operators import emission, journeys
-from trailmark.operators import models
+from trailmark.operators import models, prices
 from trailmark.operators import reports
 from trailmark.operators import session_views as sv
 from trailmark.operators.events import first_copies, load_events
@@ -309,8 +309,22 @@ def revenue_by_traffic_source(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def data_driven_channel_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Purchases credited to traffic sources by how many would be lost without each of them."""
+    return journeys.channel_credit(saved(_user_steps(spark, base_dir), "user-steps"))
+
+
+def _user_steps(spark: SparkSession, base_dir: str) -> DataFrame:
     clicks, checkouts = (parse_events(read_envelopes(spark, base_dir, kind.feed), kind, distinct=False) for kind in (CLICK, CHECKOUT))
-    return journeys.channel_credit(saved(journeys.user_steps(clicks, checkouts), "user-steps"))
+    return journeys.user_steps(clicks, checkouts)
+
+
+def conversion_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sequences of traffic sources that users pass through before they buy or leave."""
+    return journeys.conversion_paths(_user_steps(spark, base_dir))
+
+
+def price_change_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conversion of each product's visitors before and after every change of its list price."""
+    return prices.price_change_effect(_sessions(spark, base_dir), read_products(spark, base_dir), read_product_changes(spark, base_dir))
 
 
 def session_emission_delay(spark: SparkSession, base_dir: str) -> DataFrame:
