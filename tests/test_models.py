@@ -47,3 +47,9 @@ def test_dense_ids_cover_zero_to_n(spark, parts):
     values = spark.createDataFrame([(f"v{i % 37}",) for i in range(500)], "v string").repartition(parts)
     ids = sorted(r["id"] for r in dense_ids(values, "v", "id").collect())
     assert ids == list(range(37))
+
+
+def test_conversion_model_parses_the_feeds_once(spark, tiny_dir):
+    scored = jobs.session_conversion_model(spark, tiny_dir)
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "publish_time" not in plan
