@@ -1,10 +1,11 @@
-"""Training on a sample and scoring whole tables. All texts are made up for the tests."""
+"""Training on all labelled documents and scoring whole tables. All texts are made up for the tests."""
 
 from __future__ import annotations
 
 import random
 import zlib
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from trailmark.llm import toxicity
@@ -30,16 +31,29 @@ def test_held_out_documents_are_told_apart(spark):
 
 
 def test_sample_is_bounded_and_repeatable(spark):
-    docs, labels, _ = tables(spark)
-    seen = []
-    train = toxicity.train
-    toxicity.train = lambda texts, toxic: seen.append((len(texts), sum(t.nbytes for t in texts))) or train(texts, toxic, updates=5)
+    """A part of the examples is bounded, all of them are used, and training gives the same model however rows are dealt."""
+    docs, labels, toxic = tables(spark)
+    read, saved = [], toxicity.saved
+    toxicity.saved = lambda df, label: read.append(saved(df, label)) or read[-1]
     try:
-        models = [toxicity.fit(docs.repartition(n), labels, sample_bytes=40_000) for n in (1, 5)]
+        models = [toxicity.fit(docs.repartition(n), labels, part_bytes=300_000) for n in (1, 5)]
     finally:
-        toxicity.train = train
-    assert seen[0] == seen[1] and 10_000 < seen[0][1] < 60_000
-    assert (models[0].table == models[1].table).all()
+        toxicity.saved = saved
+    parts = [sorted((r.part, r.words, r.toxic) for r in df.collect()) for df in read]
+    assert parts[0] == parts[1] and len(parts[0]) > 1
+    # The 600 texts; the null one is none. Nothing is left out.
+    assert sum(len(t) for _, _, t in parts[0]) == len(toxic) and sum(sum(t) for _, _, t in parts[0]) == sum(toxic)
+    assert all(sum(map(len, words)) < 300_000 for _, words, _ in parts[0])
+    assert (models[0].table == models[1].table).all() and (models[0].offsets == models[1].offsets).all()
+
+
+def test_long_texts_are_examples_as_a_whole(monkeypatch):
+    model, text = toxicity._untrained(), np.random.default_rng(1).integers(0, 1 << 16, (50, 2)).astype(np.uint16)
+    whole = toxicity._peaks(model, text)
+    monkeypatch.setattr(toxicity, "PIECE_WORDS", 7)
+    pieces = toxicity._peaks(model, text)
+    assert np.allclose(whole[0], pieces[0]) and (whole[1] == pieces[1]).all()
+    assert np.allclose(whole[0].ravel(), model.strongest(text, np.array([0, 50]))[0], atol=1e-6)
 
 
 def test_without_labels_all_scores_are_equal(spark):
