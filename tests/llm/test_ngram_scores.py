@@ -6,10 +6,11 @@ import random
 from collections import Counter
 from math import isclose, log
 
+import pyarrow as pa
 import pytest
 
 from trailmark.llm.jobs import document_language_scores
-from trailmark.llm.ngram_scores import score_by_ngrams
+from trailmark.llm.ngram_scores import GROUP_BLOCKS, _distinct, _groups, score_by_ngrams
 
 
 def by_dictionary(texts, order, backoff=0.4, least=2):
@@ -47,5 +48,23 @@ def test_the_job_scores_words_by_the_two_before_them(spark, tmp_path):
     assert all(isclose(found[i], score) for i, (_, score) in enumerate(by_dictionary(texts, 3)))
 
 
+def test_texts_stay_where_they_are_when_counts_come_back(spark):
+    # Only the counts are shuffled, once for the tables and once on their way back.
+    scored = score_by_ngrams(spark.createDataFrame([(1, "a b"), (2, "a b c")], "doc_id long, text string"))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "Exchange hashpartitioning(part" in plan
+
+
+def test_groups_of_blocks_share_their_ngrams():
+    rng = random.Random(7)
+    texts = [" ".join(rng.choice("a b c dd e".split()) for _ in range(30)).encode() for _ in range(6)]
+    batches = [pa.RecordBatch.from_pydict({"id": [i], "text": pa.array([t], pa.binary())}) for i, t in enumerate(texts)]
+    groups = [row for batch in _groups(iter(batches)) for row in batch.to_pylist()]
+    assert [len(g["blocks"]) for g in groups] == [GROUP_BLOCKS] * (6 // GROUP_BLOCKS)
+    known, counts = _distinct(groups[0]["blocks"], 2)
+    expected = Counter(tuple(w[i:i + n]) for w in map(bytes.split, texts[:GROUP_BLOCKS]) for n in (1, 2) for i in range(len(w) - n + 1))
+    assert sorted(counts) == sorted(expected.values()) and (known[1:] > known[:-1]).all()
+
+
 def test_empty_table(spark):
     assert score_by_ngrams(spark.createDataFrame([], "doc_id long, text string, block int")).count() == 0
