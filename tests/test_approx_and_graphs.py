@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.conftest import data_dir, duckdb_rows
+from trailmark.operators import graphs
 from trailmark.plans import expected_sql as sql
 from trailmark.plans import jobs
 
@@ -159,3 +160,12 @@ def test_pagerank_matches_power_iteration(spark, base):
     assert abs(sum(got.values()) - 1.0) < 1e-6
     for p, i in idx.items():
         assert abs(got[p] - x[i]) < 1e-8
+
+
+def test_pagerank_steps_hold_no_names(spark, monkeypatch):
+    edges = spark.createDataFrame([("a", "b", 2), ("b", "a", 1), ("a", "c", 1)], "source string, target string, n int")
+    steps, checkpoint = [], type(edges).checkpoint
+    monkeypatch.setattr(type(edges), "checkpoint", lambda df, *a: steps.append(dict(df.dtypes)) or checkpoint(df, *a))
+    found = {r.product_id: r.score for r in graphs.pagerank(edges, "source", "target", "n", tolerance=1e-2).collect()}
+    assert set(found) == {"a", "b", "c"} and abs(sum(found.values()) - 1) < 1e-9
+    assert steps and all("string" not in step.values() for step in steps)
