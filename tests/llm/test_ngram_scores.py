@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 from math import isclose, log
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from trailmark.llm.jobs import document_language_scores
-from trailmark.llm.ngram_scores import GROUP_BLOCKS, _distinct, _groups, score_by_ngrams
+from trailmark.llm.ngram_scores import GROUP_BLOCKS, _distinct, _groups, _packed, _scores, score_by_ngrams
 
 
 def by_dictionary(texts, order, backoff=0.4, least=2):
@@ -66,5 +68,22 @@ def test_groups_of_blocks_share_their_ngrams():
     assert sorted(counts) == sorted(expected.values()) and (known[1:] > known[:-1]).all()
 
 
+def test_scoring_a_group_takes_little_memory():
+    rng = random.Random(3)
+    texts = [" ".join(str(rng.randrange(5000)) for _ in range(50_000)).encode() for _ in range(GROUP_BLOCKS)]
+    batches = [pa.RecordBatch.from_pydict({"id": [i], "text": pa.array([t], pa.binary())}) for i, t in enumerate(texts)]
+    group = next(_groups(iter(batches)))
+    known, counts = _distinct(group.to_pylist()[0]["blocks"], 3)
+    answers = pa.array([[{"part": 0, "totals": _packed(counts.astype(np.uint64))}]])
+    batch = pa.RecordBatch.from_arrays([group.column("blocks"), answers], ["blocks", "answers"])
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in _scores(3, 0.4, 2, 50_000 * GROUP_BLOCKS)(iter([batch]))) == GROUP_BLOCKS
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 52 * len(known)
+
+
 def test_empty_table(spark):
     assert score_by_ngrams(spark.createDataFrame([], "doc_id long, text string, block int")).count() == 0
