@@ -27,3 +27,18 @@ def test_parsed_messages_keep_their_size(spark, tiny_dir, job):
     for k in parsed:
         reader = next(line for line in reversed(lines[:k]) if not line.lstrip(" :+-").startswith("Filter"))
         assert _size(reader) > _size(lines[k]) / 15
+
+
+@pytest.mark.parametrize("job", ["position_based_attribution", "time_decay_attribution", "preceding_click_attribution", "checkout_only_sessions",
+                                 "all_checkouts_first_click"])
+def test_no_part_of_a_feed_is_collected_for_a_join(spark, tiny_dir, job):
+    # These tables are small enough for Spark to broadcast them by its own choice.
+    plan = getattr(jobs, job)(spark, tiny_dir)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+@pytest.mark.parametrize("job", ["first_click_rows", "last_click_attribution", "preceding_click_attribution", "all_checkouts_first_click"])
+def test_user_names_are_not_collected_for_a_join(spark, tiny_dir, job):
+    plan = getattr(jobs, job)(spark, tiny_dir)._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert "SortMergeJoin [user_id#" in joins[0] and "LeftOuter" in joins[0]
