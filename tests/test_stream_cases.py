@@ -16,7 +16,9 @@ import re
 import tempfile
 import time
 from datetime import datetime, timedelta, timezone
+from types import SimpleNamespace
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -24,7 +26,7 @@ import pytest
 from trailmark.plans.jobs import stream_late_event_capture
 from trailmark.sinks.attribution_table import create_attribution_table
 from trailmark.streaming import attribution as sa
-from trailmark.streaming.open_sessions import Session, add_events
+from trailmark.streaming.open_sessions import EVENT_COLUMNS, OpenSessions, Session, add_events
 from trailmark.streaming.windows import start_late_event_capture
 
 BASE = datetime(2024, 3, 4, tzinfo=timezone.utc)
@@ -138,6 +140,69 @@ def test_only_touched_sessions_are_written_to_state(spark):
     assert written.load(checkpoint).count() == 1
 
 
+class CountedState:
+    """A bucket's state and timers in memory, which counts the calls that Spark would send to its state store."""
+
+    def __init__(self):
+        self.calls, self.maps, self.values, self.timers = 0, {}, {}, set()
+
+    def _called(self, result=None):
+        self.calls += 1
+        return result
+
+    def getMapState(self, name, *schemas):
+        kept = self.maps.setdefault(name, {})
+        return SimpleNamespace(getValue=lambda k: self._called(kept.get(k)), updateValue=lambda k, v: self._called(kept.update({k: v})),
+                               removeKey=lambda k: self._called(kept.pop(k, None)), clear=lambda: self._called(kept.clear()), iterator=lambda: self._called(iter([*kept.items()])))
+
+    def getValueState(self, name, schema):
+        return SimpleNamespace(get=lambda: self._called(self.values.get(name)), update=lambda v: self._called(self.values.update({name: v})),
+                               clear=lambda: self._called(self.values.pop(name, None)))
+
+    def registerTimer(self, at):
+        self._called(self.timers.add(at))
+
+
+def _bucket(gap_seconds: int):
+    """Two functions that give a bucket's processor a micro-batch ``{(user, product): seconds}`` of clicks, or its timers, at a watermark."""
+    state, processor = CountedState(), OpenSessions(gap_seconds * 1_000_000)
+    processor.init(state)
+    clock = lambda watermark: SimpleNamespace(getCurrentWatermarkInMs=lambda: watermark * 1000)
+
+    def batch(watermark: int, clicks: dict) -> None:
+        frame = pd.DataFrame([(*key, "click", f"c{at}", str(at), at * 1_000_000) for key, at in clicks.items()], columns=EVENT_COLUMNS)
+        list(processor.handleInputRows((0,), iter([frame]), clock(watermark)))
+
+    def timers(watermark: int) -> None:
+        for at in [t for t in state.timers if t <= watermark * 1000]:
+            list(processor.handleExpiredTimer((0,), clock(watermark), None))
+            state.timers.remove(at)
+
+    return state, batch, timers
+
+
+def test_new_sessions_take_one_call_each_and_close_together():
+    state, batch, timers = _bucket(gap_seconds=10)
+    batch(0, {(str(user), "p"): 100 + user % 7 for user in range(500)})
+    assert len(state.maps["sessions"]) == 500 and state.calls <= 510
+    timers(200)
+    assert not state.maps["sessions"] and not state.values and not state.timers and state.calls <= 520
+
+
+def test_closed_sessions_are_ignored_at_once_and_removed_later():
+    state, batch, timers = _bucket(gap_seconds=10)
+    start = lambda user: [s[0] // 1_000_000 for s in state.maps["sessions"][user, "p"][0]]
+    batch(0, {("1", "p"): 100, ("2", "p"): 100, ("3", "p"): 109})
+    timers(105)
+    batch(105, {("3", "p"): 118})
+    timers(111)
+    # The first session of user 1 ended at 110.
+    batch(111, {("1", "p"): 109})
+    assert start("1") == [109] and start("2") == [100] and start("3") == [109]
+    timers(116)
+    assert [*state.maps["sessions"]] == [("1", "p"), ("3", "p")]
+
+
 def test_panes_come_every_few_seconds_before_the_session_closes(spark):
     root, table = _fresh(spark, "trigger")
     clicks, checkouts = _write_batches(root, ["c1@0 k1@10"])
